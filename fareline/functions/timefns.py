@@ -63,3 +63,18 @@ def parse_text_utc(text: Column | str) -> Column:
     """Instant from ``yyyy-MM-dd HH:mm:ss`` text read as UTC; NULL when the
     text does not parse."""
     return F.try_to_timestamp(_c(text), F.lit(TEXT_FORMAT)).cast("timestamp")
+
+
+def ts_lit(value) -> Column:
+    """Literal for a Python datetime: naive values are wall-clock
+    (``timestamp_ntz``), aware values are instants; neither depends on the
+    Python process's local time zone."""
+    import datetime as _dt
+    if isinstance(value, _dt.datetime):
+        if value.tzinfo is None:
+            return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+        utc = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+        return F.make_timestamp_ntz(F.lit(utc.year), F.lit(utc.month), F.lit(utc.day), F.lit(utc.hour),
+                                    F.lit(utc.minute), F.lit(utc.second + utc.microsecond / 1e6)
+                                    ).cast("timestamp")
+    return F.lit(value)

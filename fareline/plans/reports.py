@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareline.functions.timefns import duration_hours, month_start
+from fareline.functions.timefns import duration_hours, month_start, ts_lit
 from fareline.operators.aggregates import (
     approx_distinct, approx_quantiles, cube_totals, drill_totals, pivot_measure, top_k,
 )
@@ -37,7 +37,7 @@ def _day_range(day: str) -> tuple[dt.datetime, dt.datetime]:
 
 
 def _between(col: str, start: dt.datetime, end: dt.datetime):
-    return (F.col(col) >= F.lit(start)) & (F.col(col) < F.lit(end))
+    return (F.col(col) >= ts_lit(start)) & (F.col(col) < ts_lit(end))
 
 
 # ------------------------------------------------------------ yellow reports
@@ -389,8 +389,8 @@ ORDER BY max_tip DESC, dropoff_zone NULLS LAST LIMIT 1
 # ----------------------------------------------------------- mart queries
 
 def trips_in_period(mart: DataFrame, service_type: str, start: dt.date, end: dt.date) -> DataFrame:
-    sel = mart.where((F.col("service_type") == service_type) & (F.col("revenue_month") >= F.lit(start))
-                     & (F.col("revenue_month") < F.lit(end)))
+    sel = mart.where((F.col("service_type") == service_type) & (F.col("revenue_month") >= ts_lit(start))
+                     & (F.col("revenue_month") < ts_lit(end)))
     return sel.agg(F.coalesce(F.sum("total_monthly_trips"), F.lit(0)).cast("bigint").alias("total_trips"))
 
 

@@ -11,14 +11,14 @@ the only full shuffles are the dedup and the mart's group-by.
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.casts import MONEY, money, strict_cast, whole_int
 from fareline.functions.codes import surrogate_key, vendor_name
-from fareline.functions.timefns import duration_minutes, month_start
+from fareline.functions.timefns import duration_minutes, month_start, ts_lit
 from fareline.operators.dedup import keep_first
 from fareline.operators.joins import left_lookup, lookup_with_default, sized
 from fareline.operators.quality import check_report, enforce
@@ -70,9 +70,10 @@ def stage_green(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_yellow(raw: DataFrame) -> DataFrame:
+def stage_yellow(raw: DataFrame, extra_money: Sequence[str] = ()) -> DataFrame:
     """Yellow trips in the 19-column trip schema with strict casts; yellow
-    cabs are street hails (``trip_type`` 1) without an e-hail fee."""
+    cabs are street hails (``trip_type`` 1) without an e-hail fee.
+    ``extra_money`` raw columns are carried after them as money."""
     return raw.where(F.col("VendorID").isNotNull()).select(
         strict_cast("VendorID", "int").alias("vendor_id"),
         strict_cast("RatecodeID", "int").alias("rate_code_id"),
@@ -86,6 +87,7 @@ def stage_yellow(raw: DataFrame) -> DataFrame:
         F.lit(1).alias("trip_type"),
         *[(F.lit(0).cast(MONEY) if c == "ehail_fee" else money(c)).alias(c) for c in MONEY_COLUMNS],
         strict_cast("payment_type", "int").alias("payment_type"),
+        *[money(c).alias(c) for c in extra_money],
     )
 
 
@@ -192,7 +194,7 @@ def load_fact_incremental(spark: SparkSession, path: str, fact: DataFrame,
     if newest is None:
         replace_table(staged, path, ["pickup_month"])
         return
-    batch = staged.where(F.col(ts) > F.lit(newest))
+    batch = staged.where(F.col(ts) > ts_lit(newest))
     # trip_id is derived from the pickup time, so a key never changes month.
     replace_keys(spark, path, batch, [key], ["pickup_month"], key_determines_partition=True)
 
@@ -253,19 +255,6 @@ def dim_vendors_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dim_vendors(build_fact(spark, sf_dir))
 
 
-def fact_trips_incremental_job(spark: SparkSession, sf_dir: str,
-                               cutoff: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
-    """Two loads of the fact: everything before ``cutoff`` into an emptied
-    table, then the incremental merge of the full source."""
-    path = table_path(spark, sf_dir, "fact_trips_two_runs")
-    fact = _fact_from_source(spark, sf_dir)
-    replace_table(fact.where(F.col("pickup_datetime") < F.lit(cutoff))
-                  .withColumn("pickup_month", month_start("pickup_datetime")), path, ["pickup_month"])
-    load_fact_incremental(spark, path, fact)
-    return read_table(spark, path).select("trip_id", "vendor_id", "service_type", "pickup_location_id",
-                                          "pickup_datetime", "dropoff_datetime", "total_amount")
-
-
 def warehouse_tests(clean: DataFrame, fact: DataFrame, mart: DataFrame, zones: DataFrame) -> DataFrame:
     """The warehouse's declared data tests, one row per test with its
     failure count and status."""
@@ -430,14 +419,6 @@ SELECT DISTINCT vendor_id,
 FROM ({FACT_TRIPS_SQL})
 """
 
-FACT_TRIPS_INCREMENTAL_SQL = f"""
-WITH f AS ({FACT_TRIPS_SQL}),
-first_run AS (SELECT * FROM f WHERE pickup_datetime < TIMESTAMP '2024-07-01 00:00:00'),
-m AS (SELECT max(pickup_datetime) AS mx FROM first_run)
-SELECT trip_id, vendor_id, service_type, pickup_location_id, pickup_datetime, dropoff_datetime, total_amount
-FROM f WHERE pickup_datetime < TIMESTAMP '2024-07-01 00:00:00' OR pickup_datetime > (SELECT mx FROM m)
-"""
-
 WAREHOUSE_TESTS_SQL = f"""
 WITH c AS ({CLEAN_TRIPS_SQL}), f AS ({FACT_TRIPS_SQL}), m AS ({MONTHLY_ZONE_REVENUE_SQL}),
 t AS (

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fareline.functions.timefns import ts_lit
 from fareline.operators.joins import sized
 from fareline.session import storage_root
 
@@ -206,11 +207,11 @@ def replace_interval(spark: SparkSession, path: str, batch: DataFrame, ts: str,
     overlap the interval are rewritten with their rows outside the interval
     plus the batch; a day left without rows is emptied; other days are not
     touched.  Rerunning with the same batch changes nothing."""
-    batch = batch.where((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end)))
+    batch = batch.where((F.col(ts) >= ts_lit(start)) & (F.col(ts) < ts_lit(end)))
     affected = day_partitions(start, end)
     if table_exists(spark, path):
         old = read_table(spark, path).where(_partition_filter([day_col], affected))
-        outside = old.where((F.col(ts) < F.lit(start)) | (F.col(ts) >= F.lit(end)))
+        outside = old.where((F.col(ts) < ts_lit(start)) | (F.col(ts) >= ts_lit(end)))
         new = outside.unionByName(batch, allowMissingColumns=True)
     else:
         new = batch

@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 )
 
 from fareline.functions.codes import snake_case
+from fareline.functions.timefns import ts_lit
 
 log = logging.getLogger(__name__)
 
@@ -152,7 +153,7 @@ def read_months(spark: SparkSession, source_dir: str, services: Sequence[str],
     for service in services:
         raw = read_source(spark, source_dir, f"{service}_trips")
         ts = PICKUP_COLUMN[service]
-        cond = (F.col(ts) >= F.lit(lo)) & (F.col(ts) < F.lit(hi)) if months else F.lit(False)
+        cond = (F.col(ts) >= ts_lit(lo)) & (F.col(ts) < ts_lit(hi)) if months else F.lit(False)
         frames.append(raw.where(cond).withColumn("taxi_type", F.lit(service)))
     return align_by_name(frames, rename=snake_case)
 
