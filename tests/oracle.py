@@ -31,6 +31,8 @@ def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits: int):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -61,7 +63,7 @@ def _key(row):
 def rows_of_spark(df, digits: int = 9) -> list:
     out = []
     for r in df.collect():
-        out.append(tuple(_norm(x.asDict(recursive=True) if hasattr(x, "asDict") else x, digits) for x in r))
+        out.append(tuple(_norm(x, digits) for x in r))
     return sorted(out, key=_key)
 
 
