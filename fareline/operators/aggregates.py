@@ -108,3 +108,61 @@ def _names(measures: Sequence[Column]) -> list[str]:
         # Column repr is Column<'expr AS name'>; the alias is the output name.
         out.append(s.rsplit(" AS ", 1)[-1].rstrip("'>").strip("`"))
     return out
+
+
+def exact_median(df: DataFrame, col: str, max_collect: int = 200_000, accuracy: int = 10_000) -> float | None:
+    """Exact median of a numeric column (mean of the two middle values for
+    an even count), without gathering the column in one place.
+
+    An approximate percentile pass brackets the middle ranks; one counting
+    pass checks the bracket; only the values inside it (at most
+    ``max_collect``) are brought back and sorted.  A bracket that is too
+    wide is narrowed by repeating the approximate pass inside it."""
+    vals = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    n = vals.count()
+    if n == 0:
+        return None
+    ranks = [(n - 1) // 2, n // 2]
+    below, lo, hi, inside = 0, None, None, vals
+    m = n
+    while True:
+        if m <= max_collect:
+            got = sorted(r[0] for r in inside.collect())
+            picked = [got[k - below] for k in ranks]
+            return (picked[0] + picked[1]) / 2.0
+        eps = 4.0 / accuracy
+        q_lo = max(0.0, (ranks[0] - below) / m - eps)
+        q_hi = min(1.0, (ranks[1] - below) / m + eps)
+        lo, hi = inside.agg(F.percentile_approx("v", [q_lo, q_hi], accuracy)).first()[0]
+        row = inside.agg(F.count_if(F.col("v") < lo).alias("b"),
+                         F.count_if((F.col("v") >= lo) & (F.col("v") <= hi)).alias("i")).first()
+        b, i = row["b"], row["i"]
+        if not (below + b <= ranks[0] and ranks[1] < below + b + i) or i >= m:
+            # Bracket missed the middle ranks (or did not shrink): fall back
+            # to a distributed sort of the remaining values.
+            return _median_by_sort(inside, [k - below for k in ranks])
+        below += b
+        inside = inside.where((F.col("v") >= lo) & (F.col("v") <= hi))
+        m = i
+
+
+def _median_by_sort(vals: DataFrame, ranks: list[int]) -> float:
+    """Values at 0-based ``ranks`` of a range-partitioned, sorted column:
+    per-partition counts locate the partitions, then one window over each
+    of those partitions picks the values."""
+    parts = vals.repartitionByRange("v").withColumn("pid", F.spark_partition_id())
+    parts = parts.checkpoint()
+    counts = sorted((r["pid"], r["c"]) for r in parts.groupBy("pid").agg(F.count(F.lit(1)).alias("c")).collect())
+    picked = []
+    for k in ranks:
+        start = 0
+        for pid, c in counts:
+            if k < start + c:
+                local = k - start
+                from pyspark.sql import Window
+                w = Window.partitionBy("pid").orderBy("v")
+                picked.append(parts.where(F.col("pid") == pid).withColumn("rn", F.row_number().over(w) - 1)
+                              .where(F.col("rn") == local).first()["v"])
+                break
+            start += c
+    return (picked[0] + picked[1]) / 2.0
