@@ -23,7 +23,9 @@ from fareline.operators.aggregates import share_where
 from fareline.operators.nested import nest_children, row_id, split_child_tables, unnest
 from fareline.session import table_path
 from fareline.sinks.tables import append_rows, read_table, replace_table
-from fareline.sources.api import extract_records, infer_records, latest_pages, page_records
+from fareline.sources.api import (
+    extract_records, infer_records, latest_pages, page_records, read_offset_paged,
+)
 from fareline.sources.files import read_source
 
 DEFAULT_CLOCK = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -44,17 +46,16 @@ def normalize_records(raw: DataFrame, key_order: list[str] | None, load_id: str)
                       row_id(F.lit(load_id), "_k0", "_k1").alias("_row_id"))
 
 
-def ingest_api(spark: SparkSession, fetches: DataFrame, endpoint: str, dataset: str, table: str,
-               clock: dt.datetime) -> tuple[DataFrame, str]:
-    """Replace ``dataset/table`` with the records of the latest good page
-    fetches, append this load to ``dataset/_loads`` and return the stored
-    table and the load id."""
+def load_records(spark: SparkSession, records: DataFrame, dataset: str, table: str, clock: dt.datetime,
+                 keys: tuple[str, str] = ("page_number", "position")) -> tuple[DataFrame, str]:
+    """Land raw JSON ``records`` (ordered by ``keys``), infer their schema,
+    normalize, replace ``dataset/table`` and append this load to
+    ``dataset/_loads``.  Returns the stored table and the load id."""
     load_id = load_id_of(clock)
-    records = page_records(latest_pages(fetches, endpoint))
     package = f"{dataset}/_packages/{load_id}/{table}"
-    extract_records(records, package)
-    first = records.where(F.col("position") == 0).orderBy("page_number").limit(1) \
-        .select(F.json_object_keys("record")).first()
+    extract_records(records, package, keys)
+    # Column order follows the keys of the first record.
+    first = records.orderBy(*keys).limit(1).select(F.json_object_keys("record")).first()
     rows = normalize_records(infer_records(spark, package), first[0] if first else None, load_id)
     replace_table(rows, f"{dataset}/{table}")
     stored = read_table(spark, f"{dataset}/{table}")
@@ -65,6 +66,23 @@ def ingest_api(spark: SparkSession, fetches: DataFrame, endpoint: str, dataset:
     return stored, load_id
 
 
+def ingest_api(spark: SparkSession, fetches: DataFrame, endpoint: str, dataset: str, table: str,
+               clock: dt.datetime) -> tuple[DataFrame, str]:
+    """Replace ``dataset/table`` with the records of the latest good page
+    fetches of ``endpoint`` and record the load."""
+    records = page_records(latest_pages(fetches, endpoint))
+    return load_records(spark, records, dataset, table, clock)
+
+
+def ingest_offset_api(spark: SparkSession, url: str, dataset: str, table: str, clock: dt.datetime,
+                      limit: int = 1000, total_path: str = "total", records_path: str = "results") -> DataFrame:
+    """Load an offset/limit API (the first response states the total;
+    every offset range is fetched by its own task) into ``dataset/table``."""
+    records = read_offset_paged(spark, url, limit, total_path, records_path)
+    keyed = records.select(F.lit(0).alias("part"), F.col("record_offset"), "record")
+    return load_records(spark, keyed, dataset, table, clock, keys=("part", "record_offset"))[0]
+
+
 def api_trips(spark: SparkSession, sf_dir: str, clock: dt.datetime = DEFAULT_CLOCK) -> tuple[DataFrame, str, str]:
     dataset = table_path(spark, sf_dir, "api_dataset")
     stored, load_id = ingest_api(spark, read_source(spark, sf_dir, "api_pages"), "trips", dataset, "trips", clock)

@@ -81,3 +81,27 @@ def source_tag(source_dir: str) -> str:
 def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """Folder of the stored table ``name`` built from ``source_dir``."""
     return f"{storage_root(spark)}/fareline/{source_tag(source_dir)}/{name}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for Python data
+    sources and ``mapInPandas`` functions): zip it once into the storage
+    folder and add it with ``addPyFile``.  Skipped when the storage folder
+    is not a local path (then install the package on the executors)."""
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = storage_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in root and not root.startswith("file:"):
+        return
+    import shutil
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(local, "fareline", "_lib", app)
+    os.makedirs(out, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(out, "fareline"), "zip", os.path.dirname(pkg_dir), "fareline")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -26,6 +26,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fareline.operators.dedup import keep_latest
+from fareline.session import ship_library
 
 PAGE_SCHEMA = StructType([StructField("page_number", LongType()), StructField("body", StringType())])
 
@@ -59,6 +60,7 @@ def fetch_pages(spark: SparkSession, fetch: Callable[[int], str | None], wave: i
             pdf["body"] = [fetch(int(p)) for p in pdf["page_number"]]
             yield pdf[["page_number", "body"]]
 
+    ship_library(spark)
     waves = []
     start = 1
     while True:
@@ -150,6 +152,7 @@ class OffsetApiSource(DataSource):
 def read_offset_paged(spark: SparkSession, url: str, limit: int = 1000, total_path: str = "total",
                       records_path: str = "results", pages_per_partition: int = 1) -> DataFrame:
     """Records of an offset/limit API, fetched in parallel by offset range."""
+    ship_library(spark)
     spark.dataSource.register(OffsetApiSource)
     return (spark.read.format("offset_api").option("url", url).option("limit", limit)
             .option("total_path", total_path).option("records_path", records_path)
