@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +21,10 @@ from fareline.ml.features import CLASSIFIER_NUMERIC
 
 def classifier_pipeline() -> Pipeline:
     imputed = [f"{c}__imp" for c in CLASSIFIER_NUMERIC]
+    to_double = ", ".join(f"CAST({c} AS DOUBLE) AS {c}__d" for c in CLASSIFIER_NUMERIC)
     return Pipeline(stages=[
-        Imputer(strategy="mean", inputCols=CLASSIFIER_NUMERIC, outputCols=imputed),
+        SQLTransformer(statement=f"SELECT *, {to_double} FROM __THIS__"),
+        Imputer(strategy="mean", inputCols=[f"{c}__d" for c in CLASSIFIER_NUMERIC], outputCols=imputed),
         StringIndexer(inputCol="pu_zone", outputCol="pu_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["pu_idx"], outputCols=["pu_vec"], dropLast=True),
         VectorAssembler(inputCols=[*imputed, "pu_vec"], outputCol="features", handleInvalid="keep"),

@@ -23,7 +23,7 @@ def split_pairs(pairs: DataFrame, holdout: float = 0.1, seed: int = 5) -> DataFr
     return pairs.withColumn("held_out", F.rand(seed) < holdout)
 
 
-def recommend(split: DataFrame, k: int = 5, rank: int = 16, reg: float = 0.05, alpha: float = 5.0,
+def recommend(split: DataFrame, k: int = 5, rank: int = 8, reg: float = 1.0, alpha: float = 1.0,
               seed: int = 3) -> DataFrame:
     """Top ``k`` unseen drop-off zones per pickup zone with their scores
     (ties by smaller zone id)."""

@@ -19,7 +19,9 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    Imputer, ImputerModel, OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler,
+)
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +35,11 @@ RIDGE = 1e-6
 def linear_pipeline(reg_param: float = RIDGE, elastic_net: float = 0.0, numeric=NUMERIC,
                     categorical=CATEGORICAL, label: str = LABEL) -> Pipeline:
     imputed = [f"{c}__imp" for c in numeric]
-    stages = [Imputer(strategy="mean", inputCols=list(numeric), outputCols=imputed)]
+    # Imputer keeps an integer column's type (the mean would be truncated),
+    # so numeric inputs are cast to double first.
+    casts = ", ".join(f"CAST({c} AS DOUBLE) AS {c}__d" for c in numeric)
+    stages = [SQLTransformer(statement=f"SELECT *, {casts} FROM __THIS__"),
+              Imputer(strategy="mean", inputCols=[f"{c}__d" for c in numeric], outputCols=imputed)]
     stages += [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep",
                              stringOrderType="alphabetAsc") for c in categorical]
     stages.append(OneHotEncoder(inputCols=[f"{c}__idx" for c in categorical],
@@ -76,10 +82,12 @@ class TipFormula:
 
     @classmethod
     def of(cls, model: PipelineModel, numeric=NUMERIC, categorical=CATEGORICAL) -> "TipFormula":
-        imputer, indexers, lr = model.stages[0], model.stages[1:1 + len(categorical)], model.stages[-1]
+        imputer = next(s for s in model.stages if isinstance(s, ImputerModel))
+        indexers = [s for s in model.stages if isinstance(s, StringIndexerModel)]
+        lr = model.stages[-1]
         coef = lr.coefficients.toArray().tolist()
         means_row = imputer.surrogateDF.first()
-        means = {c: float(means_row[c]) for c in numeric}
+        means = {c: float(means_row[f"{c}__d"]) for c in numeric}
         weights = {c: coef[i] for i, c in enumerate(numeric)}
         pos = len(numeric)
         offsets = {}
@@ -202,7 +210,9 @@ def boosted_pipeline(max_iter: int = 20, max_depth: int = 4, min_leaf: int = 200
     least ``min_leaf`` trips, so a few huge tips cannot get a leaf of their
     own."""
     numeric = ["passenger_count", "trip_distance", "fare_amount", "tolls_amount"]
-    stages = [Imputer(strategy="mean", inputCols=numeric, outputCols=[f"{c}__imp" for c in numeric])]
+    to_double = ", ".join(f"CAST({c} AS DOUBLE) AS {c}__d" for c in numeric)
+    stages = [SQLTransformer(statement=f"SELECT *, {to_double} FROM __THIS__"),
+              Imputer(strategy="mean", inputCols=[f"{c}__d" for c in numeric], outputCols=[f"{c}__imp" for c in numeric])]
     stages += [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in CATEGORICAL]
     # A plain cast drops the nominal metadata, so the trees split the codes
     # by order instead of enumerating category subsets.
