@@ -41,6 +41,24 @@ def with_split(df: DataFrame, eval_fraction: float = 0.2, seed: int = 42) -> Dat
     return df.withColumn("split", F.when(F.rand(seed) < eval_fraction, "eval").otherwise("train"))
 
 
+def split_data(df: DataFrame, method: str = "random", eval_fraction: float = 0.2, order_col: str | None = None,
+               custom_col: str | None = None, seed: int = 42) -> DataFrame:
+    """Train/eval split: ``random``; ``sequential`` (the last
+    ``eval_fraction`` of rows by ``order_col``, cut at an approximate
+    quantile so nothing is sorted globally); ``custom`` (a boolean
+    ``custom_col`` marks eval rows); ``none`` (all rows train)."""
+    if method == "random":
+        return with_split(df, eval_fraction, seed)
+    if method == "sequential":
+        cut = df.agg(F.percentile_approx(order_col, 1 - eval_fraction, 10_000)).first()[0]
+        return df.withColumn("split", F.when(F.col(order_col) > F.lit(cut), "eval").otherwise("train"))
+    if method == "custom":
+        return df.withColumn("split", F.when(F.col(custom_col), "eval").otherwise("train"))
+    if method == "none":
+        return df.withColumn("split", F.lit("train"))
+    raise ValueError(f"unknown split method {method!r}")
+
+
 CLASSIFIER_NUMERIC = ["trip_distance", "fare_amount", "tip_amount", "tolls_amount", "passenger_count", "pickup_hour"]
 
 
@@ -67,5 +85,5 @@ def zone_profiles(trips: DataFrame) -> DataFrame:
             .agg(F.log1p(F.count(F.lit(1)).cast("double")).alias("log_trips"),
                  F.avg("trip_distance").alias("mean_distance"),
                  F.avg("fare_amount").alias("mean_fare"),
-                 F.avg((F.col("payment_type") == 1).cast("double")).alias("card_share"),
+                 F.avg(F.coalesce(F.col("payment_type") == 1, F.lit(False)).cast("double")).alias("card_share"),
                  F.avg(minutes).alias("mean_minutes")))

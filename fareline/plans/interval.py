@@ -28,10 +28,10 @@ from fareline.operators.quality import (
 )
 from fareline.session import table_path
 from fareline.sinks.tables import (
-    append_rows, overwrite_listed_partitions, read_table, replace_interval, replace_keys, replace_table,
+    append_rows, overwrite_listed_partitions, read_table, replace_interval,
 )
 from fareline.sources.files import (
-    PICKUP_COLUMN, month_starts, read_months, read_source, stamp_extraction, warn_missing_months,
+    PICKUP_COLUMN, read_months, read_source, stamp_extraction, warn_missing_months,
 )
 
 _TS = TimestampNTZType()

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.timefns import duration_hours, month_start, ts_lit
@@ -449,3 +449,35 @@ WITH t AS (
 SELECT service, pickup_month, grouping(service) = 1 AS is_total, count(*) AS row_count
 FROM t GROUP BY GROUPING SETS ((service, pickup_month), ())
 """
+
+
+# ------------------------------------------------------------ for-hire bases
+
+def fhv_trips_by_base_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly for-hire trips per dispatching base.  Base codes arrive in
+    mixed case with stray blanks, so they are trimmed and upper-cased
+    (rows without a base are left out); shared rides are those flagged 1;
+    the active span runs from the first to the last pickup day of the
+    month, both included."""
+    f = read_source(spark, sf_dir, "fhv_trips", ["dispatching_base_num", "pickup_datetime", "SR_Flag"])
+    base = F.upper(F.regexp_replace(F.col("dispatching_base_num"), r"^\s+|\s+$", ""))
+    rows = (f.where(F.col("dispatching_base_num").isNotNull() & F.col("pickup_datetime").isNotNull())
+            .select(base.alias("dispatching_base"), month_start("pickup_datetime").alias("pickup_month"),
+                    F.to_date("pickup_datetime").alias("pickup_day"), "SR_Flag"))
+    return (rows.groupBy("dispatching_base", "pickup_month")
+            .agg(F.count(F.lit(1)).alias("trips"), F.count_if(F.col("SR_Flag") == 1).alias("shared_trips"),
+                 F.count_distinct("pickup_day").alias("active_days"),
+                 (F.datediff(F.max("pickup_day"), F.min("pickup_day")) + 1).alias("span_days")))
+
+
+FHV_TRIPS_BY_BASE_SQL = r"""
+WITH r AS (
+  SELECT upper(regexp_replace(dispatching_base_num, '^\s+|\s+$', '', 'g')) AS dispatching_base,
+         CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
+         CAST(pickup_datetime AS DATE) AS pickup_day, SR_Flag
+  FROM fhv_trips WHERE dispatching_base_num IS NOT NULL AND pickup_datetime IS NOT NULL)
+SELECT dispatching_base, pickup_month, count(*) AS trips, count(*) FILTER (WHERE SR_Flag = 1) AS shared_trips,
+       count(DISTINCT pickup_day) AS active_days,
+       CAST(date_diff('day', min(pickup_day), max(pickup_day)) + 1 AS INTEGER) AS span_days
+FROM r GROUP BY 1, 2
+"""

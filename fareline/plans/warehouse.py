@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from fareline.functions.casts import MONEY, money, strict_cast, whole_int
 from fareline.functions.codes import surrogate_key, vendor_name
-from fareline.functions.timefns import duration_minutes, month_start, ts_lit
+from fareline.functions.timefns import duration_minutes, month_start
 from fareline.operators.dedup import keep_first
-from fareline.operators.joins import left_lookup, lookup_with_default, sized
+from fareline.operators.joins import left_lookup, lookup_with_default
 from fareline.operators.quality import check_report, enforce
 from fareline.session import table_path
-from fareline.sinks.tables import max_value, read_table, replace_keys, replace_table
+from fareline.sinks.tables import max_value, newer_than_target, read_table, replace_keys, replace_table
 from fareline.sources.files import read_source
 
 MONEY_COLUMNS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
@@ -190,11 +190,10 @@ def load_fact_incremental(spark: SparkSession, path: str, fact: DataFrame,
     stored maximum are merged by ``key``.  New columns of the source are
     added to the table (older rows read NULL)."""
     staged = fact.withColumn("pickup_month", month_start(ts))
-    newest = max_value(spark, path, ts)
-    if newest is None:
+    if max_value(spark, path, ts) is None:
         replace_table(staged, path, ["pickup_month"])
         return
-    batch = staged.where(F.col(ts) > ts_lit(newest))
+    batch = newer_than_target(spark, path, staged, ts)
     # trip_id is derived from the pickup time, so a key never changes month.
     replace_keys(spark, path, batch, [key], ["pickup_month"], key_determines_partition=True)
 

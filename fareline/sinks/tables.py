@@ -26,20 +26,20 @@ from fareline.session import storage_root
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     return bool(fs.exists(p))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """A stored table exists once a write has committed to its folder."""
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     if not fs.exists(p):
         return False
     return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
@@ -82,7 +82,7 @@ def staging_folder(spark: SparkSession) -> str:
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this run created."""
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     fs.delete(p, True)
 
 
@@ -247,3 +247,30 @@ def max_value(spark: SparkSession, path: str, column: str):
     if not table_exists(spark, path):
         return None
     return read_table(spark, path).agg(F.max(column)).first()[0]
+
+
+def materialize_view(df: DataFrame, name: str) -> DataFrame:
+    """A named view: stores nothing and always reflects its sources."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
+def create_table_as(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+    """Create or replace a catalog table from a query."""
+    writer = df.write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+
+
+def export_tables(tables: dict[str, DataFrame], root: str) -> None:
+    """Write every named table as Parquet under ``root/<name>``."""
+    for name, df in tables.items():
+        replace_table(df, f"{root.rstrip('/')}/{name}")
+
+
+def newer_than_target(spark: SparkSession, path: str, df: DataFrame, ts: str) -> DataFrame:
+    """Rows of ``df`` strictly later than the stored table's largest ``ts``;
+    all rows when the table is absent or empty."""
+    newest = max_value(spark, path, ts)
+    return df if newest is None else df.where(F.col(ts) > ts_lit(newest))

@@ -94,13 +94,20 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
-def message_stream(spark: SparkSession, path_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def message_stream(spark: SparkSession, path_glob: str, max_files_per_trigger: int | None = None,
+                   start_from=None) -> DataFrame:
     """The landed topic files as an unbounded stream (new files matching
-    ``path_glob`` are picked up as they land)."""
+    ``path_glob`` are picked up as they land).  ``start_from`` applies to
+    the first start only (a restart resumes from its checkpoint): None or
+    'earliest' reads every file, an instant skips files landed before it."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path_glob)
+    stream = reader.parquet(path_glob)
+    if start_from not in (None, "earliest"):
+        stream = stream.where(F.col("_metadata.file_modification_time") >= F.lit(start_from))
+        stream = stream.select(*MESSAGE_SCHEMA.fieldNames())
+    return stream
 
 
 # ------------------------------------------------------------- publishing
