@@ -15,9 +15,17 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+_CHECKED: dict[tuple, bool] = {}
+
+
 def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows."""
-    return dim.limit(max_rows + 1).count() <= max_rows
+    """True when ``dim`` has at most ``max_rows`` rows.  The count runs once
+    per session for a given lookup (same plan over the same files)."""
+    key = (dim.sparkSession.sparkContext.applicationId, max_rows,
+           dim._jdf.queryExecution().optimizedPlan().toString(), tuple(sorted(dim.inputFiles())))
+    if key not in _CHECKED:
+        _CHECKED[key] = dim.limit(max_rows + 1).count() <= max_rows
+    return _CHECKED[key]
 
 
 def sized(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -68,6 +68,17 @@ def _pickup(df: DataFrame):
     return F.coalesce(F.col("tpep_pickup_datetime"), F.col("lpep_pickup_datetime"))
 
 
+def _in_interval(start: dt.datetime, end: dt.datetime):
+    """Landed rows picked up in [start, end).  The OR of the two raw
+    columns is a superset that Parquet can push down; the coalesced test
+    keeps the result exact."""
+    lo, hi = ts_lit(start), ts_lit(end)
+    pushable = (((F.col("tpep_pickup_datetime") >= lo) & (F.col("tpep_pickup_datetime") < hi))
+                | ((F.col("lpep_pickup_datetime") >= lo) & (F.col("lpep_pickup_datetime") < hi)))
+    p = _pickup(None)
+    return pushable & (p >= lo) & (p < hi)
+
+
 def extract_months(spark: SparkSession, sf_dir: str, services: Sequence[str], start: dt.date, end: dt.date,
                    extracted_at: dt.datetime) -> DataFrame:
     """Rows of the service-months in range, in the landing schema, stamped
@@ -133,13 +144,12 @@ def monthly_backfill_job(spark: SparkSession, sf_dir: str, pairs: Sequence[tuple
 def stage_landed(landed: DataFrame, payments: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Landed rows picked up in [start, end), one per trip key (the latest
     extraction wins), with the payment name."""
-    rows = landed.select(
+    rows = landed.where(_in_interval(start, end)).select(
         _pickup(landed).alias("pickup_datetime"),
         F.coalesce("tpep_dropoff_datetime", "lpep_dropoff_datetime").alias("dropoff_datetime"),
         F.col("pu_location_id").alias("pickup_location_id"),
         F.col("do_location_id").alias("dropoff_location_id"),
         "fare_amount", F.col("payment_type").cast("bigint").alias("payment_type"), "taxi_type", "extracted_at")
-    rows = rows.where((F.col("pickup_datetime") >= ts_lit(start)) & (F.col("pickup_datetime") < ts_lit(end)))
     latest = keep_latest(rows, TRIP_KEY, ["extracted_at"])
     named = left_lookup(latest, payments.select(F.col("payment_type").cast("bigint").alias("__pt"),
                                                 "payment_type_name"),
@@ -183,7 +193,7 @@ def stage_interval_job(spark: SparkSession, sf_dir: str, start: str = "2024-02-0
 
 def _raw_interval(landed: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     p = _pickup(landed)
-    return landed.where((p >= ts_lit(start)) & (p < ts_lit(end))).select(
+    return landed.where(_in_interval(start, end)).select(
         p.alias("pickup_datetime"),
         F.coalesce("tpep_dropoff_datetime", "lpep_dropoff_datetime").alias("dropoff_datetime"),
         F.col("pu_location_id").alias("pickup_location_id"),

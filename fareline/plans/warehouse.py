@@ -20,7 +20,7 @@ from fareline.functions.casts import MONEY, money, strict_cast, whole_int
 from fareline.functions.codes import surrogate_key, vendor_name
 from fareline.functions.timefns import duration_minutes, month_start
 from fareline.operators.dedup import keep_first
-from fareline.operators.joins import left_lookup, lookup_with_default
+from fareline.operators.joins import fits_broadcast, lookup_with_default
 from fareline.operators.quality import check_report, enforce
 from fareline.session import table_path
 from fareline.sinks.tables import max_value, newer_than_target, read_table, replace_keys, replace_table
@@ -139,12 +139,14 @@ def fact_trips(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Clean trips with pickup and drop-off borough and zone (left joins, so
     no trip is lost) and the trip duration in minutes."""
     z = dim_zones(zones)
+    small = fits_broadcast(z)  # one size check serves both joins
     pu = z.select(F.col("location_id").alias("__pu_id"), F.col("borough").alias("pickup_borough"),
                   F.col("zone").alias("pickup_zone"))
     do = z.select(F.col("location_id").alias("__do_id"), F.col("borough").alias("dropoff_borough"),
                   F.col("zone").alias("dropoff_zone"))
-    joined = left_lookup(clean, pu, F.col("pickup_location_id") == F.col("__pu_id"))
-    joined = left_lookup(joined, do, F.col("dropoff_location_id") == F.col("__do_id"))
+    pu, do = (F.broadcast(pu), F.broadcast(do)) if small else (pu, do)
+    joined = clean.join(pu, F.col("pickup_location_id") == F.col("__pu_id"), "left")
+    joined = joined.join(do, F.col("dropoff_location_id") == F.col("__do_id"), "left")
     return (joined.withColumn("trip_duration_minutes",
                               duration_minutes("pickup_datetime", "dropoff_datetime"))
             .select(*FACT_COLUMNS))
@@ -189,7 +191,10 @@ def load_fact_incremental(spark: SparkSession, path: str, fact: DataFrame,
     gets a full load; otherwise only rows with ``ts`` strictly later than the
     stored maximum are merged by ``key``.  New columns of the source are
     added to the table (older rows read NULL)."""
-    staged = fact.withColumn("pickup_month", month_start(ts))
+    # Range-partitioning by (month, pickup) before the write gives each task
+    # a slice of time: few files per month folder, each sorted by pickup,
+    # so later time filters skip row groups.
+    staged = fact.withColumn("pickup_month", month_start(ts)).repartitionByRange("pickup_month", ts)
     if max_value(spark, path, ts) is None:
         replace_table(staged, path, ["pickup_month"])
         return
