@@ -28,7 +28,7 @@ def classifier_pipeline() -> Pipeline:
         StringIndexer(inputCol="pu_zone", outputCol="pu_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["pu_idx"], outputCols=["pu_vec"], dropLast=True),
         VectorAssembler(inputCols=[*imputed, "pu_vec"], outputCol="features", handleInvalid="keep"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-4,
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=40, tol=1e-6, regParam=1e-4,
                            elasticNetParam=0.0, standardization=True),
     ])
 

@@ -55,7 +55,7 @@ def cluster_zones(profiles: DataFrame, k: int = 8, seed: int = 11, max_steps: in
     distinct_points = z.select(*cols).distinct().count()
     k = max(1, min(k, distinct_points))
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(z)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-6, featuresCol="features").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = None
     for _ in range(max_steps):

@@ -40,8 +40,9 @@ def linear_pipeline(reg_param: float = RIDGE, elastic_net: float = 0.0, numeric=
     casts = ", ".join(f"CAST({c} AS DOUBLE) AS {c}__d" for c in numeric)
     stages = [SQLTransformer(statement=f"SELECT *, {casts} FROM __THIS__"),
               Imputer(strategy="mean", inputCols=[f"{c}__d" for c in numeric], outputCols=imputed)]
-    stages += [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep",
-                             stringOrderType="alphabetAsc") for c in categorical]
+    # One indexer for all id columns: a single pass over the training rows.
+    stages.append(StringIndexer(inputCols=list(categorical), outputCols=[f"{c}__idx" for c in categorical],
+                                handleInvalid="keep", stringOrderType="alphabetAsc"))
     stages.append(OneHotEncoder(inputCols=[f"{c}__idx" for c in categorical],
                                 outputCols=[f"{c}__vec" for c in categorical], dropLast=True))
     stages.append(VectorAssembler(inputCols=[*imputed, *[f"{c}__vec" for c in categorical]],
@@ -83,7 +84,7 @@ class TipFormula:
     @classmethod
     def of(cls, model: PipelineModel, numeric=NUMERIC, categorical=CATEGORICAL) -> "TipFormula":
         imputer = next(s for s in model.stages if isinstance(s, ImputerModel))
-        indexers = [s for s in model.stages if isinstance(s, StringIndexerModel)]
+        indexer = next(s for s in model.stages if isinstance(s, StringIndexerModel))
         lr = model.stages[-1]
         coef = lr.coefficients.toArray().tolist()
         means_row = imputer.surrogateDF.first()
@@ -91,8 +92,7 @@ class TipFormula:
         weights = {c: coef[i] for i, c in enumerate(numeric)}
         pos = len(numeric)
         offsets = {}
-        for c, idx in zip(categorical, indexers):
-            labels = idx.labels
+        for c, labels in zip(categorical, indexer.labelsArray):
             offsets[c] = {lab: coef[pos + i] for i, lab in enumerate(labels)}
             pos += len(labels)
         if pos != len(coef):
@@ -213,7 +213,8 @@ def boosted_pipeline(max_iter: int = 20, max_depth: int = 4, min_leaf: int = 200
     to_double = ", ".join(f"CAST({c} AS DOUBLE) AS {c}__d" for c in numeric)
     stages = [SQLTransformer(statement=f"SELECT *, {to_double} FROM __THIS__"),
               Imputer(strategy="mean", inputCols=[f"{c}__d" for c in numeric], outputCols=[f"{c}__imp" for c in numeric])]
-    stages += [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in CATEGORICAL]
+    stages.append(StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}__idx" for c in CATEGORICAL],
+                                handleInvalid="keep"))
     # A plain cast drops the nominal metadata, so the trees split the codes
     # by order instead of enumerating category subsets.
     casts = ", ".join(f"CAST({c}__idx AS DOUBLE) AS {c}__ord" for c in CATEGORICAL)
