@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 
 from fareline.functions.codes import snake_case
 from fareline.functions.timefns import ts_lit
+from fareline.session import apply_job_conf
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,10 @@ def table_file(source_dir: str, name: str) -> str:
 
 def read_source(spark: SparkSession, source_dir: str, name: str,
                 columns: Sequence[str] | None = None) -> DataFrame:
-    """Scan table ``name``; selecting columns here prunes the scan."""
+    """Scan table ``name``; selecting columns here prunes the scan.  Trip
+    times are read as UTC wall clock, so the session time zone is pinned
+    to UTC."""
+    apply_job_conf(spark)
     df = spark.read.parquet(table_file(source_dir, name))
     return df.select(*columns) if columns else df
 

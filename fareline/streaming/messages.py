@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 from fareline.functions.timefns import format_text, millis_to_instant, parse_text_utc
+from fareline.session import apply_job_conf
 
 RIDES = "rides"
 GREEN = "green-trips"
@@ -91,6 +92,7 @@ def bad_messages(messages: DataFrame) -> DataFrame:
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """The landed topic table as a batch DataFrame."""
+    apply_job_conf(spark)
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
@@ -100,6 +102,7 @@ def message_stream(spark: SparkSession, path_glob: str, max_files_per_trigger: i
     ``path_glob`` are picked up as they land).  ``start_from`` applies to
     the first start only (a restart resumes from its checkpoint): None or
     'earliest' reads every file, an instant skips files landed before it."""
+    apply_job_conf(spark)
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
