@@ -9,7 +9,7 @@ counts (101 rows) and their running sums.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -33,6 +33,38 @@ def classifier_pipeline() -> Pipeline:
     ])
 
 
+def logistic_pipeline(numeric: list[str], categorical: list[str], label: str = "label",
+                      family: str = "auto") -> Pipeline:
+    """Logistic regression on imputed numerics and one-hot categories; a
+    label with more than two classes gives a multinomial model."""
+    imputed = [f"{c}__imp" for c in numeric]
+    to_double = ", ".join(f"CAST({c} AS DOUBLE) AS {c}__d" for c in numeric)
+    stages = [SQLTransformer(statement=f"SELECT *, {to_double} FROM __THIS__"),
+              Imputer(strategy="mean", inputCols=[f"{c}__d" for c in numeric], outputCols=imputed)]
+    if categorical:
+        stages += [StringIndexer(inputCols=categorical, outputCols=[f"{c}__idx" for c in categorical],
+                                 handleInvalid="keep"),
+                   OneHotEncoder(inputCols=[f"{c}__idx" for c in categorical],
+                                 outputCols=[f"{c}__vec" for c in categorical], dropLast=True)]
+    stages += [VectorAssembler(inputCols=[*imputed, *[f"{c}__vec" for c in categorical]], outputCol="features",
+                               handleInvalid="keep"),
+               LogisticRegression(featuresCol="features", labelCol=label, family=family, maxIter=40, tol=1e-6,
+                                  regParam=1e-4)]
+    return Pipeline(stages=stages)
+
+
+def boosted_classifier_pipeline(numeric: list[str], label: str = "label", max_iter: int = 20) -> Pipeline:
+    """Boosted trees for a binary label on imputed numeric features."""
+    imputed = [f"{c}__imp" for c in numeric]
+    to_double = ", ".join(f"CAST({c} AS DOUBLE) AS {c}__d" for c in numeric)
+    return Pipeline(stages=[
+        SQLTransformer(statement=f"SELECT *, {to_double} FROM __THIS__"),
+        Imputer(strategy="mean", inputCols=[f"{c}__d" for c in numeric], outputCols=imputed),
+        VectorAssembler(inputCols=imputed, outputCol="features", handleInvalid="keep"),
+        GBTClassifier(featuresCol="features", labelCol=label, maxIter=max_iter, maxDepth=4,
+                      minInstancesPerNode=100, seed=7)])
+
+
 def scored_rows(model, rows: DataFrame) -> DataFrame:
     """Probability of the card class and the 0/1 prediction at 0.5."""
     out = model.transform(rows)

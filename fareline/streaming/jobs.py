@@ -133,12 +133,21 @@ def zone_revenue_windows(rides: DataFrame, size: str = "1 hour", watermark: str
             .select(F.col("w.start").alias("window_start"), "PULocationID", "num_trips", "total_revenue"))
 
 
-def stream_zone_revenue_windows_job(spark: SparkSession, sf_dir: str, trigger: str | None = None) -> DataFrame:
-    sink, ckpt = _paths(spark, sf_dir, "rides_zone_revenue")
-    windows = zone_revenue_windows(rides_events(message_stream(spark, topic_glob(sf_dir))))
+def stream_zone_revenue_windows_job(spark: SparkSession, sf_dir: str, trigger: str | None = None,
+                                    policy: str = "correct") -> DataFrame:
+    """Hourly trips and revenue per pickup location, upserted by key.
+    ``policy='correct'``: late rides always revise their window (state is
+    kept for every window); ``policy='drop'``: a 5-second watermark drops
+    rides behind it and releases old windows' state."""
+    if policy not in ("correct", "drop"):
+        raise ValueError(f"unknown lateness policy {policy!r}")
+    name = "rides_zone_revenue" if policy == "correct" else "rides_zone_revenue_drop"
+    sink, ckpt = _paths(spark, sf_dir, name)
+    windows = zone_revenue_windows(rides_events(message_stream(spark, topic_glob(sf_dir))),
+                                   watermark=None if policy == "correct" else WATERMARK)
     windows = windows.withColumn("window_date", F.to_date("window_start"))
-    run(upsert_to_table(windows, sink, ckpt, "rides_zone_revenue", ["window_start", "PULocationID"],
-                        ["window_date"], trigger), trigger)
+    run(upsert_to_table(windows, sink, ckpt, name, ["window_start", "PULocationID"], ["window_date"], trigger),
+        trigger)
     return _read_sink(spark, sink, ["window_start", "PULocationID", "num_trips", "total_revenue"], windows)
 
 

@@ -136,6 +136,20 @@ def green_payloads(trips: DataFrame) -> DataFrame:
                         F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8").alias("value"))
 
 
+def rides_payloads(trips: DataFrame) -> DataFrame:
+    """One unkeyed JSON message per yellow trip for the rides topic, with
+    the pickup time as epoch milliseconds."""
+    from fareline.functions.timefns import instant_to_millis
+
+    body = F.struct(F.col("PULocationID").cast("int").alias("PULocationID"),
+                    F.col("DOLocationID").cast("int").alias("DOLocationID"),
+                    F.col("trip_distance").cast("double").alias("trip_distance"),
+                    F.col("total_amount").cast("double").alias("total_amount"),
+                    instant_to_millis("tpep_pickup_datetime").alias("tpep_pickup_datetime"))
+    return trips.select(F.lit(None).cast("binary").alias("key"),
+                        F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8").alias("value"))
+
+
 def publish_to_folder(messages: DataFrame, folder: str) -> None:
     """Write message values as text lines (a message folder standing in
     for a topic when no broker connector is installed)."""

@@ -106,3 +106,29 @@ def test_fetch_pages_stops_at_first_empty_page(spark):
     pages = fetch_pages(spark, _page(folder), wave=2)
     assert sorted(r.page_number for r in pages.collect()) == [1, 2, 3]
     assert time.time() - start < 120
+
+
+def test_multiclass_and_boosted_classifiers(spark, sf_dir):
+    from fareline.ml.classification import boosted_classifier_pipeline, logistic_pipeline
+
+    y = spark.read.parquet(f"{sf_dir}/yellow_trips.parquet").where("payment_type IN (1, 2, 3)")
+    rows = y.select((F.col("payment_type") - 1).cast("double").alias("label"), "fare_amount", "tip_amount",
+                    F.col("PULocationID").cast("string").alias("zone"))
+    multi = logistic_pipeline(["fare_amount", "tip_amount"], ["zone"]).fit(rows)
+    assert multi.stages[-1].numClasses == 3
+    acc = multi.transform(rows).where("prediction = label").count() / rows.count()
+    assert acc > 0.5
+    binary = rows.where("label < 2")
+    gbt = boosted_classifier_pipeline(["fare_amount", "tip_amount"]).fit(binary)
+    assert gbt.transform(binary).where("prediction = label").count() / binary.count() > 0.8
+
+
+def test_rides_payloads_round_trip(spark, sf_dir):
+    from fareline.streaming.messages import RIDES_SCHEMA, rides_payloads
+
+    y = spark.read.parquet(f"{sf_dir}/yellow_trips.parquet").limit(50)
+    back = rides_payloads(y).select(F.from_json(F.decode("value", "UTF-8"), RIDES_SCHEMA).alias("m")).select("m.*")
+    got = sorted((r.PULocationID, r.tpep_pickup_datetime) for r in back.collect())
+    want = sorted((r.PULocationID, int(r.tpep_pickup_datetime.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+                   if r.tpep_pickup_datetime else None) for r in y.collect())
+    assert got == want
