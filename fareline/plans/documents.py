@@ -90,6 +90,7 @@ def api_trips(spark: SparkSession, sf_dir: str, clock: dt.datetime = DEFAULT_CLO
 
 
 def api_trips_ingest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the page-numbered trip API into the trips table (replaced per run), with row and load ids."""
     return api_trips(spark, sf_dir)[0]
 
 
@@ -101,27 +102,32 @@ def load_audit_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def api_date_span_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Earliest pickup and latest drop-off of the API trips."""
     trips = api_trips_ingest_job(spark, sf_dir)
     return trips.agg(F.min("trip_pickup_date_time").alias("start_date"),
                      F.max("trip_dropoff_date_time").alias("end_date"))
 
 
 def api_credit_share_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Percentage of API trips paid by card ('Credit' exactly); NULL without trips."""
     trips = api_trips_ingest_job(spark, sf_dir)
     return share_where(trips, F.coalesce(F.col("payment_type") == "Credit", F.lit(False)), "credit_card_pct")
 
 
 def api_total_tips_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sum of the API trips' tips."""
     return api_trips_ingest_job(spark, sf_dir).agg(F.sum("tip_amt").alias("total_tips"))
 
 
 def api_trips_by_payment_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """API trips per payment type text (case kept), most first."""
     trips = api_trips_ingest_job(spark, sf_dir)
     return (trips.groupBy("payment_type").agg(F.count(F.lit(1)).alias("trip_count"))
             .orderBy(F.desc("trip_count"), F.asc_nulls_last("payment_type")))
 
 
 def api_avg_fare_by_passengers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trips and mean fare (two places) per passenger count of the API trips."""
     trips = api_trips_ingest_job(spark, sf_dir)
     return (trips.groupBy("passenger_count")
             .agg(F.count(F.lit(1)).alias("trips"), F.round(F.avg("fare_amt"), 2).alias("avg_fare"))
@@ -150,10 +156,12 @@ def stored_zone_days(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def nest_trips_by_zone_day_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Yellow trips stored nested as arrays per pickup location and pickup date."""
     return stored_zone_days(spark, sf_dir).select("PULocationID", "pickup_date", "trip_count", "trips")
 
 
 def unnest_trips_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored zone-day documents flattened back to one row per trip."""
     return unnest(stored_zone_days(spark, sf_dir), "trips", ["PULocationID", "pickup_date"])
 
 

@@ -101,6 +101,7 @@ def ingest_months(spark: SparkSession, sf_dir: str, landing_path: str, services:
 def ingest_months_job(spark: SparkSession, sf_dir: str, start: str = "2024-01-01", end: str = "2024-04-01",
                       services: Sequence[str] = ("yellow",),
                       extracted_at: dt.datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Land a month range of the listed services into the landing table, stamped with the run clock."""
     return ingest_months(spark, sf_dir, table_path(spark, sf_dir, "landing"), list(services),
                          dt.date.fromisoformat(start), dt.date.fromisoformat(end), extracted_at)
 
@@ -136,6 +137,7 @@ DEFAULT_BACKFILL = (("yellow", "2024-11"), ("green", "2024-11"), ("green", "2024
 
 def monthly_backfill_job(spark: SparkSession, sf_dir: str, pairs: Sequence[tuple[str, str]] = DEFAULT_BACKFILL,
                          extracted_at: dt.datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Reload the listed service-months into the landing table, each replacing its own partition."""
     return backfill(spark, sf_dir, table_path(spark, sf_dir, "landing"), pairs, extracted_at)
 
 
@@ -185,6 +187,7 @@ def stage_interval(spark: SparkSession, landed: DataFrame, payments: DataFrame,
 
 def stage_interval_job(spark: SparkSession, sf_dir: str, start: str = "2024-02-01",
                        end: str = "2024-03-01") -> DataFrame:
+    """Stage [start, end) of the landed trips into the staging table and record its checks."""
     return stage_interval(spark, read_source(spark, sf_dir, "landed_trips"),
                           read_source(spark, sf_dir, "payment_lookup"),
                           table_path(spark, sf_dir, "trips_staging"), table_path(spark, sf_dir, "staging_checks"),
@@ -210,6 +213,7 @@ def dedup_surplus(rows: DataFrame) -> DataFrame:
 
 def trip_dedup_check_job(spark: SparkSession, sf_dir: str, start: str = "2024-02-01",
                          end: str = "2024-03-01") -> DataFrame:
+    """Surplus rows sharing a trip key among the raw landed rows of [start, end)."""
     landed = read_source(spark, sf_dir, "landed_trips")
     return dedup_surplus(_raw_interval(landed, dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end)))
 
@@ -260,6 +264,7 @@ def freshness(sources: Sequence[tuple[str, DataFrame, str]], now: dt.datetime,
 
 def freshness_check_job(spark: SparkSession, sf_dir: str,
                         now: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    """Age of the newest pickup of each raw feed at ``now``: pass, warn (over 24 h) or error (over 48 h)."""
     return freshness([(f"{s}_trips", read_source(spark, sf_dir, f"{s}_trips", [PICKUP_COLUMN[s]]), PICKUP_COLUMN[s])
                       for s in ("yellow", "green")], now)
 

@@ -41,6 +41,7 @@ def _model_path(spark: SparkSession, sf_dir: str, name: str) -> str:
 # ------------------------------------------------------------ tip features
 
 def tip_features_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tip-model feature table from the yellow trips (zero and NULL fares dropped)."""
     return tip_features(read_source(spark, sf_dir, "yellow_trips"))
 
 
@@ -66,17 +67,20 @@ def tip_model(spark: SparkSession, sf_dir: str) -> PipelineModel:
 
 
 def train_tip_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train and save the linear tip model, then score every labelled row (split column included)."""
     model = train_tip_model(spark, sf_dir)
     rows = tip_rows(spark, sf_dir)
     return regression.score(model, rows.select("split", *FEATURE_COLUMNS))
 
 
 def tip_model_evaluation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Regression metrics of the linear tip model on its eval rows."""
     rows = tip_rows(spark, sf_dir).where(F.col("split") == "eval").select(*FEATURE_COLUMNS)
     return regression.regression_metrics(regression.score(tip_model(spark, sf_dir), rows))
 
 
 def predict_tips_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every tip-feature row with the saved linear tip model."""
     return regression.score(tip_model(spark, sf_dir), tip_features_job(spark, sf_dir))
 
 
@@ -87,12 +91,14 @@ def _formula(spark: SparkSession, sf_dir: str):
 
 
 def explain_tip_predictions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each trip's predicted tip, the baseline and its three largest signed feature attributions."""
     formula, _, mean_offsets = _formula(spark, sf_dir)
     explained = regression.explain(tip_features_job(spark, sf_dir), formula, mean_offsets)
     return explained.select("PULocationID", "fare_amount", regression.PREDICTION, "baseline", "top_attributions")
 
 
 def tip_model_summary_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weights of the linear tip model per feature and category, with importances."""
     formula, train, mean_offsets = _formula(spark, sf_dir)
     return regression.summary(formula, train, mean_offsets, spark)
 
@@ -137,6 +143,7 @@ def tip_feature_info(features: DataFrame) -> DataFrame:
 
 
 def tip_feature_info_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Kind, range, mean, deviation, NULL and category counts of every tip-model input."""
     return tip_feature_info(tip_features_job(spark, sf_dir))
 
 
@@ -151,6 +158,7 @@ def score_with_saved_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def boosted_tip_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fit boosted regression trees for the tip on the train rows and score the eval rows."""
     rows = tip_rows(spark, sf_dir)
     model = regression.boosted_pipeline().fit(rows.where(F.col("split") == "train"))
     model.write().overwrite().save(_model_path(spark, sf_dir, "tip_boosted"))
@@ -176,6 +184,7 @@ def payment_model(spark: SparkSession, sf_dir: str, retrain: bool = False) -> Pi
 
 
 def payment_classifier_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train the card-payment classifier and score every row (split column included)."""
     return clf.scored_rows(payment_model(spark, sf_dir, retrain=True), payment_split(spark, sf_dir))
 
 
@@ -185,20 +194,24 @@ def _eval_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def classifier_evaluation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Precision, recall, accuracy, F1, log loss and ROC AUC of the payment classifier on eval rows."""
     return clf.classifier_metrics(_eval_scores(spark, sf_dir))
 
 
 def confusion_matrix_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts of actual against predicted card payments on eval rows (all four cells)."""
     return clf.confusion_matrix(_eval_scores(spark, sf_dir))
 
 
 def roc_curve_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """True and false positive rates of the payment classifier at 101 thresholds."""
     return clf.roc_curve(_eval_scores(spark, sf_dir))
 
 
 # ------------------------------------------------------ clusters and pairs
 
 def zone_clusters_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """K-means clusters of pickup zones by trip profile, with cluster quality."""
     return clustering.cluster_zones(zone_profiles(read_source(spark, sf_dir, "yellow_trips")))
 
 
@@ -208,6 +221,7 @@ def zone_pair_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def zone_pair_recommender_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Five recommended unseen drop-off zones per pickup zone from factorized trip counts."""
     return recommend.recommend(zone_pair_split(spark, sf_dir))
 
 

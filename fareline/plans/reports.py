@@ -61,6 +61,7 @@ def approx_fare_quantiles_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def top_pickup_zones_by_count_job(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` pickup locations with the most yellow trips."""
     y = read_source(spark, sf_dir, "yellow_trips", ["PULocationID"]).where(F.col("PULocationID").isNotNull())
     counts = y.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("trip_count"))
     return top_k(counts, [F.desc("trip_count"), F.asc("PULocationID")], k)
@@ -97,6 +98,7 @@ FROM z ORDER BY position LIMIT 10
 
 
 def revenue_drill_down_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Yellow trips and revenue by borough, zone and month, with subtotals and a grand total."""
     y = read_source(spark, sf_dir, "yellow_trips", ["PULocationID", "tpep_pickup_datetime", "total_amount"])
     zones = read_source(spark, sf_dir, "taxi_zones", ["locationid", "borough", "zone"])
     # Sum per (location, month) before the lookup so the join sees few rows.
@@ -117,6 +119,7 @@ GROUP BY ROLLUP (z.borough, z.zone, m)
 
 
 def revenue_cube_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Yellow trips and revenue for every combination of vendor and payment type, with subtotals."""
     y = read_source(spark, sf_dir, "yellow_trips", ["VendorID", "payment_type", "total_amount"])
     return cube_totals(y, ["VendorID", "payment_type"], ["vendor_all", "payment_all"],
                        [F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")])
@@ -130,6 +133,7 @@ FROM yellow_trips GROUP BY CUBE (VendorID, payment_type)
 
 
 def revenue_pivot_by_service_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly revenue with one column per service."""
     y = read_source(spark, sf_dir, "yellow_trips", ["tpep_pickup_datetime", "total_amount"])
     g = read_source(spark, sf_dir, "green_trips", ["lpep_pickup_datetime", "total_amount"])
     both = (y.select(month_start("tpep_pickup_datetime").alias("pickup_month"), F.lit("yellow").alias("service"),
@@ -155,6 +159,7 @@ FROM t GROUP BY pickup_month
 
 def busy_zones_having_job(spark: SparkSession, sf_dir: str, month: str = "2024-11",
                           threshold: int = 100) -> DataFrame:
+    """Pickup locations with more than ``threshold`` yellow trips in ``month``."""
     start, end = _month_range(month)
     y = read_source(spark, sf_dir, "yellow_trips", ["PULocationID", "tpep_pickup_datetime"])
     counts = (y.where(_between("tpep_pickup_datetime", start, end))
@@ -170,6 +175,7 @@ GROUP BY PULocationID HAVING count(*) > 100
 
 
 def revenue_growth_yoy_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly revenue per pickup location with the same month a year earlier and the growth."""
     y = read_source(spark, sf_dir, "yellow_trips", ["PULocationID", "tpep_pickup_datetime", "total_amount"])
     monthly = (y.where(F.col("tpep_pickup_datetime").isNotNull())
                .groupBy("PULocationID", month_start("tpep_pickup_datetime").alias("month"))
@@ -208,6 +214,7 @@ FROM d
 
 
 def trips_on_day_job(spark: SparkSession, sf_dir: str, day: str = "2024-11-15") -> DataFrame:
+    """Yellow trips starting on ``day``."""
     start, end = _day_range(day)
     y = read_source(spark, sf_dir, "yellow_trips", ["tpep_pickup_datetime"])
     return y.where(_between("tpep_pickup_datetime", start, end)).agg(F.count(F.lit(1)).alias("trip_count"))
@@ -220,6 +227,7 @@ WHERE tpep_pickup_datetime >= TIMESTAMP '2024-11-15' AND tpep_pickup_datetime <
 
 
 def longest_trip_hours_job(spark: SparkSession, sf_dir: str, month: str = "2024-11") -> DataFrame:
+    """Longest yellow trip of ``month``, in hours."""
     start, end = _month_range(month)
     y = read_source(spark, sf_dir, "yellow_trips", ["tpep_pickup_datetime", "tpep_dropoff_datetime"])
     return (y.where(_between("tpep_pickup_datetime", start, end) & F.col("tpep_dropoff_datetime").isNotNull())
@@ -235,6 +243,7 @@ WHERE tpep_pickup_datetime >= TIMESTAMP '2024-11-01' AND tpep_pickup_datetime <
 
 
 def least_frequent_zones_job(spark: SparkSession, sf_dir: str, month: str = "2024-11", k: int = 5) -> DataFrame:
+    """The ``k`` pickup zone names with the fewest yellow trips in ``month``."""
     start, end = _month_range(month)
     y = read_source(spark, sf_dir, "yellow_trips", ["PULocationID", "tpep_pickup_datetime"])
     per_loc = (y.where(_between("tpep_pickup_datetime", start, end))
@@ -257,6 +266,7 @@ FROM z ORDER BY position LIMIT 5
 
 def zero_fare_count_job(spark: SparkSession, sf_dir: str, start: str = "2024-01-01",
                         end: str = "2024-07-01") -> DataFrame:
+    """All yellow trips and zero-fare trips picked up in [start, end)."""
     y = read_source(spark, sf_dir, "yellow_trips", ["tpep_pickup_datetime", "fare_amount"])
     return (y.where(_between("tpep_pickup_datetime", dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end)))
             .agg(F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("fare_amount") == 0).alias("zero_fare_trips")))
@@ -269,6 +279,7 @@ WHERE tpep_pickup_datetime >= TIMESTAMP '2024-01-01' AND tpep_pickup_datetime <
 
 
 def distinct_pickup_zones_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Row count and exact number of distinct pickup locations of the yellow trips."""
     y = read_source(spark, sf_dir, "yellow_trips", ["PULocationID"])
     return y.agg(F.count(F.lit(1)).alias("row_count"),
                  F.count_distinct("PULocationID").alias("distinct_pickup_locations"))
@@ -308,6 +319,7 @@ WHERE CAST(tpep_pickup_datetime AS DATE) BETWEEN DATE '2024-03-01' AND DATE '202
 # ------------------------------------------------------------- green reports
 
 def short_trip_counts_job(spark: SparkSession, sf_dir: str, month: str = "2024-11") -> DataFrame:
+    """Green trips of ``month`` covering at most one mile."""
     start, end = _month_range(month)
     g = read_source(spark, sf_dir, "green_trips", ["lpep_pickup_datetime", "trip_distance"])
     return (g.where(_between("lpep_pickup_datetime", start, end) & (F.col("trip_distance") <= 1))
@@ -322,6 +334,7 @@ WHERE lpep_pickup_datetime >= TIMESTAMP '2024-11-01' AND lpep_pickup_datetime <
 
 
 def longest_trip_day_job(spark: SparkSession, sf_dir: str, month: str = "2024-11") -> DataFrame:
+    """Pickup date of the longest green trip under 100 miles in ``month``."""
     start, end = _month_range(month)
     g = read_source(spark, sf_dir, "green_trips", ["lpep_pickup_datetime", "trip_distance"])
     cand = g.where(_between("lpep_pickup_datetime", start, end) & (F.col("trip_distance") < 100))
@@ -364,6 +377,7 @@ DEFAULT_TIP_ZONE = "Sable Commons"
 
 def top_tip_destination_job(spark: SparkSession, sf_dir: str, month: str = "2024-11",
                             zone: str = DEFAULT_TIP_ZONE) -> DataFrame:
+    """Drop-off zone of the largest tip among green trips picked up in ``zone`` during ``month``."""
     start, end = _month_range(month)
     g = read_source(spark, sf_dir, "green_trips",
                     ["PULocationID", "DOLocationID", "lpep_pickup_datetime", "tip_amount"])
@@ -396,6 +410,7 @@ def trips_in_period(mart: DataFrame, service_type: str, start: dt.date, end: dt.
 
 def trips_in_period_job(spark: SparkSession, sf_dir: str, service_type: str = "Green",
                         start: str = "2024-10-01", end: str = "2024-11-01") -> DataFrame:
+    """Trips of one service over a range of months, from the mart."""
     return trips_in_period(build_mart(spark, sf_dir), service_type,
                            dt.date.fromisoformat(start), dt.date.fromisoformat(end))
 
@@ -415,6 +430,7 @@ def top_revenue_zone(mart: DataFrame, service_type: str, year: int) -> DataFrame
 
 def top_revenue_zone_job(spark: SparkSession, sf_dir: str, service_type: str = "Green",
                          year: int = 2024) -> DataFrame:
+    """Pickup zone with the highest yearly revenue of a service, from the mart."""
     return top_revenue_zone(build_mart(spark, sf_dir), service_type, year)
 
 

@@ -221,34 +221,42 @@ def build_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ------------------------------------------------------------ query jobs
 
 def stage_green_trips_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Green trips in the typed trip schema (rows without a vendor dropped)."""
     return stage_green(read_source(spark, sf_dir, "green_trips"))
 
 
 def stage_yellow_trips_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Yellow trips in the typed trip schema (rows without a vendor dropped)."""
     return stage_yellow(read_source(spark, sf_dir, "yellow_trips"))
 
 
 def stage_fhv_trips_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For-hire trips in the trip schema (rows without a base dropped)."""
     return stage_fhv(read_source(spark, sf_dir, "fhv_trips"))
 
 
 def union_trips_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Staged green and yellow trips stacked and tagged with the service."""
     return union_services(stage_green_trips_job(spark, sf_dir), stage_yellow_trips_job(spark, sf_dir))
 
 
 def clean_trips_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Deduplicated green and yellow trips with trip ids and payment descriptions."""
     return _clean_from_source(spark, sf_dir)
 
 
 def fact_trips_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bring the stored trip fact up to date (incremental merge) and return it."""
     return build_fact(spark, sf_dir)
 
 
 def monthly_zone_revenue_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rebuild the stored monthly revenue mart (per pickup zone, month and service) and return it."""
     return build_mart(spark, sf_dir)
 
 
 def dim_zones_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Zone dimension, stored from the zone lookup."""
     path = table_path(spark, sf_dir, "dim_zones")
     dim = dim_zones(read_source(spark, sf_dir, "taxi_zones"))
     replace_table(dim, path)
@@ -256,6 +264,7 @@ def dim_zones_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def dim_vendors_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Vendors seen in the stored trip fact, with company names."""
     return dim_vendors(build_fact(spark, sf_dir))
 
 

@@ -110,6 +110,7 @@ def running_counts(green: DataFrame) -> DataFrame:
 
 
 def stream_running_counts_job(spark: SparkSession, sf_dir: str, trigger: str | None = None) -> DataFrame:
+    """Running count of green-trips messages and of those over five miles."""
     sink, ckpt = _paths(spark, sf_dir, "green_running_counts")
     counts = running_counts(green_events(message_stream(spark, topic_glob(sf_dir))))
 
@@ -160,6 +161,7 @@ def zone_counts(green: DataFrame, size: str = "5 minutes", watermark: str = WATE
 
 
 def stream_zone_counts_5min_job(spark: SparkSession, sf_dir: str, trigger: str | None = None) -> DataFrame:
+    """Trips per closed five-minute window and pickup location on the green-trips stream."""
     sink, ckpt = _paths(spark, sf_dir, "green_zone_counts_5min")
     counts = zone_counts(green_events(message_stream(spark, topic_glob(sf_dir))))
     run(append_to_files(counts, sink, ckpt, "green_zone_counts_5min", trigger), trigger)
@@ -176,6 +178,7 @@ def hourly_tips(green: DataFrame, watermark: str = WATERMARK) -> DataFrame:
 
 
 def stream_hourly_tips_job(spark: SparkSession, sf_dir: str, trigger: str | None = None) -> DataFrame:
+    """Tips per event-time hour on the green-trips stream, labelled by window end, upserted."""
     sink, ckpt = _paths(spark, sf_dir, "green_hourly_tips")
     tips = hourly_tips(green_events(message_stream(spark, topic_glob(sf_dir))))
     tips = tips.withColumn("window_date", F.to_date("window_end"))
@@ -195,6 +198,7 @@ def zone_sessions(green: DataFrame, gap: str = "5 minutes", watermark: str = WAT
 
 
 def stream_zone_sessions_job(spark: SparkSession, sf_dir: str, trigger: str | None = None) -> DataFrame:
+    """Closed pickup sessions per location on the green-trips stream (gap over five minutes splits)."""
     sink, ckpt = _paths(spark, sf_dir, "green_zone_sessions")
     sessions = zone_sessions(green_events(message_stream(spark, topic_glob(sf_dir))))
     run(append_to_files(sessions, sink, ckpt, "green_zone_sessions", trigger), trigger)
@@ -211,6 +215,7 @@ def sliding_counts(rides: DataFrame, size: str = "1 hour", slide: str = "15 minu
 
 
 def stream_sliding_counts_job(spark: SparkSession, sf_dir: str, trigger: str | None = None) -> DataFrame:
+    """Trips per one-hour window sliding every fifteen minutes on the rides stream."""
     sink, ckpt = _paths(spark, sf_dir, "rides_sliding_counts")
     counts = sliding_counts(rides_events(message_stream(spark, topic_glob(sf_dir))))
     run(append_to_files(counts, sink, ckpt, "rides_sliding_counts", trigger), trigger)
@@ -263,6 +268,7 @@ def lateness_audit(messages: DataFrame) -> DataFrame:
 
 
 def lateness_audit_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Well-formed messages per topic and arrival-delay band, with the largest delay of each band."""
     return lateness_audit(read_messages(spark, f"{sf_dir.rstrip('/')}/trip_messages.parquet"))
 
 
@@ -275,6 +281,7 @@ def window_totals(windows: DataFrame) -> DataFrame:
 
 
 def window_totals_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per hourly window of the revenue sink: locations, trips and revenue to two places."""
     return window_totals(stream_zone_revenue_windows_job(spark, sf_dir))
 
 
@@ -304,6 +311,7 @@ def busiest_window(green: DataFrame) -> DataFrame:
 
 
 def busiest_window_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Busiest five-minute window and location, longest session and best tip hour over all green trips."""
     return busiest_window(green_events(read_messages(spark, f"{sf_dir.rstrip('/')}/trip_messages.parquet")))
 
 
