@@ -130,3 +130,16 @@ def test_late_corrections_between_accepted_and_all(spark, sf_dir):
                   for r in jobs.zone_revenue_windows(rides_events(msgs)).collect()}
     got = jobs.stream_late_corrections_job(spark, sf_dir).collect()
     assert got and all(r.num_trips <= all_counts[(r.window_start, r.PULocationID)] for r in got)
+
+
+def test_hourly_tips_within_bounds(spark, sf_dir):
+    msgs = read_messages(spark, f"{sf_dir}/trip_messages.parquet")
+    from fareline.streaming.messages import green_events
+
+    all_sums = {r.window_end: r.total_tip for r in jobs.hourly_tips(green_events(msgs)).collect()}
+    got = jobs.stream_hourly_tips_job(spark, sf_dir).collect()
+    assert got
+    for r in got:
+        assert abs(r.total_tip - all_sums[r.window_end]) <= 1e-6 * max(1.0, abs(all_sums[r.window_end]))
+    newest = max(all_sums)
+    assert {k for k in all_sums if k < newest} <= {r.window_end for r in got}
