@@ -64,7 +64,8 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
                        .alias(f.name) for f in schema.fields])
 
 
-def _pickup(df: DataFrame):
+def _pickup():
+    """Pickup time of a landed row: yellow or green column, whichever is set."""
     return F.coalesce(F.col("tpep_pickup_datetime"), F.col("lpep_pickup_datetime"))
 
 
@@ -75,7 +76,7 @@ def _in_interval(start: dt.datetime, end: dt.datetime):
     lo, hi = ts_lit(start), ts_lit(end)
     pushable = (((F.col("tpep_pickup_datetime") >= lo) & (F.col("tpep_pickup_datetime") < hi))
                 | ((F.col("lpep_pickup_datetime") >= lo) & (F.col("lpep_pickup_datetime") < hi)))
-    p = _pickup(None)
+    p = _pickup()
     return pushable & (p >= lo) & (p < hi)
 
 
@@ -93,7 +94,7 @@ def ingest_months(spark: SparkSession, sf_dir: str, landing_path: str, services:
     Service-months without rows are logged as warnings."""
     batch = extract_months(spark, sf_dir, services, start, end, extracted_at)
     warn_missing_months(batch, services, start, end)
-    append_rows(batch.withColumn("pickup_month", month_start(_pickup(batch))), landing_path,
+    append_rows(batch.withColumn("pickup_month", month_start(_pickup())), landing_path,
                 ["taxi_type", "pickup_month"])
     return batch
 
@@ -119,7 +120,7 @@ def backfill(spark: SparkSession, sf_dir: str, landing_path: str, pairs: Sequenc
         rows = read_months(spark, sf_dir, [service], months[0],
                            dt.date(months[-1].year + (months[-1].month == 12), months[-1].month % 12 + 1, 1))
         rows = conform(stamp_extraction(rows, None, extracted_at), LANDING_SCHEMA)
-        rows = rows.withColumn("pickup_month", month_start(_pickup(rows)))
+        rows = rows.withColumn("pickup_month", month_start(_pickup()))
         frames.append(rows.where(F.col("pickup_month").isin(months)))
     batch = frames[0]
     for f in frames[1:]:
@@ -147,7 +148,7 @@ def stage_landed(landed: DataFrame, payments: DataFrame, start: dt.datetime, end
     """Landed rows picked up in [start, end), one per trip key (the latest
     extraction wins), with the payment name."""
     rows = landed.where(_in_interval(start, end)).select(
-        _pickup(landed).alias("pickup_datetime"),
+        _pickup().alias("pickup_datetime"),
         F.coalesce("tpep_dropoff_datetime", "lpep_dropoff_datetime").alias("dropoff_datetime"),
         F.col("pu_location_id").alias("pickup_location_id"),
         F.col("do_location_id").alias("dropoff_location_id"),
@@ -195,7 +196,7 @@ def stage_interval_job(spark: SparkSession, sf_dir: str, start: str = "2024-02-0
 
 
 def _raw_interval(landed: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    p = _pickup(landed)
+    p = _pickup()
     return landed.where(_in_interval(start, end)).select(
         p.alias("pickup_datetime"),
         F.coalesce("tpep_dropoff_datetime", "lpep_dropoff_datetime").alias("dropoff_datetime"),
