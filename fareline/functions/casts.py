@@ -36,3 +36,22 @@ def fill_null(col: Column | str, default) -> Column:
     """First non-NULL of the column and a default."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(c, default if isinstance(default, Column) else F.lit(default))
+
+
+def money_total(col: Column | str) -> Column:
+    """Exact sum of a dollar column as ``decimal(28,3)`` (values carry at
+    most three decimals), independent of summation order."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast(MONEY))
+
+
+def money_sum(col: Column | str) -> Column:
+    """Exact sum of a dollar column, returned as double."""
+    return money_total(col).cast("double")
+
+
+def money_mean(col: Column | str) -> Column:
+    """Mean of a dollar column: the exact sum over the non-NULL count, as
+    double; NULL when there are no values."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.try_divide(money_total(c).cast("double"), F.count(c).cast("double"))

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions.casts import money_mean, money_sum
 from fareline.functions.codes import snake_case
 from fareline.operators.aggregates import share_where
 from fareline.operators.nested import nest_children, row_id, split_child_tables, unnest
@@ -116,7 +117,7 @@ def api_credit_share_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def api_total_tips_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sum of the API trips' tips."""
-    return api_trips_ingest_job(spark, sf_dir).agg(F.sum("tip_amt").alias("total_tips"))
+    return api_trips_ingest_job(spark, sf_dir).agg(money_sum("tip_amt").alias("total_tips"))
 
 
 def api_trips_by_payment_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -130,7 +131,7 @@ def api_avg_fare_by_passengers_job(spark: SparkSession, sf_dir: str) -> DataFram
     """Trips and mean fare (two places) per passenger count of the API trips."""
     trips = api_trips_ingest_job(spark, sf_dir)
     return (trips.groupBy("passenger_count")
-            .agg(F.count(F.lit(1)).alias("trips"), F.round(F.avg("fare_amt"), 2).alias("avg_fare"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.round(money_mean("fare_amt"), 2).alias("avg_fare"))
             .orderBy(F.asc_nulls_last("passenger_count")))
 
 
@@ -207,14 +208,17 @@ SELECT CASE WHEN count(*) = 0 THEN NULL ELSE 100.0 * count(*) FILTER (WHERE paym
        AS credit_card_pct FROM t
 """
 
-API_TOTAL_TIPS_SQL = _API_TRIPS + "SELECT sum(tip_amt) AS total_tips FROM t"
+API_TOTAL_TIPS_SQL = _API_TRIPS + "SELECT CAST(sum(CAST(tip_amt AS DECIMAL(18,3))) AS DOUBLE) AS total_tips FROM t"
 
 API_TRIPS_BY_PAYMENT_SQL = _API_TRIPS + """
 SELECT payment_type, count(*) AS trip_count FROM t GROUP BY payment_type
 """
 
 API_AVG_FARE_BY_PASSENGERS_SQL = _API_TRIPS + """
-SELECT passenger_count, count(*) AS trips, round(avg(fare_amt), 2) AS avg_fare FROM t GROUP BY passenger_count
+SELECT passenger_count, count(*) AS trips,
+       CAST(round(CAST(CAST(sum(CAST(fare_amt AS DECIMAL(18,3))) AS DOUBLE) / count(fare_amt) AS DECIMAL(38,9)), 2)
+            AS DOUBLE) AS avg_fare
+FROM t GROUP BY passenger_count
 """
 
 _ZONE_DAY_ROWS = """

@@ -20,6 +20,7 @@ from pyspark.sql.types import (
     DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType, TimestampType,
 )
 
+from fareline.functions.casts import money_sum
 from fareline.functions.timefns import month_start, ts_lit
 from fareline.operators.dedup import keep_latest
 from fareline.operators.joins import left_lookup
@@ -226,7 +227,7 @@ REPORT_COLUMNS = ["pickup_date", "taxi_type", "payment_type_name", "trip_count",
 
 def daily_payment_report(staged: DataFrame) -> DataFrame:
     return (staged.groupBy(F.to_date("pickup_datetime").alias("pickup_date"), "taxi_type", "payment_type_name")
-            .agg(F.count(F.lit(1)).alias("trip_count"), F.sum("fare_amount").alias("total_fare")))
+            .agg(F.count(F.lit(1)).alias("trip_count"), money_sum("fare_amount").alias("total_fare")))
 
 
 def daily_payment_report_job(spark: SparkSession, sf_dir: str, start: str = "2024-02-01",
@@ -322,7 +323,7 @@ STAGE_INTERVAL_SQL = _STAGE_INTERVAL_CTE + "SELECT * FROM s"
 
 DAILY_PAYMENT_REPORT_SQL = _STAGE_INTERVAL_CTE + """
 SELECT CAST(pickup_datetime AS DATE) AS pickup_date, taxi_type, payment_type_name,
-       count(*) AS trip_count, sum(fare_amount) AS total_fare
+       count(*) AS trip_count, CAST(sum(CAST(fare_amount AS DECIMAL(18,3))) AS DOUBLE) AS total_fare
 FROM s GROUP BY 1, 2, 3
 """
 

@@ -16,6 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions.casts import money_mean
 from fareline.ml import classification as clf
 from fareline.ml import clustering, recommend, regression
 from fareline.ml.features import (
@@ -124,7 +125,7 @@ def tip_feature_info(features: DataFrame) -> DataFrame:
     aggs = []
     for c in NUMERIC:
         aggs += [F.min(c).cast("double").alias(f"{c}_min"), F.max(c).cast("double").alias(f"{c}_max"),
-                 F.avg(c).alias(f"{c}_mean"), F.stddev_samp(c).alias(f"{c}_sd")]
+                 money_mean(c).alias(f"{c}_mean"), F.stddev_samp(c).alias(f"{c}_sd")]
     for c in [*NUMERIC, *CATEGORICAL]:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}_nulls"))
     for c in CATEGORICAL:
@@ -237,13 +238,17 @@ FROM yellow_trips WHERE fare_amount != 0
 TIP_FEATURE_INFO_SQL = f"""
 WITH f AS ({TIP_FEATURES_SQL})
 SELECT 'passenger_count' AS feature, 'numerical' AS kind, CAST(min(passenger_count) AS DOUBLE) AS min,
-       CAST(max(passenger_count) AS DOUBLE) AS max, avg(passenger_count) AS mean, stddev_samp(passenger_count) AS stddev,
+       CAST(max(passenger_count) AS DOUBLE) AS max,
+       CAST(sum(CAST(passenger_count AS DECIMAL(18,3))) AS DOUBLE) / count(passenger_count) AS mean, stddev_samp(passenger_count) AS stddev,
        count(*) FILTER (WHERE passenger_count IS NULL) AS null_count, CAST(NULL AS BIGINT) AS category_count FROM f
-UNION ALL SELECT 'trip_distance', 'numerical', min(trip_distance), max(trip_distance), avg(trip_distance),
+UNION ALL SELECT 'trip_distance', 'numerical', min(trip_distance), max(trip_distance),
+       CAST(sum(CAST(trip_distance AS DECIMAL(18,3))) AS DOUBLE) / count(trip_distance),
        stddev_samp(trip_distance), count(*) FILTER (WHERE trip_distance IS NULL), NULL FROM f
-UNION ALL SELECT 'fare_amount', 'numerical', min(fare_amount), max(fare_amount), avg(fare_amount),
+UNION ALL SELECT 'fare_amount', 'numerical', min(fare_amount), max(fare_amount),
+       CAST(sum(CAST(fare_amount AS DECIMAL(18,3))) AS DOUBLE) / count(fare_amount),
        stddev_samp(fare_amount), count(*) FILTER (WHERE fare_amount IS NULL), NULL FROM f
-UNION ALL SELECT 'tolls_amount', 'numerical', min(tolls_amount), max(tolls_amount), avg(tolls_amount),
+UNION ALL SELECT 'tolls_amount', 'numerical', min(tolls_amount), max(tolls_amount),
+       CAST(sum(CAST(tolls_amount AS DECIMAL(18,3))) AS DOUBLE) / count(tolls_amount),
        stddev_samp(tolls_amount), count(*) FILTER (WHERE tolls_amount IS NULL), NULL FROM f
 UNION ALL SELECT 'PULocationID', 'categorical', NULL, NULL, NULL, NULL,
        count(*) FILTER (WHERE PULocationID IS NULL), count(DISTINCT PULocationID) FROM f

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions.casts import money_sum, money_total
 from fareline.functions.timefns import duration_hours, month_start, ts_lit
 from fareline.operators.aggregates import (
     approx_distinct, approx_quantiles, cube_totals, drill_totals, pivot_measure, top_k,
@@ -79,17 +80,17 @@ def top_zones_by_revenue_job(spark: SparkSession, sf_dir: str, k: int = 10) -> D
     """Revenue per pickup zone name: sums per location first, then the
     265-row lookup is joined and names sharing ids add up."""
     y = read_source(spark, sf_dir, "yellow_trips", ["PULocationID", "total_amount"])
-    per_loc = y.groupBy("PULocationID").agg(F.sum("total_amount").alias("revenue"))
+    per_loc = y.groupBy("PULocationID").agg(money_total("total_amount").alias("revenue"))
     zones = read_source(spark, sf_dir, "taxi_zones", ["locationid", "zone"])
     named = join_lookup(per_loc, zones, F.col("PULocationID") == F.col("locationid"), "left")
     per_zone = (named.groupBy(F.coalesce("zone", F.lit("Unknown Zone")).alias("zone"))
-                .agg(F.sum("revenue").alias("revenue")))
+                .agg(F.sum("revenue").cast("double").alias("revenue")))
     return top_k(per_zone, [F.desc("revenue"), F.asc("zone")], k)
 
 
 TOP_ZONES_BY_REVENUE_SQL = """
 WITH z AS (
-  SELECT coalesce(t.zone, 'Unknown Zone') AS zone, sum(y.total_amount) AS revenue
+  SELECT coalesce(t.zone, 'Unknown Zone') AS zone, CAST(sum(CAST(y.total_amount AS DECIMAL(18,3))) AS DOUBLE) AS revenue
   FROM yellow_trips y LEFT JOIN taxi_zones t ON y.PULocationID = t.locationid
   GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, zone) AS INTEGER) AS position, zone, revenue
@@ -103,15 +104,17 @@ def revenue_drill_down_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     zones = read_source(spark, sf_dir, "taxi_zones", ["locationid", "borough", "zone"])
     # Sum per (location, month) before the lookup so the join sees few rows.
     per_loc = (y.groupBy("PULocationID", month_start("tpep_pickup_datetime").alias("month"))
-               .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")))
+               .agg(F.count(F.lit(1)).alias("trips"), money_total("total_amount").alias("revenue")))
     named = join_lookup(per_loc, zones, F.col("PULocationID") == F.col("locationid"), "left")
     return drill_totals(named, ["borough", "zone", "month"],
-                        [F.sum("trips").cast("bigint").alias("trips"), F.sum("revenue").alias("revenue")])
+                        [F.sum("trips").cast("bigint").alias("trips"),
+                         F.sum("revenue").cast("double").alias("revenue")])
 
 
 REVENUE_DRILL_DOWN_SQL = """
 SELECT CAST(grouping(z.borough) + grouping(z.zone) + grouping(m) AS INTEGER) AS level,
-       z.borough, z.zone, m AS month, count(*) AS trips, sum(y.total_amount) AS revenue
+       z.borough, z.zone, m AS month, count(*) AS trips,
+       CAST(sum(CAST(y.total_amount AS DECIMAL(18,3))) AS DOUBLE) AS revenue
 FROM (SELECT *, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS m FROM yellow_trips) y
 LEFT JOIN taxi_zones z ON y.PULocationID = z.locationid
 GROUP BY ROLLUP (z.borough, z.zone, m)
@@ -122,12 +125,12 @@ def revenue_cube_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Yellow trips and revenue for every combination of vendor and payment type, with subtotals."""
     y = read_source(spark, sf_dir, "yellow_trips", ["VendorID", "payment_type", "total_amount"])
     return cube_totals(y, ["VendorID", "payment_type"], ["vendor_all", "payment_all"],
-                       [F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")])
+                       [F.count(F.lit(1)).alias("trips"), money_sum("total_amount").alias("revenue")])
 
 
 REVENUE_CUBE_SQL = """
 SELECT grouping(VendorID) = 1 AS vendor_all, grouping(payment_type) = 1 AS payment_all,
-       VendorID, payment_type, count(*) AS trips, sum(total_amount) AS revenue
+       VendorID, payment_type, count(*) AS trips, CAST(sum(CAST(total_amount AS DECIMAL(18,3))) AS DOUBLE) AS revenue
 FROM yellow_trips GROUP BY CUBE (VendorID, payment_type)
 """
 
@@ -140,7 +143,7 @@ def revenue_pivot_by_service_job(spark: SparkSession, sf_dir: str) -> DataFrame:
                      "total_amount")
             .unionByName(g.select(month_start("lpep_pickup_datetime").alias("pickup_month"),
                                   F.lit("green").alias("service"), "total_amount")))
-    wide = pivot_measure(both, ["pickup_month"], "service", ["yellow", "green"], F.sum("total_amount"))
+    wide = pivot_measure(both, ["pickup_month"], "service", ["yellow", "green"], money_sum("total_amount"))
     return wide.select("pickup_month", F.col("yellow").alias("yellow_revenue"),
                        F.col("green").alias("green_revenue"))
 
@@ -151,8 +154,10 @@ WITH t AS (
   UNION ALL
   SELECT CAST(date_trunc('month', lpep_pickup_datetime) AS DATE), 'green', total_amount FROM green_trips)
 SELECT pickup_month,
-  CASE WHEN count(*) FILTER (WHERE service = 'yellow') > 0 THEN sum(total_amount) FILTER (WHERE service = 'yellow') END AS yellow_revenue,
-  CASE WHEN count(*) FILTER (WHERE service = 'green') > 0 THEN sum(total_amount) FILTER (WHERE service = 'green') END AS green_revenue
+  CASE WHEN count(*) FILTER (WHERE service = 'yellow') > 0
+       THEN CAST(sum(CAST(total_amount AS DECIMAL(18,3))) FILTER (WHERE service = 'yellow') AS DOUBLE) END AS yellow_revenue,
+  CASE WHEN count(*) FILTER (WHERE service = 'green') > 0
+       THEN CAST(sum(CAST(total_amount AS DECIMAL(18,3))) FILTER (WHERE service = 'green') AS DOUBLE) END AS green_revenue
 FROM t GROUP BY pickup_month
 """
 
@@ -179,14 +184,15 @@ def revenue_growth_yoy_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     y = read_source(spark, sf_dir, "yellow_trips", ["PULocationID", "tpep_pickup_datetime", "total_amount"])
     monthly = (y.where(F.col("tpep_pickup_datetime").isNotNull())
                .groupBy("PULocationID", month_start("tpep_pickup_datetime").alias("month"))
-               .agg(F.sum("total_amount").alias("revenue")))
+               .agg(money_sum("total_amount").alias("revenue")))
     grown = period_growth(monthly, ["PULocationID"], "month", "revenue", lag_months=12)
     return grown.select("PULocationID", "month", "revenue", "prior_revenue", "growth")
 
 
 REVENUE_GROWTH_YOY_SQL = """
 WITH m AS (
-  SELECT PULocationID, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS month, sum(total_amount) AS revenue
+  SELECT PULocationID, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS month,
+         CAST(sum(CAST(total_amount AS DECIMAL(18,3))) AS DOUBLE) AS revenue
   FROM yellow_trips WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2)
 SELECT a.PULocationID, a.month, a.revenue, b.revenue AS prior_revenue,
   CASE WHEN b.revenue IS NULL OR b.revenue = 0 THEN NULL ELSE (a.revenue - b.revenue) / b.revenue END AS growth
@@ -356,7 +362,7 @@ def top_pickup_zone_on_day_job(spark: SparkSession, sf_dir: str, day: str = "202
     g = read_source(spark, sf_dir, "green_trips", ["PULocationID", "lpep_pickup_datetime", "total_amount"])
     per_loc = (g.where(_between("lpep_pickup_datetime", start, end))
                .groupBy(F.col("PULocationID").alias("pickup_location_id"))
-               .agg(F.sum("total_amount").alias("total_amount")))
+               .agg(money_sum("total_amount").alias("total_amount")))
     best = top_k(per_loc, [F.desc_nulls_last("total_amount"), F.asc_nulls_last("pickup_location_id")], 1,
                  position=None)
     zones = read_source(spark, sf_dir, "taxi_zones", ["locationid", "zone"])
@@ -366,7 +372,8 @@ def top_pickup_zone_on_day_job(spark: SparkSession, sf_dir: str, day: str = "202
 
 TOP_PICKUP_ZONE_ON_DAY_SQL = """
 WITH s AS (
-  SELECT PULocationID AS pickup_location_id, sum(total_amount) AS total_amount FROM green_trips
+  SELECT PULocationID AS pickup_location_id, CAST(sum(CAST(total_amount AS DECIMAL(18,3))) AS DOUBLE) AS total_amount
+  FROM green_trips
   WHERE lpep_pickup_datetime >= TIMESTAMP '2024-11-18' AND lpep_pickup_datetime < TIMESTAMP '2024-11-19'
   GROUP BY 1 ORDER BY total_amount DESC NULLS LAST, pickup_location_id NULLS LAST LIMIT 1)
 SELECT s.pickup_location_id, z.zone, s.total_amount FROM s LEFT JOIN taxi_zones z ON s.pickup_location_id = z.locationid

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fareline.functions.casts import money_sum, money_total
 from fareline.session import table_path
 from fareline.sinks.tables import merge_by_key, read_table, replace_table, table_exists
 from fareline.streaming.messages import (
@@ -130,7 +131,7 @@ def zone_revenue_windows(rides: DataFrame, size: str = "1 hour", watermark: str
     if watermark:
         events = events.withWatermark("pickup_datetime", watermark)
     return (events.groupBy(F.window("pickup_datetime", size).alias("w"), "PULocationID")
-            .agg(F.count(F.lit(1)).alias("num_trips"), F.sum("total_amount").alias("total_revenue"))
+            .agg(F.count(F.lit(1)).alias("num_trips"), money_sum("total_amount").alias("total_revenue"))
             .select(F.col("w.start").alias("window_start"), "PULocationID", "num_trips", "total_revenue"))
 
 
@@ -173,7 +174,7 @@ def hourly_tips(green: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     end."""
     events = green.where(F.col("event_time").isNotNull()).withWatermark("event_time", watermark)
     return (events.groupBy(F.window("event_time", "1 hour").alias("w"))
-            .agg(F.sum("tip_amount").alias("total_tip"))
+            .agg(money_sum("tip_amount").alias("total_tip"))
             .select(F.col("w.end").alias("window_end"), "total_tip"))
 
 
@@ -277,7 +278,7 @@ def window_totals(windows: DataFrame) -> DataFrame:
     return (windows.groupBy("window_start")
             .agg(F.count_distinct("PULocationID").alias("locations"),
                  F.sum("num_trips").cast("bigint").alias("trips"),
-                 F.round(F.sum("total_revenue"), 2).alias("revenue")))
+                 F.round(money_total("total_revenue"), 2).cast("double").alias("revenue")))
 
 
 def window_totals_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -300,7 +301,7 @@ def busiest_window(green: DataFrame) -> DataFrame:
                 .select(F.lit("longest_session").alias("metric"), F.col("s.start").alias("window_time"),
                         "PULocationID", F.col("value").cast("double").alias("value")))
     tips = (events.groupBy(F.window("event_time", "1 hour").alias("w"))
-            .agg(F.sum("tip_amount").alias("value"))
+            .agg(money_sum("tip_amount").alias("value"))
             .select(F.lit("best_tip_hour").alias("metric"), F.col("w.end").alias("window_time"),
                     F.lit(None).cast("int").alias("PULocationID"), "value"))
     out = None
@@ -370,7 +371,7 @@ SELECT count(*) AS messages, count(*) FILTER (WHERE coalesce(trip_distance, 0) >
 
 _REVENUE_WINDOWS = """
 , w AS (SELECT to_timestamp(floor(epoch(pickup_datetime) / 3600) * 3600)::TIMESTAMP AS window_start, PULocationID,
-             count(*) AS num_trips, sum(total_amount) AS total_revenue
+             count(*) AS num_trips, CAST(sum(CAST(total_amount AS DECIMAL(18,3))) AS DOUBLE) AS total_revenue
       FROM rides WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2)
 """
 
@@ -378,7 +379,7 @@ STREAM_ZONE_REVENUE_WINDOWS_SQL = _WELL_FORMED + _REVENUE_WINDOWS + "SELECT * FR
 
 WINDOW_TOTALS_SQL = _WELL_FORMED + _REVENUE_WINDOWS + """
 SELECT window_start, count(DISTINCT PULocationID) AS locations, CAST(sum(num_trips) AS BIGINT) AS trips,
-       round(sum(total_revenue), 2) AS revenue
+       CAST(round(sum(CAST(total_revenue AS DECIMAL(18,3))), 2) AS DOUBLE) AS revenue
 FROM w GROUP BY window_start
 """
 
@@ -413,7 +414,8 @@ n AS (SELECT *, sum(new_session) OVER (PARTITION BY PULocationID ORDER BY event_
 s AS (SELECT 'longest_session' AS metric, min(event_time) AS window_time, PULocationID,
              CAST(count(*) AS DOUBLE) AS value FROM n GROUP BY PULocationID, sid),
 t AS (SELECT 'best_tip_hour' AS metric, (to_timestamp(floor(epoch(event_time) / 3600) * 3600) + INTERVAL 1 HOUR)::TIMESTAMP AS window_time,
-             CAST(NULL AS INTEGER) AS PULocationID, sum(tip_amount) AS value FROM ev GROUP BY 2)
+             CAST(NULL AS INTEGER) AS PULocationID, CAST(sum(CAST(tip_amount AS DECIMAL(18,3))) AS DOUBLE) AS value
+      FROM ev GROUP BY 2)
 (SELECT * FROM c ORDER BY value DESC NULLS LAST, window_time, PULocationID NULLS LAST LIMIT 1)
 UNION ALL (SELECT * FROM s ORDER BY value DESC NULLS LAST, window_time, PULocationID NULLS LAST LIMIT 1)
 UNION ALL (SELECT * FROM t ORDER BY value DESC NULLS LAST, window_time LIMIT 1)
