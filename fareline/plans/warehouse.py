@@ -11,6 +11,7 @@ the only full shuffles are the dedup and the mart's group-by.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.casts import MONEY, money, strict_cast, whole_int
 from fareline.functions.codes import surrogate_key, vendor_name
-from fareline.functions.timefns import duration_minutes, month_start
+from fareline.functions.timefns import duration_minutes, month_start, ts_lit
 from fareline.operators.dedup import keep_first
 from fareline.operators.joins import fits_broadcast, lookup_with_default
 from fareline.operators.quality import check_report, enforce
@@ -186,10 +187,12 @@ def _fact_from_source(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_fact_incremental(spark: SparkSession, path: str, fact: DataFrame,
-                          ts: str = "pickup_datetime", key: str = "trip_id") -> None:
+                          ts: str = "pickup_datetime", key: str = "trip_id",
+                          lookback: dt.timedelta | None = None) -> None:
     """Store the fact partitioned by pickup month.  An absent or empty table
     gets a full load; otherwise only rows with ``ts`` strictly later than the
-    stored maximum are merged by ``key``.  New columns of the source are
+    stored maximum (less ``lookback``, when given, so late-arriving trips
+    are merged too) are merged by ``key``.  New columns of the source are
     added to the table (older rows read NULL)."""
     # Range-partitioning by (month, pickup) before the write gives each task
     # a slice of time: few files per month folder, each sorted by pickup,
@@ -198,7 +201,10 @@ def load_fact_incremental(spark: SparkSession, path: str, fact: DataFrame,
     if max_value(spark, path, ts) is None:
         replace_table(staged, path, ["pickup_month"])
         return
-    batch = newer_than_target(spark, path, staged, ts)
+    if lookback is None:
+        batch = newer_than_target(spark, path, staged, ts)
+    else:
+        batch = staged.where(F.col(ts) > ts_lit(max_value(spark, path, ts) - lookback))
     # trip_id is derived from the pickup time, so a key never changes month.
     replace_keys(spark, path, batch, [key], ["pickup_month"], key_determines_partition=True)
 

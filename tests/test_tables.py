@@ -90,6 +90,19 @@ def test_incremental_fact_keeps_only_strictly_newer(spark):
         assert sorted(r.trip_id for r in read_table(spark, path).collect()) == ["a", "b", "d"]
 
 
+def test_incremental_fact_lookback_merges_late_trips(spark):
+    path = _folder() + "/fact"
+    stored = spark.createDataFrame([("a", T(2024, 1, 1), 1.0), ("d", T(2024, 1, 9), 1.0)],
+                                   "trip_id string, pickup_datetime timestamp_ntz, v double")
+    replace_table(stored.withColumn("pickup_month", F.trunc(F.to_date("pickup_datetime"), "month")),
+                  path, ["pickup_month"])
+    # "c" arrived late; "d" was revised.
+    source = spark.createDataFrame([("a", T(2024, 1, 1), 1.0), ("c", T(2024, 1, 8), 3.0), ("d", T(2024, 1, 9), 2.0)],
+                                   "trip_id string, pickup_datetime timestamp_ntz, v double")
+    warehouse.load_fact_incremental(spark, path, source, lookback=dt.timedelta(days=2))
+    assert sorted((r.trip_id, r.v) for r in read_table(spark, path).collect()) == [("a", 1.0), ("c", 3.0), ("d", 2.0)]
+
+
 def test_empty_target_is_a_first_full_load(spark):
     path = _folder() + "/fact"
     fact = spark.createDataFrame([("a", T(2024, 1, 1)), ("b", None)], "trip_id string, pickup_datetime timestamp_ntz")
