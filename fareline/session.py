@@ -78,9 +78,20 @@ def source_tag(source_dir: str) -> str:
     return hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
 
 
+# Layout version of the stored tables, sinks, checkpoints and models; a
+# change of layout gets a new folder instead of reading older state.
+STORAGE_VERSION = "1"
+
+# Optional session setting that gives a run its own set of stored tables
+# below the shared folder (tests and timing runs use a fresh one).
+NAMESPACE_CONF = "spark.fareline.namespace"
+
+
 def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """Folder of the stored table ``name`` built from ``source_dir``."""
-    return f"{storage_root(spark)}/fareline/{source_tag(source_dir)}/{name}"
+    namespace = spark.conf.get(NAMESPACE_CONF, "default")
+    return (f"{storage_root(spark)}/fareline/v{STORAGE_VERSION}/{namespace}/"
+            f"{source_tag(source_dir)}/{name}")
 
 
 _SHIPPED: set[str] = set()

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 import sys
-import tempfile
+import uuid
 
 import pytest
 
@@ -18,11 +18,12 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 @pytest.fixture(scope="session")
 def spark():
-    from fareline.session import build_session
+    from fareline.session import NAMESPACE_CONF, build_session
 
-    storage = tempfile.mkdtemp(prefix="fareline-tests-", dir="/tmp")
+    # Stored tables go below the session's shared folder (a temporary one
+    # when none is set), in a namespace of their own for this test run.
     session = build_session("local[8]", app_name="fareline-tests", shuffle_partitions=8,
-                            conf={"spark.checkpoint.dir": storage, "spark.driver.memory": "6g"})
+                            conf={NAMESPACE_CONF: f"tests-{uuid.uuid4().hex}", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
