@@ -247,8 +247,9 @@ def stream_bad_messages_job(spark: SparkSession, sf_dir: str, trigger: str | Non
 
 # ------------------------------------------------- batch reports over topics
 
-DELAY_BANDS = [("early", 0.0, False), ("on_time", 5.0, True), ("late_1m", 60.0, True),
-               ("late_10m", 600.0, True), ("late_1h", 3600.0, True)]
+# Arrival-delay bands (seconds, upper bound included); a negative delay is
+# 'early' and anything past the last bound is 'late_over_1h'.
+DELAY_BANDS = [("on_time", 5.0), ("late_1m", 60.0), ("late_10m", 600.0), ("late_1h", 3600.0)]
 
 
 def lateness_audit(messages: DataFrame) -> DataFrame:
@@ -260,7 +261,7 @@ def lateness_audit(messages: DataFrame) -> DataFrame:
     events = rides.unionByName(green).where(F.col("event_time").isNotNull())
     delay = ((F.unix_micros("arrival_time") - F.unix_micros("event_time")) / 1e6).cast("double")
     band = F.when(F.col("delay") < 0, "early")
-    for name, limit, _ in DELAY_BANDS[1:]:
+    for name, limit in DELAY_BANDS:
         band = band.when(F.col("delay") <= limit, name)
     band = band.otherwise("late_over_1h")
     return (events.withColumn("delay", delay).withColumn("delay_band", band)
