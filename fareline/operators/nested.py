@@ -89,13 +89,14 @@ def _split(df: DataFrame, name: str, id_col: str, out: dict[str, DataFrame]) ->
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Flatten structs (names joined by ``__``) and snake-case every name."""
     cols = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, StructType):
-            cols += [F.col(f"`{f.name}`.`{s.name}`").alias(f"{snake_case(f.name)}__{snake_case(s.name)}")
-                     for s in f.dataType.fields]
+
+    def walk(path: list[str], names: list[str], dtype) -> None:
+        if isinstance(dtype, StructType):
+            for f in dtype.fields:
+                walk([*path, f.name], [*names, snake_case(f.name)], f.dataType)
         else:
-            cols.append(F.col(f"`{f.name}`").alias(snake_case(f.name)))
-    flat = df.select(*cols)
-    if any(isinstance(f.dataType, StructType) for f in flat.schema.fields):
-        return normalize_columns(flat)
-    return flat
+            cols.append(F.col(".".join(f"`{p}`" for p in path)).alias("__".join(names)))
+
+    for f in df.schema.fields:
+        walk([f.name], [snake_case(f.name)], f.dataType)
+    return df.select(*cols)
