@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareline.functions.casts import money_sum, money_total
+from fareline.operators.windows import sessionize
 from fareline.session import table_path
 from fareline.sinks.tables import merge_by_key, read_table, replace_table, table_exists
 from fareline.streaming.messages import (
@@ -296,10 +297,9 @@ def busiest_window(green: DataFrame) -> DataFrame:
               .agg(F.count("PULocationID").alias("value"))
               .select(F.lit("busiest_5min").alias("metric"), F.col("w.start").alias("window_time"),
                       "PULocationID", F.col("value").cast("double").alias("value")))
-    sessions = (events.where(F.col("PULocationID").isNotNull())
-                .groupBy(F.session_window("event_time", "5 minutes").alias("s"), "PULocationID")
-                .agg(F.count(F.lit(1)).alias("value"))
-                .select(F.lit("longest_session").alias("metric"), F.col("s.start").alias("window_time"),
+    sessions = (sessionize(events.where(F.col("PULocationID").isNotNull()), ["PULocationID"], "event_time", 300,
+                           count_name="value")
+                .select(F.lit("longest_session").alias("metric"), F.col("session_start").alias("window_time"),
                         "PULocationID", F.col("value").cast("double").alias("value")))
     tips = (events.groupBy(F.window("event_time", "1 hour").alias("w"))
             .agg(money_sum("tip_amount").alias("value"))

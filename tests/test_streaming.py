@@ -143,3 +143,16 @@ def test_hourly_tips_within_bounds(spark, sf_dir):
         assert abs(r.total_tip - all_sums[r.window_end]) <= 1e-6 * max(1.0, abs(all_sums[r.window_end]))
     newest = max(all_sums)
     assert {k for k in all_sums if k < newest} <= {r.window_end for r in got}
+
+
+def test_sessionize_matches_session_windows(spark, sf_dir):
+    from fareline.operators.windows import sessionize
+    from fareline.streaming.messages import green_events
+
+    events = green_events(read_messages(spark, f"{sf_dir}/trip_messages.parquet")).where(
+        F.col("PULocationID").isNotNull())
+    ours = {(r.session_start, r.session_end, r.PULocationID, r.trips) for r in
+            sessionize(events, ["PULocationID"], "event_time", 300, chunk_seconds=600, count_name="trips").collect()}
+    spark_sessions = {(r.session_start, r.session_end, r.PULocationID, r.trips_in_session)
+                      for r in jobs.zone_sessions(events).collect()}
+    assert ours == spark_sessions
