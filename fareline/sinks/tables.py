@@ -161,24 +161,28 @@ def replace_keys(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
         append_rows(batch, path, partition_by)
         return
     target = read_table(spark, path)
-    batch_keys = batch.select(*keys).distinct()
-    affected = {tuple(r) for r in batch.select(*partition_by).distinct().collect()}
-    if not key_determines_partition:
-        renamed = sized(batch_keys.select(*[F.col(k).alias(f"__b_{k}") for k in keys]))
-        moved = target.join(renamed, _key_match(keys), "left_semi").select(*partition_by).distinct()
-        affected |= {tuple(r) for r in moved.collect()}
-    if not affected:
-        return
-    affected = sorted(affected, key=lambda v: tuple((x is None, str(x)) for x in v))
-    old = target.where(_partition_filter(partition_by, affected))
-    renamed = sized(batch_keys.select(*[F.col(k).alias(f"__b_{k}") for k in keys]))
-    kept = old.join(renamed, _key_match(keys), "left_anti")
-    new = kept.unionByName(batch, allowMissingColumns=True)
-    folder = staging_folder(spark)
+    batch_folder, folder = staging_folder(spark), staging_folder(spark)
     try:
+        # The batch is used three times below; computing it once into a
+        # durable folder keeps its upstream plan from running again.
+        batch = stage(batch, batch_folder)
+        batch_keys = batch.select(*keys).distinct()
+        affected = {tuple(r) for r in batch.select(*partition_by).distinct().collect()}
+        if not key_determines_partition:
+            renamed = sized(batch_keys.select(*[F.col(k).alias(f"__b_{k}") for k in keys]))
+            moved = target.join(renamed, _key_match(keys), "left_semi").select(*partition_by).distinct()
+            affected |= {tuple(r) for r in moved.collect()}
+        if not affected:
+            return
+        affected = sorted(affected, key=lambda v: tuple((x is None, str(x)) for x in v))
+        old = target.where(_partition_filter(partition_by, affected))
+        renamed = sized(batch_keys.select(*[F.col(k).alias(f"__b_{k}") for k in keys]))
+        kept = old.join(renamed, _key_match(keys), "left_anti")
+        new = kept.unionByName(batch, allowMissingColumns=True)
         staged = stage(new, folder)
         _swap_in(spark, path, staged, partition_by, affected)
     finally:
+        remove_own_folder(spark, batch_folder)
         remove_own_folder(spark, folder)
 
 
