@@ -15,6 +15,7 @@ from fareline.sources.files import load_seed, sql_over_views
 
 def test_seed_keeps_na_text_and_sql_over_views(spark):
     folder = tempfile.mkdtemp(prefix="seed-", dir="/tmp")
+    # A made-up three-row zone lookup for the test.
     with open(f"{folder}/zones.csv", "w") as fh:
         fh.write("locationid,borough,zone\n1,EWR,Newark Airport\n264,Unknown,\n265,Unknown,NA\n")
     zones = load_seed(spark, f"{folder}/zones.csv", "locationid int, borough string, zone string")
