@@ -5,7 +5,7 @@ clustered is bounded by the number of zones).  Spark's k-means gives the
 starting centroids; a few Lloyd steps written as DataFrame expressions
 then make the laws exact: each zone sits with its nearest centroid and
 each centroid is the mean of its zones.  Distances to the k centroids are
-k column expressions, so nothing is cross-joined.
+computed per row from an array of centroids, so nothing is cross-joined.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.ml.features import ZONE_FEATURES
@@ -32,21 +32,18 @@ def standardize(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select("PULocationID", *out)
 
 
-def _sq_dist(cols: list[str], center: list[float]) -> Column:
-    total = F.lit(0.0)
-    for c, v in zip(cols, center):
-        total = total + (F.col(c) - F.lit(v)) * (F.col(c) - F.lit(v))
-    return total
-
-
 def _assign(df: DataFrame, cols: list[str], centers: list[list[float]]) -> DataFrame:
-    d = [_sq_dist(cols, c) for c in centers]
-    best = F.lit(0)
-    best_d = d[0]
-    for i in range(1, len(d)):
-        best = F.when(d[i] < best_d, F.lit(i)).otherwise(best)
-        best_d = F.least(best_d, d[i])
-    return df.withColumn("cluster", best.cast("int")).withColumn("sq_dist", best_d)
+    """Nearest centroid (first on ties) and squared distance per row.  The
+    centroids travel as one array value, so the generated code is the same
+    for every Lloyd step and is compiled once."""
+    x = F.array(*[F.col(c).cast("double") for c in cols])
+    cs = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centers])
+    d = F.transform(cs, lambda c: F.aggregate(F.zip_with(x, c, lambda a, b: (a - b) * (a - b)),
+                                               F.lit(0.0), lambda acc, v: acc + v))
+    return (df.withColumn("__d", d)
+            .withColumn("sq_dist", F.array_min("__d"))
+            .withColumn("cluster", (F.array_position("__d", F.col("sq_dist")) - 1).cast("int"))
+            .drop("__d"))
 
 
 def cluster_zones(profiles: DataFrame, k: int = 8, seed: int = 11, max_steps: int = 50) -> DataFrame:
@@ -55,7 +52,8 @@ def cluster_zones(profiles: DataFrame, k: int = 8, seed: int = 11, max_steps: in
     distinct_points = z.select(*cols).distinct().count()
     k = max(1, min(k, distinct_points))
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(z)
-    model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-6, featuresCol="features").fit(vec)
+    # Spark's k-means gives the starting centroids; the Lloyd steps below finish them.
+    model = KMeans(k=k, seed=seed, maxIter=8, tol=1e-6, featuresCol="features").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = None
     for _ in range(max_steps):
