@@ -25,7 +25,7 @@ from fareline.functions.timefns import month_start, ts_lit
 from fareline.operators.dedup import keep_latest
 from fareline.operators.joins import left_lookup
 from fareline.operators.quality import (
-    DataCheckFailed, check_report, non_negative_failures, not_null_failures,
+    DataCheckFailed, check_report, enforce, non_negative_failures, not_null_failures,
 )
 from fareline.session import table_path
 from fareline.sinks.tables import (
@@ -240,7 +240,7 @@ def daily_payment_report_job(spark: SparkSession, sf_dir: str, start: str = "202
     days = [(d,) for d in (s.date() + dt.timedelta(days=i) for i in range((e.date() - s.date()).days))]
     overwrite_listed_partitions(spark, path, report, ["pickup_date"], days)
     stored = read_table(spark, path).where(F.col("pickup_date").isin([d[0] for d in days]))
-    check_report([("trip_count_non_negative", stored.agg(non_negative_failures("trip_count")))])
+    enforce(check_report([("trip_count_non_negative", stored.agg(non_negative_failures("trip_count")))]))
     return stored.select(*REPORT_COLUMNS)
 
 
