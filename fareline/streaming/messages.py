@@ -115,10 +115,6 @@ def message_stream(spark: SparkSession, path_glob: str, max_files_per_trigger: i
 
 # ------------------------------------------------------------- publishing
 
-GREEN_MESSAGE_FIELDS = ["lpep_pickup_datetime", "lpep_dropoff_datetime", "PULocationID", "DOLocationID",
-                        "passenger_count", "trip_distance", "tip_amount", "total_amount"]
-
-
 def green_payloads(trips: DataFrame) -> DataFrame:
     """One unkeyed UTF-8 JSON message per green trip: times as
     ``yyyy-MM-dd HH:mm:ss`` text, ids as int, amounts as double, NULLs
