@@ -11,7 +11,10 @@ checkpoint below the shared storage folder, and writes to a sink table:
 
 By default a job processes everything available and stops
 (``availableNow``); pass ``trigger="10 seconds"`` to keep it running with a
-10-second micro-batch and checkpoint interval.  Event time is an instant
+10-second micro-batch and checkpoint interval.  A running query is named
+after its sink (for example ``rides_pass_through``) and can be found in
+``spark.streams.active`` to be stopped; restarting it resumes from its
+checkpoint.  Event time is an instant
 (UTC); watermarks trail the largest event time seen by 5 seconds.
 """
 
@@ -22,6 +25,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fareline.functions.casts import money_sum, money_total
 from fareline.operators.windows import sessionize
@@ -86,9 +90,11 @@ def upsert_to_table(stream: DataFrame, sink: str, checkpoint: str, name: str, ke
     return _start(writer, checkpoint, trigger, name)
 
 
-def _read_sink(spark: SparkSession, sink: str, columns: Sequence[str], empty: DataFrame) -> DataFrame:
+def _read_sink(spark: SparkSession, sink: str, columns: Sequence[str], stream: DataFrame) -> DataFrame:
+    """The sink table; an empty table with the stream's columns while no
+    micro-batch has written it yet."""
     if not table_exists(spark, sink):
-        return empty.select(*columns).limit(0)
+        return spark.createDataFrame([], StructType([stream.schema[c] for c in columns]))
     return read_table(spark, sink).select(*columns)
 
 
@@ -121,7 +127,7 @@ def stream_running_counts_job(spark: SparkSession, sf_dir: str, trigger: str | N
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(replace)
     run(_start(writer, ckpt, trigger, "green_running_counts"), trigger)
-    return read_table(spark, sink).select("messages", "long_trips")
+    return _read_sink(spark, sink, ["messages", "long_trips"], counts)
 
 
 def zone_revenue_windows(rides: DataFrame, size: str = "1 hour", watermark: str | None = None) -> DataFrame:

@@ -156,3 +156,19 @@ def test_sessionize_matches_session_windows(spark, sf_dir):
     spark_sessions = {(r.session_start, r.session_end, r.PULocationID, r.trips_in_session)
                       for r in jobs.zone_sessions(events).collect()}
     assert ours == spark_sessions
+
+
+def test_continuous_trigger_keeps_running_until_stopped(spark, sf_dir):
+    import time as _time
+
+    jobs.stream_running_counts_job(spark, sf_dir, trigger="1 second")
+    running = [q for q in spark.streams.active if q.name == "green_running_counts"]
+    assert running
+    query = running[0]
+    deadline = _time.time() + 60
+    while _time.time() < deadline and query.lastProgress is None:
+        _time.sleep(0.5)
+    query.processAllAvailable()
+    query.stop()
+    sink, _ = jobs._paths(spark, sf_dir, "green_running_counts")
+    assert spark.read.parquet(sink).first().messages > 0
