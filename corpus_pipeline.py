@@ -43,7 +43,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Cut 100-byte strings that occur earlier; a text that is nothing else goes."""
     cut = repeated_strings.remove_repeated_strings(docs)
     # A cut can fall inside a character; what is left of it is dropped.
-    text = F.replace(F.decode(F.col("kept"), F.lit("utf-8")), F.lit("�"), F.lit(""))
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     changed = cut.withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("text")))
     return (changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
             .where("n_removed = 0 or trim(text) <> ''").select(*docs.columns))
