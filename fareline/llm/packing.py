@@ -16,7 +16,7 @@ from fareline.llm.tables import for_python, stored
 # Ids of words seen so far, per worker process and tokenizer file.
 _WORDS: dict[str, dict[bytes, bytes]] = {}
 _MODELS: dict[str, object] = {}
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 19
 
 
 def token_bytes(texts: list[str | None], model_path: str) -> list[bytes]:

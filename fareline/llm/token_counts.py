@@ -22,7 +22,7 @@ from fareline.llm.tables import for_python
 PRE_TOKEN = re.compile(" *[^ \n]+|\n| +")
 # Longer pre-tokens are encoded when met and never stored, which bounds the tables.
 LONGEST = 64
-CACHED = 1 << 20
+CACHED = 1 << 18
 _MODELS: dict[str, object] = {}
 _LENGTHS: dict[str, dict[str, int]] = {}
 

@@ -25,7 +25,7 @@ CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 ENDS = (".", "!", "?", ":", ";", '"', ")")
 LABELLERS = 7
 BUCKETS = 1 << 15
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 18
 _BUCKETS_OF: dict[str, tuple[int, int]] = {}
 SHAPES = str.maketrans({**{c: "A" for c in map(chr, range(65, 91))}, **{c: "a" for c in map(chr, range(97, 123))},
                         **{c: "0" for c in "0123456789"}})
