@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import json
 import zlib
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,22 +30,26 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
 
 
-class Lookup:
-    """A constant map whose lookups take the same time at any size: an array of
-    small maps, chosen by a checksum of the key."""
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed and held once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    def __init__(self, entries: dict[bytes, object], kind: str):
-        self.size = 1 << max(4, len(entries).bit_length())
-        slots: list[dict[str, object]] = [{} for _ in range(self.size)]
-        for key, value in entries.items():
-            slots[zlib.crc32(key) % self.size][key.hex().upper()] = value
-        self.table = F.from_json(F.lit(json.dumps(slots)), f"array<map<string,{kind}>>")
 
-    def __getitem__(self, key: Column) -> Column:
-        return F.get(self.table, F.pmod(F.crc32(key), F.lit(self.size)).cast("int"))[F.hex(key)]
+def lookup_table(entries: dict[bytes, object], kind: str) -> Column:
+    """A constant map for ``look_up`` whose lookups take the same time at any
+    size: an array of small maps, chosen by a checksum of the key."""
+    slots: list[dict[str, object]] = [{} for _ in range(1 << max(4, len(entries).bit_length()))]
+    for key, value in entries.items():
+        slots[zlib.crc32(key) % len(slots)][key.hex().upper()] = value
+    return F.from_json(F.lit(json.dumps(slots)), f"array<map<string,{kind}>>")
 
 
-def word_ids(word: Column, ranks: Lookup) -> Column:
+def look_up(table: Column, key: Column) -> Column:
+    """The entry of a binary ``key``, or null."""
+    return F.get(table, F.pmod(F.crc32(key), F.size(table)).cast("int"))[F.hex(key)]
+
+
+def word_ids(word: Column, ranks: Column) -> Column:
     """Token ids of one word, a binary column, as an array.
 
     The state of the fold is where pieces begin and end (``cuts``) and the rank
@@ -52,26 +57,30 @@ def word_ids(word: Column, ranks: Lookup) -> Column:
     the lowest rank, the first of equals, and looks up the two joins beside it.
     A word that is a token itself needs no fold."""
     def rank(start: Column, stop: Column) -> Column:
-        return F.coalesce(ranks[F.substring(word, start + 1, stop - start)], F.lit(NEVER))
+        return F.coalesce(look_up(ranks, F.substring(word, start + 1, stop - start)), F.lit(NEVER))
 
-    def step(state: Column, _: Column) -> Column:
+    none = F.array().cast("array<int>")
+
+    def join(state: Column, at: Column) -> Column:
         cuts, joins = state["cuts"], state["joins"]
-        at = F.array_position(joins, F.array_min(joins)).cast("int")
-        left = F.when(at > 1, F.array(rank(F.get(cuts, at - 2), F.get(cuts, at + 1)))).otherwise(F.array().cast("array<int>"))
-        right = F.when(at < F.size(joins), F.array(rank(F.get(cuts, at - 1), F.get(cuts, at + 2)))).otherwise(F.array().cast("array<int>"))
-        joined = F.struct(
+        left = F.when(at > 1, F.array(rank(F.get(cuts, at - 2), F.get(cuts, at + 1)))).otherwise(none)
+        right = F.when(at < F.size(joins), F.array(rank(F.get(cuts, at - 1), F.get(cuts, at + 2)))).otherwise(none)
+        return F.struct(
             F.concat(F.slice(cuts, F.lit(1), at), F.slice(cuts, at + 2, F.size(cuts))).alias("cuts"),
             F.concat(F.slice(joins, F.lit(1), F.greatest(at - 2, F.lit(0))), left, right,
                      F.slice(joins, at + 2, F.size(joins))).alias("joins"))
-        return F.when(F.coalesce(F.array_min(joins), F.lit(NEVER)) < NEVER, joined).otherwise(state)
+
+    def step(state: Column, _: Column) -> Column:
+        least = F.coalesce(F.array_min(state["joins"]), F.lit(NEVER))
+        at = F.array_position(state["joins"], F.array_min(state["joins"])).cast("int")
+        return F.when(least < NEVER, with_value(at, lambda a: join(state, a))).otherwise(state)
 
     size = F.octet_length(word)
     start = F.struct(F.sequence(F.lit(0), size).alias("cuts"),
                      F.transform(F.sequence(F.lit(0), size - 2), lambda i: rank(i, i + 2)).alias("joins"))
     pieces = F.aggregate(F.sequence(F.lit(2), size), start, step, lambda state: F.transform(
         F.slice(state["cuts"], F.lit(1), F.size(state["cuts"]) - 1), lambda c, i: rank(c, F.get(state["cuts"], i + 1))))
-    whole = ranks[word]
-    return F.when(whole.isNotNull(), F.array(whole)).otherwise(pieces)
+    return with_value(look_up(ranks, word), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(pieces))
 
 
 def encode_decode(docs: DataFrame, rank_path: str, table_size: int = 1 << 16,
@@ -83,18 +92,19 @@ def encode_decode(docs: DataFrame, rank_path: str, table_size: int = 1 << 16,
     table none, other columns are ignored.  ``table_size`` bounds the constant of
     frequent words and changes only speed."""
     entries = read_ranks(rank_path)
-    ranks = Lookup(entries, "int")
+    ranks = lookup_table(entries, "int")
     pieces = F.split(F.lit(" ".join(p.hex() for p in sorted(entries, key=entries.get))), " ")
     words = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(SPLIT), F.lit(0))
     counted = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     frequent = stored(counted.where("n > 1 and octet_length(word) <= 64").orderBy(F.desc("n"), "word").limit(table_size).select("word"))
-    encoded = frequent.select("word", F.array_join(word_ids(F.encode("word", "utf-8"), ranks), " ")).collect()
-    known = Lookup({w.encode(): ids for w, ids in encoded}, "string")
+    ids_text = with_value(ranks, lambda r: F.array_join(word_ids(F.encode("word", "utf-8"), r), " "))
+    known = lookup_table({w.encode(): ids for w, ids in frequent.repartition(32).select("word", ids_text.alias("ids")).collect()}, "string")
 
-    def ids_of(word: Column) -> Column:
-        raw = F.encode(word, "utf-8")
-        return F.coalesce(known[raw], F.array_join(word_ids(raw, ranks), " "))
+    def coded(known: Column, ranks: Column) -> Column:
+        each = F.transform(words, lambda w: with_value(F.encode(w, "utf-8"), lambda raw: F.coalesce(
+            look_up(known, raw), F.array_join(word_ids(raw, ranks), " "))))
+        return F.filter(F.split(F.array_join(each, " "), " "), lambda x: x != "").cast("array<int>")
 
-    ids = F.filter(F.split(F.array_join(F.transform(words, ids_of), " "), " "), lambda x: x != "").cast("array<int>")
-    return (docs.select(F.col(id_col).alias(id_col), ids.alias("ids"))
-            .withColumn("decoded", F.unhex(F.array_join(F.transform("ids", lambda i: F.get(pieces, i)), ""))))
+    ids = with_value(known, lambda k: with_value(ranks, lambda r: coded(k, r)))
+    decoded = with_value(pieces, lambda p: F.unhex(F.array_join(F.transform("ids", lambda i: F.get(p, i)), "")))
+    return docs.select(F.col(id_col).alias(id_col), ids.alias("ids")).withColumn("decoded", decoded)

@@ -38,9 +38,9 @@ from fareline.llm.spans import cut_spans, keyed
 from fareline.llm.tables import for_python, stored
 
 SEED = 24
-SEGMENT = 1 << 20      # bytes of text hashed at once
-FLUSH = 6 << 20        # bytes of text packed at once
-GROUP_BYTES = 12 << 20  # text bytes per group of blocks
+SEGMENT = 1 << 19      # bytes of text hashed at once
+FLUSH = 3 << 20        # bytes of text packed at once
+GROUP_BYTES = 8 << 20  # text bytes per group of blocks
 BASE = 0x9E3779B97F4A7C15 | 1
 _POWERS: list[np.ndarray] = []
 BLOCK = np.dtype([("seed", "<u4"), ("doc", "<i8"), ("mark", "<u2"), ("start", "<i8"), ("windows", "<u2")])

@@ -22,7 +22,7 @@ def for_python(df: DataFrame, *columns) -> DataFrame:
     """Select ``columns`` for a Python step: batches are bounded in bytes, so
     very long texts do not meet in one batch, and workers can import this package."""
     spark: SparkSession = df.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
     ship_library(spark)
     return df.select(*columns)
