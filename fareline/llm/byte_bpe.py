@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import base64
 import json
-import zlib
 from collections.abc import Callable
 
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +22,7 @@ from fareline.llm.tables import stored
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
          r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+")
 NEVER = 2**31 - 1
+PROBES = 6
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,17 +37,31 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def lookup_table(entries: dict[bytes, object], kind: str) -> Column:
-    """A constant map for ``look_up`` whose lookups take the same time at any
-    size: an array of small maps, chosen by a checksum of the key."""
-    slots: list[dict[str, object]] = [{} for _ in range(1 << max(4, len(entries).bit_length()))]
-    for key, value in entries.items():
-        slots[zlib.crc32(key) % len(slots)][key.hex().upper()] = value
-    return F.from_json(F.lit(json.dumps(slots)), f"array<map<string,{kind}>>")
+    """A constant hash table for ``look_up``: the 64-bit hashes of the keys and,
+    at the same places, their values.  A key stands at most ``PROBES`` places
+    after the one its hash names.  Two flat arrays reach the tasks quickly."""
+    size = 1 << max(6, 2 + len(entries).bit_length())
+    while True:
+        hashes, values, fits = [None] * (size + PROBES), [None] * (size + PROBES), True
+        for key, value in entries.items():
+            mark = xxhash.xxh64_intdigest(key, 42)
+            free = next((k for k in range(mark % size, mark % size + PROBES) if hashes[k] is None), None)
+            if free is None:
+                fits = False
+                break
+            hashes[free], values[free] = mark - (1 << 64) if mark >> 63 else mark, value
+        if fits:
+            return F.from_json(F.lit(json.dumps({"size": size, "hashes": hashes, "values": values})),
+                               f"size bigint, hashes array<bigint>, values array<{kind}>")
+        size *= 2
 
 
 def look_up(table: Column, key: Column) -> Column:
     """The entry of a binary ``key``, or null."""
-    return F.get(table, F.pmod(F.crc32(key), F.size(table)).cast("int"))[F.hex(key)]
+    def probe(mark: Column, at: Column) -> Column:
+        return F.coalesce(*[F.when(F.get(table["hashes"], at + k) == mark, F.get(table["values"], at + k)) for k in range(PROBES)])
+
+    return with_value(F.xxhash64(key), lambda mark: with_value(mark.bitwiseAND(table["size"] - 1).cast("int"), lambda at: probe(mark, at)))
 
 
 def word_ids(word: Column, ranks: Column) -> Column:
@@ -97,8 +112,11 @@ def encode_decode(docs: DataFrame, rank_path: str, table_size: int = 1 << 16,
     words = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(SPLIT), F.lit(0))
     counted = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     frequent = stored(counted.where("n > 1 and octet_length(word) <= 64").orderBy(F.desc("n"), "word").limit(table_size).select("word"))
-    ids_text = with_value(ranks, lambda r: F.array_join(word_ids(F.encode("word", "utf-8"), r), " "))
-    known = lookup_table({w.encode(): ids for w, ids in frequent.repartition(32).select("word", ids_text.alias("ids")).collect()}, "string")
+    # Holding a table costs about as much as a thousand lookups, so words are encoded in groups.
+    groups = frequent.groupBy(F.pmod(F.xxhash64("word"), F.lit(64))).agg(F.collect_list("word").alias("words"))
+    encoded = with_value(ranks, lambda r: F.transform("words", lambda w: F.array_join(word_ids(F.encode(w, "utf-8"), r), " ")))
+    known = lookup_table({w.encode(): ids for words, found in groups.select("words", encoded.alias("ids")).collect()
+                          for w, ids in zip(words, found)}, "string")
 
     def coded(known: Column, ranks: Column) -> Column:
         each = F.transform(words, lambda w: with_value(F.encode(w, "utf-8"), lambda raw: F.coalesce(
