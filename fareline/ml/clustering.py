@@ -46,7 +46,7 @@ def _assign(df: DataFrame, cols: list[str], centers: list[list[float]]) -> DataF
             .drop("__d"))
 
 
-def cluster_zones(profiles: DataFrame, k: int = 8, seed: int = 11, max_steps: int = 50) -> DataFrame:
+def cluster_zones(profiles: DataFrame, k: int = 8, seed: int = 11) -> DataFrame:
     cols = ZONE_FEATURES
     z = standardize(profiles, cols).persist()
     distinct_points = z.select(*cols).distinct().count()
@@ -55,17 +55,18 @@ def cluster_zones(profiles: DataFrame, k: int = 8, seed: int = 11, max_steps: in
     # Spark's k-means gives the starting centroids; the Lloyd steps below finish them.
     model = KMeans(k=k, seed=seed, maxIter=8, tol=1e-6, featuresCol="features").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = None
-    for _ in range(max_steps):
+    before = None
+    while True:  # each step lowers the total distance, so no assignment returns
         assigned = _assign(z, cols, centers)
         means = {r["cluster"]: [r[c] for c in cols]
                  for r in assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()}
         # A cluster that lost all zones keeps its centroid (it stays empty
         # only if no zone is nearest to it, which the next check rules out).
-        new = [means.get(i, centers[i]) for i in range(len(centers))]
-        if new == centers:
+        centers = [means.get(i, centers[i]) for i in range(len(centers))]
+        now = {r["PULocationID"]: r["cluster"] for r in assigned.select("PULocationID", "cluster").collect()}  # one row per zone
+        if now == before:
             break
-        centers = new
+        before = now
     assigned = _assign(z, cols, centers)
     sizes = {r["cluster"]: r["n"] for r in assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
     keep = [i for i in range(len(centers)) if sizes.get(i)]

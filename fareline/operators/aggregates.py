@@ -18,7 +18,7 @@ def count_distinct(df: DataFrame, col: str, name: str | None = None) -> DataFram
     return df.agg(F.count_distinct(col).alias(name or f"distinct_{col}"))
 
 
-def approx_distinct(df: DataFrame, col: Column | str, name: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct(df: DataFrame, col: Column | str, name: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct count; partial sketches merge across tasks, so
     no value set is ever gathered in one place."""
     return df.agg(F.approx_count_distinct(col, rsd=rsd).cast("bigint").alias(name))

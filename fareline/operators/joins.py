@@ -1,8 +1,8 @@
-"""Joins to lookup tables with a checked broadcast.
+"""Joins to lookup tables.
 
-A lookup side is broadcast only after counting that it holds at most
-``max_broadcast_rows`` rows (a cheap ``limit`` count over the small side);
-a larger side falls back to a shuffled join chosen by Spark.
+No side is marked for broadcast: Spark broadcasts one whose bytes are under its
+own threshold, by file size when it plans and by measured size as it runs, and
+shuffles both otherwise.
 """
 
 from __future__ import annotations
@@ -12,45 +12,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-_CHECKED: dict[tuple, bool] = {}
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows.  The count runs once
-    per session for a given lookup (same plan over the same files)."""
-    key = (dim.sparkSession.sparkContext.applicationId, max_rows,
-           dim._jdf.queryExecution().optimizedPlan().toString(), tuple(sorted(dim.inputFiles())))
-    if key not in _CHECKED:
-        _CHECKED[key] = dim.limit(max_rows + 1).count() <= max_rows
-    return _CHECKED[key]
-
-
-def sized(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint when its row count is within bounds."""
-    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-
 
 def join_lookup(df: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column,
-                how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join facts to a lookup, broadcasting the lookup when it is small."""
-    return df.join(sized(dim, max_rows), on, how)
+                how: str = "inner") -> DataFrame:
+    """Join facts to a lookup."""
+    return df.join(dim, on, how)
 
 
-def left_lookup(df: DataFrame, dim: DataFrame, on, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def left_lookup(df: DataFrame, dim: DataFrame, on) -> DataFrame:
     """Left join to a lookup: unmatched rows keep NULL attributes."""
-    return join_lookup(df, dim, on, "left", max_rows)
+    return join_lookup(df, dim, on, "left")
 
 
 def lookup_with_default(df: DataFrame, dim: DataFrame, key: str, dim_key: str, label: str,
-                        null_key=0, default_label: str = "Unknown",
-                        max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                        null_key=0, default_label: str = "Unknown") -> DataFrame:
     """Replace a NULL ``key`` by ``null_key``, then add ``label`` from the
     lookup; a code missing from the lookup keeps its value and gets
     ``default_label``."""
     keyed = df.withColumn(key, F.coalesce(F.col(key), F.lit(null_key)).cast(df.schema[key].dataType))
     d = dim.select(F.col(dim_key).alias("__dim_key"), F.col(label).alias("__dim_label"))
-    joined = keyed.join(sized(d, max_rows), F.col(key) == F.col("__dim_key"), "left")
+    joined = keyed.join(d, F.col(key) == F.col("__dim_key"), "left")
     return joined.withColumn(label, F.coalesce(F.col("__dim_label"), F.lit(default_label))).drop("__dim_key", "__dim_label")

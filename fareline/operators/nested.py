@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from fareline.functions.codes import snake_case
-from fareline.operators.joins import sized
 
 MAX_ITEMS = 100_000
 
@@ -39,7 +38,7 @@ def nest_children(df: DataFrame, keys: Sequence[str], fields: Sequence[str], ord
     for k in keys:
         cond = F.col(k).eqNullSafe(F.col(f"__k_{k}"))
         match = cond if match is None else match & cond
-    tagged = rows.join(sized(counts), match, "left")
+    tagged = rows.join(counts, match, "left")
     part = F.when(F.col("__parts").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64(*[F.col(f) for f in fields]), F.col("__parts")))
     tagged = tagged.withColumn("part", part.cast("int")).select(*keys, "part", *fields)

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareline.functions.timefns import ts_lit
-from fareline.operators.joins import sized
 from fareline.session import storage_root
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -169,14 +168,14 @@ def replace_keys(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
         batch_keys = batch.select(*keys).distinct()
         affected = {tuple(r) for r in batch.select(*partition_by).distinct().collect()}
         if not key_determines_partition:
-            renamed = sized(batch_keys.select(*[F.col(k).alias(f"__b_{k}") for k in keys]))
+            renamed = batch_keys.select(*[F.col(k).alias(f"__b_{k}") for k in keys])
             moved = target.join(renamed, _key_match(keys), "left_semi").select(*partition_by).distinct()
             affected |= {tuple(r) for r in moved.collect()}
         if not affected:
             return
         affected = sorted(affected, key=lambda v: tuple((x is None, str(x)) for x in v))
         old = target.where(_partition_filter(partition_by, affected))
-        renamed = sized(batch_keys.select(*[F.col(k).alias(f"__b_{k}") for k in keys]))
+        renamed = batch_keys.select(*[F.col(k).alias(f"__b_{k}") for k in keys])
         kept = old.join(renamed, _key_match(keys), "left_anti")
         new = kept.unionByName(batch, allowMissingColumns=True)
         staged = stage(new, folder)

@@ -40,12 +40,9 @@ def latest_pages(fetches: DataFrame, endpoint: str) -> DataFrame:
 
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per record of the page bodies (JSON arrays), with its page
-    number and 0-based position.  Pages from the first empty page on are
-    ignored, as a client that stops at an empty page would never see them."""
+    number and 0-based position.  An empty page has no records; pages after it
+    count like any other."""
     recs = pages.select("page_number", F.from_json("body", "array<string>").alias("recs"))
-    first_empty = recs.where(F.size("recs") == 0).agg(F.min("page_number")).first()[0]
-    if first_empty is not None:
-        recs = recs.where(F.col("page_number") < first_empty)
     return recs.select("page_number", F.posexplode("recs").alias("position", "record"))
 
 

@@ -73,12 +73,13 @@ def append_to_files(stream: DataFrame, sink: str, checkpoint: str, name: str,
 
 def upsert_batches(sink: str, keys: Sequence[str], partition_by: Sequence[str]) -> Callable:
     """``foreachBatch`` function that upserts each micro-batch by key; a
-    repeated batch rewrites the same rows, so counts never double."""
+    repeated batch rewrites the same rows, so counts never double.  The keys
+    must determine the partition, so that a batch reads only those it changes."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.persist()
         try:
-            merge_by_key(spark, sink, rows, keys, partition_by)
+            merge_by_key(spark, sink, rows, keys, partition_by, key_determines_partition=True)
         finally:
             rows.unpersist()
     return write

@@ -54,11 +54,11 @@ def _parsed(payload: Column, schema: StructType) -> Column:
 
 def well_formed(payload: Column | str = "payload") -> Column:
     """True for a payload that is a JSON object without NaN/Infinity
-    numbers (checked against an empty schema, so field types do not
-    matter)."""
+    numbers (field types do not matter)."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    probe = _parsed(p, StructType([]))
-    return p.isNotNull() & probe.isNotNull() & probe[_CORRUPT].isNull() & F.trim(p).startswith("{")
+    # As the only element of an array, an object has no text after it.
+    probe = F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<string>", {"allowNonNumericNumbers": "false"})
+    return F.coalesce(F.size(probe) == 1, F.lit(False)) & F.coalesce(p.rlike(r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"), F.lit(False))
 
 
 def parse_topic(messages: DataFrame, topic: str, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -41,7 +41,7 @@ def test_latest_good_fetch_wins(spark):
     from fareline.sources.api import latest_pages, page_records
 
     recs = sorted(r.record for r in page_records(latest_pages(fetches, "trips")).collect())
-    assert recs == ['{"A":1}', '{"A":2}', '{"A":4}']
+    assert recs == ['{"A":1}', '{"A":2}', '{"A":4}', '{"A":5}']
 
 
 def test_nest_unnest_round_trip_and_parts(spark):

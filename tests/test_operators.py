@@ -101,3 +101,20 @@ def test_timestamp_literals_ignore_local_zone(spark):
                                 ts_lit(T(2024, 3, 5, tzinfo=dt.timezone.utc)).alias("i")).first()
     assert row.w == T(2024, 3, 5) and str(spark.range(1).select(
         F.date_format(ts_lit(T(2024, 3, 5, tzinfo=dt.timezone.utc)), "yyyy-MM-dd HH:mm")).first()[0]) == "2024-03-05 00:00"
+
+
+def test_messages_are_single_complete_objects(spark):
+    """Payloads are made up for the test, some broken on purpose."""
+    from fareline.streaming.messages import well_formed
+
+    good = ['{"a":1}', '\n {"a":{"b":[1,2]}}\n', "{}", '{"a":"NaN"}']
+    bad = ['{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', '{"a":', '{"a":NaN}', "NaN", "[1]", "", None]
+    rows = spark.createDataFrame([(x,) for x in good + bad], "payload string").select(well_formed().alias("ok")).collect()
+    assert [r["ok"] for r in rows] == [True] * len(good) + [False] * len(bad)
+
+
+def test_pages_after_an_empty_one_count(spark):
+    from fareline.sources.api import page_records
+
+    pages = spark.createDataFrame([(1, '[{"a":1}]'), (2, "[]"), (3, '[{"a":2},{"a":3}]')], "page_number long, body string")
+    assert sorted((r["page_number"], r["position"]) for r in page_records(pages).collect()) == [(1, 0), (3, 0), (3, 1)]
