@@ -5,6 +5,7 @@ warehouse (failing when a declared data test fails).
     python -m fareline run monthly_zone_revenue /data/taxi --show 20
     python -m fareline run fact_trips /data/taxi --out /data/exports/fact_trips
     python -m fareline build /data/taxi
+    python -m fareline build /data/taxi --full-refresh
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import sys
 
 MODULES = ["fareline.plans.warehouse", "fareline.plans.reports", "fareline.plans.interval",
            "fareline.plans.layouts", "fareline.plans.documents", "fareline.plans.models",
-           "fareline.streaming.jobs"]
+           "fareline.plans.profiles", "fareline.streaming.jobs"]
 
 
 def jobs() -> dict:
@@ -42,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", default=None, help="write the result as Parquet here")
     build = sub.add_parser("build")
     build.add_argument("source_dir")
+    build.add_argument("--full-refresh", action="store_true", help="rebuild the stored trip fact from all feeds")
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -59,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
         from fareline.plans.warehouse import run_build
 
         try:
-            run_build(spark, args.source_dir).show(truncate=False)
+            run_build(spark, args.source_dir, args.full_refresh).show(truncate=False)
         except DataCheckFailed as failed:
             print(f"data tests failed: {failed}", file=sys.stderr)
             return 1

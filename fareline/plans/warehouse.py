@@ -184,6 +184,12 @@ def _fact_from_source(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fact_trips(_clean_from_source(spark, sf_dir), read_source(spark, sf_dir, "taxi_zones"))
 
 
+def _by_time(fact: DataFrame, ts: str = "pickup_datetime") -> DataFrame:
+    """The fact with its month, range-partitioned by time before a write: each
+    task writes few files per month folder, and time filters skip row groups."""
+    return fact.withColumn("pickup_month", month_start(ts)).repartitionByRange("pickup_month", ts)
+
+
 def load_fact_incremental(spark: SparkSession, path: str, fact: DataFrame,
                           ts: str = "pickup_datetime", key: str = "trip_id",
                           lookback: dt.timedelta | None = None) -> None:
@@ -192,10 +198,7 @@ def load_fact_incremental(spark: SparkSession, path: str, fact: DataFrame,
     stored maximum (less ``lookback``, when given, so late-arriving trips
     are merged too) are merged by ``key``.  New columns of the source are
     added to the table (older rows read NULL)."""
-    # Range-partitioning by (month, pickup) before the write gives each task
-    # a slice of time: few files per month folder, each sorted by pickup,
-    # so later time filters skip row groups.
-    staged = fact.withColumn("pickup_month", month_start(ts)).repartitionByRange("pickup_month", ts)
+    staged = _by_time(fact, ts)
     if max_value(spark, path, ts) is None:
         replace_table(staged, path, ["pickup_month"])
         return
@@ -207,21 +210,44 @@ def load_fact_incremental(spark: SparkSession, path: str, fact: DataFrame,
     replace_keys(spark, path, batch, [key], ["pickup_month"], key_determines_partition=True)
 
 
-def build_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Bring the stored fact up to date and return it."""
+def build_fact(spark: SparkSession, sf_dir: str, full_refresh: bool = False) -> DataFrame:
+    """Bring the stored fact up to date and return it.  A normal run adds trips
+    later than the newest stored one; ``full_refresh`` rebuilds the fact, which
+    also brings in trips that came late."""
     path = table_path(spark, sf_dir, "fact_trips")
-    load_fact_incremental(spark, path, _fact_from_source(spark, sf_dir))
+    if full_refresh:
+        replace_table(_by_time(_fact_from_source(spark, sf_dir)), path, ["pickup_month"])
+    else:
+        load_fact_incremental(spark, path, _fact_from_source(spark, sf_dir))
     return read_table(spark, path).select(*FACT_COLUMNS)
 
 
-def build_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
+def build_mart(spark: SparkSession, sf_dir: str, full_refresh: bool = False) -> DataFrame:
     """Rebuild the stored monthly revenue mart from the stored fact."""
     path = table_path(spark, sf_dir, "monthly_zone_revenue")
-    mart = monthly_zone_revenue(build_fact(spark, sf_dir))
+    mart = monthly_zone_revenue(build_fact(spark, sf_dir, full_refresh))
     replace_table(mart, path)
     return read_table(spark, path).select(*mart.columns)
 
 
+def refresh_warehouse(spark: SparkSession, fact: DataFrame, fact_path: str, mart_path: str) -> DataFrame:
+    """Replace the stored fact by ``fact`` and rebuild the mart from it.  Returns
+    the trips stored before and after per service and month, which shows what
+    incremental runs had left out."""
+    def counted(name: str) -> DataFrame:
+        return (read_table(spark, fact_path, _by_time(fact).schema).groupBy("service_type", "pickup_month")
+                .agg(F.count(F.lit(1)).alias(name)))
+
+    before_path = f"{fact_path}_rows_before_refresh"
+    replace_table(counted("trips_before"), before_path)
+    replace_table(_by_time(fact), fact_path, ["pickup_month"])
+    replace_table(monthly_zone_revenue(read_table(spark, fact_path)), mart_path)
+    before = read_table(spark, before_path).withColumnsRenamed({"service_type": "_service", "pickup_month": "_month"})
+    same = F.col("service_type").eqNullSafe(F.col("_service")) & F.col("pickup_month").eqNullSafe(F.col("_month"))
+    return counted("trips_after").join(before, same, "left").select(
+        "service_type", "pickup_month", F.coalesce("trips_before", F.lit(0)).alias("trips_before"), "trips_after")
+
+
 # ------------------------------------------------------------ query jobs
 
 def stage_green_trips_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -299,19 +325,19 @@ def warehouse_tests(clean: DataFrame, fact: DataFrame, mart: DataFrame, zones: D
     ])
 
 
-def warehouse_tests_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+def warehouse_tests_job(spark: SparkSession, sf_dir: str, full_refresh: bool = False) -> DataFrame:
     """Report of the declared tests over the built warehouse (the report
     itself; ``run_build`` is the entry point that fails on a failed test)."""
-    mart = build_mart(spark, sf_dir)
+    mart = build_mart(spark, sf_dir, full_refresh)
     fact = read_table(spark, table_path(spark, sf_dir, "fact_trips"))
     return warehouse_tests(_clean_from_source(spark, sf_dir), fact, mart,
                            read_source(spark, sf_dir, "taxi_zones"))
 
 
-def run_build(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run_build(spark: SparkSession, sf_dir: str, full_refresh: bool = False) -> DataFrame:
     """Full warehouse build: layers, mart and tests; raises when a test
     fails, after returning nothing."""
-    report = warehouse_tests_job(spark, sf_dir)
+    report = warehouse_tests_job(spark, sf_dir, full_refresh)
     enforce(report)
     return report
 

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["yellow_trips", "green_trips", "fhv_trips", "taxi_zones", "payment_type_lookup",
-          "payment_lookup", "landed_trips", "trip_messages", "api_pages"]
+          "payment_lookup", "landed_trips", "trip_messages", "api_pages", "lineitem", "orders", "customer"]
 
 
 def data_dir(scale: str) -> str:
