@@ -20,19 +20,20 @@ def code_text(col: str) -> Column:
     return F.when(as_long.cast("double") == c.cast("double"), as_long.cast("string"))
 
 
-def tip_features(trips: DataFrame) -> DataFrame:
+def tip_features(trips: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Numeric features, the three ids as category text and the tip label;
-    zero and NULL fares are dropped (negative fares stay)."""
+    zero and NULL fares are dropped (negative fares stay).  Columns named in
+    ``keep`` are passed on in front."""
     rows = trips.where(F.col("fare_amount") != 0)
     return rows.select(
-        F.col("passenger_count").cast("bigint").alias("passenger_count"),
+        *keep, F.col("passenger_count").cast("bigint").alias("passenger_count"),
         F.col("trip_distance").cast("double").alias("trip_distance"),
         *[code_text(c).alias(c) for c in CATEGORICAL[:2]],
         code_text("payment_type").alias("payment_type"),
         F.col("fare_amount").cast("double").alias("fare_amount"),
         F.col("tolls_amount").cast("double").alias("tolls_amount"),
         F.col("tip_amount").cast("double").alias("tip_amount"),
-    ).select(*FEATURE_COLUMNS)
+    ).select(*keep, *FEATURE_COLUMNS)
 
 
 def with_split(df: DataFrame, eval_fraction: float = 0.2, seed: int = 42) -> DataFrame:
@@ -41,6 +42,13 @@ def with_split(df: DataFrame, eval_fraction: float = 0.2, seed: int = 42) -> Dat
     return df.withColumn("split", F.when(F.rand(seed) < eval_fraction, "eval").otherwise("train"))
 
 
+def with_row_split(scan: DataFrame, eval_fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """Tag each row of a Parquet scan 'train' or 'eval' by a hash of its file
+    and place in it: independent of the values, and the same in every job."""
+    draw = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed)), F.lit(1 << 20))
+    return scan.withColumn("split", F.when(draw < int(eval_fraction * (1 << 20)), "eval").otherwise("train"))
+
+
 def split_data(df: DataFrame, method: str = "random", eval_fraction: float = 0.2, order_col: str | None = None,
                custom_col: str | None = None, seed: int = 42) -> DataFrame:
     """Train/eval split: ``random``; ``sequential`` (the last
@@ -62,10 +70,10 @@ def split_data(df: DataFrame, method: str = "random", eval_fraction: float = 0.2
 CLASSIFIER_NUMERIC = ["trip_distance", "fare_amount", "tip_amount", "tolls_amount", "passenger_count", "pickup_hour"]
 
 
-def payment_rows(trips: DataFrame) -> DataFrame:
-    """Trips with a payment code, labelled 1 for card payments."""
+def payment_rows(trips: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Trips with a payment code, labelled 1 for card payments, after the columns named in ``keep``."""
     return trips.where(F.col("payment_type").isNotNull()).select(
-        (F.col("payment_type") == 1).cast("int").alias("label"),
+        *keep, (F.col("payment_type") == 1).cast("int").alias("label"),
         "trip_distance", "fare_amount", "tip_amount", "tolls_amount",
         F.col("passenger_count").cast("double").alias("passenger_count"),
         F.hour("tpep_pickup_datetime").cast("double").alias("pickup_hour"),

@@ -20,7 +20,13 @@ def pair_counts(trips: DataFrame) -> DataFrame:
 
 
 def split_pairs(pairs: DataFrame, holdout: float = 0.1, seed: int = 5) -> DataFrame:
-    return pairs.withColumn("held_out", F.rand(seed) < holdout)
+    """Mark about ``holdout`` of the pairs as held out, by a hash of the two zone
+    ids.  The pair with the highest draw of a pickup zone always stays, so every
+    zone is trained on and gets recommendations."""
+    draw = F.pmod(F.xxhash64("PULocationID", "DOLocationID", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    highest = F.max("_draw").over(Window.partitionBy("PULocationID"))
+    return (pairs.withColumn("_draw", draw)
+            .withColumn("held_out", (F.col("_draw") < holdout) & (F.col("_draw") < highest)).drop("_draw"))
 
 
 def recommend(split: DataFrame, k: int = 5, rank: int = 8, reg: float = 1.0, alpha: float = 1.0,
@@ -33,8 +39,9 @@ def recommend(split: DataFrame, k: int = 5, rank: int = 8, reg: float = 1.0, alp
     als = ALS(userCol="u", itemCol="i", ratingCol="r", implicitPrefs=True, rank=rank, regParam=reg,
               alpha=alpha, maxIter=15, seed=seed, coldStartStrategy="drop", nonnegative=False)
     model = als.fit(train)
-    n_items = train.select("i").distinct().count()
-    recs = model.recommendForAllUsers(n_items).select("u", F.inline("recommendations"))
+    # The k best unseen zones are among the k best plus as many as a zone has seen.
+    most_seen = train.groupBy("u").count().agg(F.max("count")).first()[0] or 0
+    recs = model.recommendForAllUsers(k + most_seen).select("u", F.inline("recommendations"))
     seen = train.select("u", "i")
     unseen = recs.join(seen, ["u", "i"], "left_anti")
     w = Window.partitionBy("u").orderBy(F.desc("rating"), F.asc("i"))

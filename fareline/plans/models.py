@@ -3,15 +3,13 @@ explanations, summary, evaluation, tuning, saved-model scoring), a
 boosted-tree tip model, the card-payment classifier and its evaluation,
 zone clusters and drop-off zone recommendations.
 
-Train/eval splits are drawn once per input and stored, so every job that
-says "the eval rows" sees the same rows; trained models are saved under
+Train/eval splits follow from a row's place in the source files, so every job
+that says "the eval rows" sees the same rows, and new trips take part; trained models are saved under
 the shared storage folder and loaded by the jobs that score with them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,21 +18,13 @@ from fareline.functions.casts import money_mean
 from fareline.ml import classification as clf
 from fareline.ml import clustering, recommend, regression
 from fareline.ml.features import (
-    CATEGORICAL, FEATURE_COLUMNS, NUMERIC, payment_rows, tip_features, with_split, zone_profiles,
+    CATEGORICAL, FEATURE_COLUMNS, NUMERIC, payment_rows, tip_features, with_row_split, zone_profiles,
 )
 from fareline.session import table_path
-from fareline.sinks.tables import path_exists, read_table, replace_table, table_exists
+from fareline.sinks.tables import path_exists
 from fareline.sources.files import read_source
 
 
-def stored_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Read the stored table at ``path``, building and storing it first if
-    it is absent (random splits are drawn once and then reused)."""
-    if not table_exists(spark, path):
-        replace_table(build(), path)
-    return read_table(spark, path)
-
-
 def _model_path(spark: SparkSession, sf_dir: str, name: str) -> str:
     return table_path(spark, sf_dir, f"models/{name}")
 
@@ -47,9 +37,9 @@ def tip_features_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def tip_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Tip features with a label, split 80/20 at random (stored once)."""
-    return stored_once(spark, _model_path(spark, sf_dir, "tip_rows"),
-                       lambda: with_split(tip_features_job(spark, sf_dir).where(F.col("tip_amount").isNotNull())))
+    """Tip features with a label, split 80/20 by their place in the source files."""
+    trips = with_row_split(read_source(spark, sf_dir, "yellow_trips"))
+    return tip_features(trips, keep=("split",)).where(F.col("tip_amount").isNotNull())
 
 
 def train_tip_model(spark: SparkSession, sf_dir: str) -> PipelineModel:
@@ -153,7 +143,7 @@ def score_with_saved_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     green trips' features with it."""
     tip_model(spark, sf_dir)
     other = spark.newSession()
-    model = PipelineModel.load(_model_path(spark, sf_dir, "tip_linear"))
+    model = PipelineModel.read().session(other).load(_model_path(spark, sf_dir, "tip_linear"))
     green = tip_features(read_source(other, sf_dir, "green_trips"))
     return regression.score(model, green)
 
@@ -171,8 +161,7 @@ def boosted_tip_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ------------------------------------------------------------- classifier
 
 def payment_split(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return stored_once(spark, _model_path(spark, sf_dir, "payment_rows"),
-                       lambda: with_split(payment_rows(read_source(spark, sf_dir, "yellow_trips")), seed=17))
+    return payment_rows(with_row_split(read_source(spark, sf_dir, "yellow_trips"), seed=17), keep=("split",))
 
 
 def payment_model(spark: SparkSession, sf_dir: str, retrain: bool = False) -> PipelineModel:
@@ -217,8 +206,7 @@ def zone_clusters_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def zone_pair_split(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return stored_once(spark, _model_path(spark, sf_dir, "zone_pairs"),
-                       lambda: recommend.split_pairs(recommend.pair_counts(read_source(spark, sf_dir, "yellow_trips"))))
+    return recommend.split_pairs(recommend.pair_counts(read_source(spark, sf_dir, "yellow_trips")))
 
 
 def zone_pair_recommender_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -204,3 +204,10 @@ def test_approximate_aggregates_within_bounds(spark, sf_dir):
         hi = np.searchsorted(fares, r.fare_amount, side="right")
         assert r.fare_amount in fares
         assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else n) <= 0.01 * n
+
+
+def test_every_pickup_zone_gets_five_recommendations(spark, sf_dir):
+    split = models.zone_pair_split(spark, sf_dir)
+    per_zone = {r["PULocationID"]: r["count"] for r in models.zone_pair_recommender_job(spark, sf_dir).groupBy("PULocationID").count().collect()}
+    assert set(per_zone) == {r[0] for r in split.select("PULocationID").distinct().collect()}
+    assert set(per_zone.values()) == {5}
