@@ -48,16 +48,21 @@ def normalize_records(raw: DataFrame, key_order: list[str] | None, load_id: str)
 
 
 def load_records(spark: SparkSession, records: DataFrame, dataset: str, table: str, clock: dt.datetime,
-                 keys: tuple[str, str] = ("page_number", "position")) -> tuple[DataFrame, str]:
+                 keys: tuple[str, str] = ("page_number", "position"),
+                 types: dict[str, str] | None = None) -> tuple[DataFrame, str]:
     """Land raw JSON ``records`` (ordered by ``keys``), infer their schema,
     normalize, replace ``dataset/table`` and append this load to
-    ``dataset/_loads``.  Returns the stored table and the load id."""
+    ``dataset/_loads``.  Columns in ``types`` get that type, and are NULL when no
+    record has them.  Returns the stored table and the load id."""
     load_id = load_id_of(clock)
     package = f"{dataset}/_packages/{load_id}/{table}"
     extract_records(records, package, keys)
     # Column order follows the keys of the first record.
     first = records.orderBy(*keys).limit(1).select(F.json_object_keys("record")).first()
     rows = normalize_records(infer_records(spark, package), first[0] if first else None, load_id)
+    if types:
+        typed = [(F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()]
+        rows = rows.select(*typed, *[c for c in rows.columns if c not in types])
     replace_table(rows, f"{dataset}/{table}")
     stored = read_table(spark, f"{dataset}/{table}")
     audit = stored.agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -68,11 +73,11 @@ def load_records(spark: SparkSession, records: DataFrame, dataset: str, table: s
 
 
 def ingest_api(spark: SparkSession, fetches: DataFrame, endpoint: str, dataset: str, table: str,
-               clock: dt.datetime) -> tuple[DataFrame, str]:
+               clock: dt.datetime, types: dict[str, str] | None = None) -> tuple[DataFrame, str]:
     """Replace ``dataset/table`` with the records of the latest good page
     fetches of ``endpoint`` and record the load."""
     records = page_records(latest_pages(fetches, endpoint))
-    return load_records(spark, records, dataset, table, clock)
+    return load_records(spark, records, dataset, table, clock, types=types)
 
 
 def ingest_offset_api(spark: SparkSession, url: str, dataset: str, table: str, clock: dt.datetime,
@@ -84,9 +89,21 @@ def ingest_offset_api(spark: SparkSession, url: str, dataset: str, table: str, c
     return load_records(spark, keyed, dataset, table, clock, keys=("part", "record_offset"))[0]
 
 
-def api_trips(spark: SparkSession, sf_dir: str, clock: dt.datetime = DEFAULT_CLOCK) -> tuple[DataFrame, str, str]:
+# Declared types of the trip API's columns: a load of whole amounts only would
+# otherwise be stored as whole numbers, and a key without values not at all.
+API_TRIP_TYPES = {
+    "vendor_name": "string", "trip_pickup_date_time": "timestamp", "trip_dropoff_date_time": "timestamp", "passenger_count": "bigint",
+    **dict.fromkeys(["trip_distance", "start_lon", "start_lat", "end_lon", "end_lat"], "double"), "payment_type": "string",
+    **dict.fromkeys(["fare_amt", "surcharge", "tip_amt", "tolls_amt", "total_amt"], "double"),
+}
+
+
+def api_trips(spark: SparkSession, sf_dir: str, clock: dt.datetime | None = None) -> tuple[DataFrame, str, str]:
+    """The stored trips of a new API load, its id and its dataset folder.  The
+    load id is the time of the load unless ``clock`` gives another."""
+    clock = clock or dt.datetime.now(dt.timezone.utc)
     dataset = table_path(spark, sf_dir, "api_dataset")
-    stored, load_id = ingest_api(spark, read_source(spark, sf_dir, "api_pages"), "trips", dataset, "trips", clock)
+    stored, load_id = ingest_api(spark, read_source(spark, sf_dir, "api_pages"), "trips", dataset, "trips", clock, API_TRIP_TYPES)
     return stored, load_id, dataset
 
 
@@ -99,7 +116,7 @@ def load_audit_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load history rows of this run's load (earlier loads stay stored)."""
     _, load_id, dataset = api_trips(spark, sf_dir)
     history = read_table(spark, f"{dataset}/_loads")
-    return history.where(F.col("load_id") == load_id).select("load_id", "table_name", "row_count").distinct()
+    return history.where(F.col("load_id") == load_id).select("load_id", "table_name", "row_count")
 
 
 def api_date_span_job(spark: SparkSession, sf_dir: str) -> DataFrame:

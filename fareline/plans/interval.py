@@ -127,7 +127,7 @@ def backfill(spark: SparkSession, sf_dir: str, landing_path: str, pairs: Sequenc
     for f in frames[1:]:
         batch = batch.unionByName(f)
     overwrite_listed_partitions(spark, landing_path, batch, ["taxi_type", "pickup_month"], listed)
-    stored = read_table(spark, landing_path)
+    stored = read_table(spark, landing_path, batch.schema)
     cond = F.lit(False)
     for s, m in listed:
         cond = cond | ((F.col("taxi_type") == s) & (F.col("pickup_month") == F.lit(m)))
@@ -161,11 +161,11 @@ def stage_landed(landed: DataFrame, payments: DataFrame, start: dt.datetime, end
     return named.select(*STAGING_COLUMNS)
 
 
-def staging_checks(staged: DataFrame, raw_interval: DataFrame) -> DataFrame:
+def staging_checks(staged: DataFrame) -> DataFrame:
     """Not-null checks on the staged columns (fare excepted) and the
-    duplicate check on the raw rows of the interval."""
+    duplicate check, both on the staged rows of the interval."""
     nn = staged.agg(*[not_null_failures(c).alias(f"{c}_not_null") for c in STAGING_COLUMNS if c != "fare_amount"])
-    return check_report([(None, nn), ("trip_key_duplicates", dedup_surplus(raw_interval).select("surplus"))])
+    return check_report([(None, nn), ("trip_key_duplicates", dedup_surplus(staged).select("surplus"))])
 
 
 def stage_interval(spark: SparkSession, landed: DataFrame, payments: DataFrame, staging_path: str,
@@ -175,9 +175,9 @@ def stage_interval(spark: SparkSession, landed: DataFrame, payments: DataFrame,
     check raises after the table and the report are written."""
     batch = stage_landed(landed, payments, start, end).withColumn("pickup_date", F.to_date("pickup_datetime"))
     replace_interval(spark, staging_path, batch, "pickup_datetime", start, end, "pickup_date")
-    stored = read_table(spark, staging_path)
+    stored = read_table(spark, staging_path, batch.schema)
     interval = stored.where((F.col("pickup_datetime") >= ts_lit(start)) & (F.col("pickup_datetime") < ts_lit(end)))
-    report = staging_checks(interval, _raw_interval(landed, start, end)).withColumn(
+    report = staging_checks(interval).withColumn(
         "interval_start", ts_lit(start)).withColumn("interval_end", ts_lit(end))
     append_rows(report, report_path)
     if fail_on_check:
@@ -239,7 +239,7 @@ def daily_payment_report_job(spark: SparkSession, sf_dir: str, start: str = "202
     path = table_path(spark, sf_dir, "daily_payment_report")
     days = [(d,) for d in (s.date() + dt.timedelta(days=i) for i in range((e.date() - s.date()).days))]
     overwrite_listed_partitions(spark, path, report, ["pickup_date"], days)
-    stored = read_table(spark, path).where(F.col("pickup_date").isin([d[0] for d in days]))
+    stored = read_table(spark, path, report.schema).where(F.col("pickup_date").isin([d[0] for d in days]))
     enforce(check_report([("trip_count_non_negative", stored.agg(non_negative_failures("trip_count")))]))
     return stored.select(*REPORT_COLUMNS)
 

@@ -9,6 +9,8 @@ and without any Python in the data path.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -90,6 +92,13 @@ def bad_messages(messages: DataFrame) -> DataFrame:
     return messages.where(~well_formed("payload")).select("topic", "msg_partition", "msg_offset", "payload")
 
 
+def from_broker(rows: DataFrame) -> DataFrame:
+    """Rows as a Kafka source gives them (``key, value, topic, partition,
+    offset, timestamp``) in the message schema, for batches and streams."""
+    return rows.select("topic", F.col("partition").cast("int").alias("msg_partition"), F.col("offset").cast("bigint").alias("msg_offset"),
+                       F.col("timestamp").cast("timestamp").alias("arrival_time"), F.col("value").cast("string").alias("payload"))
+
+
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """The landed topic table as a batch DataFrame."""
     apply_job_conf(spark)
@@ -101,7 +110,10 @@ def message_stream(spark: SparkSession, path_glob: str, max_files_per_trigger: i
     """The landed topic files as an unbounded stream (new files matching
     ``path_glob`` are picked up as they land).  ``start_from`` applies to
     the first start only (a restart resumes from its checkpoint): None or
-    'earliest' reads every file, an instant skips files landed before it."""
+    'earliest' reads every file, 'latest' only files that land from now on,
+    and an instant skips files landed before it."""
+    if start_from == "latest":
+        start_from = dt.datetime.now(dt.timezone.utc)
     apply_job_conf(spark)
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:

@@ -11,7 +11,7 @@ import tempfile
 from oracle import duck
 from pyspark.sql import functions as F
 
-from fareline.streaming import jobs
+from fareline.streaming import jobs, messages
 from fareline.streaming.messages import MESSAGE_SCHEMA, message_stream, read_messages, rides_events
 
 EPOCH = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
@@ -172,3 +172,11 @@ def test_continuous_trigger_keeps_running_until_stopped(spark, sf_dir):
     query.stop()
     sink, _ = jobs._paths(spark, sf_dir, "green_running_counts")
     assert spark.read.parquet(sink).first().messages > 0
+
+
+def test_broker_rows_read_as_messages(spark):
+    rows = spark.sql("SELECT cast('k' AS binary) AS key, cast('{}' AS binary) AS value, 'rides' AS topic, 2 AS partition, "
+                     "7L AS offset, timestamp'2024-01-01 00:00:00' AS timestamp, 0 AS timestampType")
+    found = messages.from_broker(rows)
+    assert found.columns == messages.MESSAGE_SCHEMA.fieldNames()
+    assert tuple(found.first())[:3] == ("rides", 2, 7) and found.first()["payload"] == "{}"

@@ -10,7 +10,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from fareline.plans import layouts, warehouse
+from fareline.plans import interval, layouts, warehouse
 from fareline.sinks.tables import (
     merge_by_key, overwrite_listed_partitions, read_table, replace_interval, replace_keys, replace_table,
 )
@@ -171,3 +171,20 @@ def test_green_codes_that_are_not_whole_become_null(spark):
     row = warehouse.stage_green(raw).first()
     assert (row.rate_code_id, row.passenger_count, row.payment_type, row.trip_type) == (None, None, None, 2)
     assert str(row.fare_amount) == "1.001" and row.store_and_fwd_flag == " y"
+
+
+def test_first_runs_on_intervals_without_rows_give_empty_tables(spark, sf_dir):
+    landed, payments = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("landed_trips", "payment_lookup"))
+    day = dt.datetime(1990, 1, 1)
+    staged = interval.stage_interval(spark, landed, payments, _folder(), _folder(), day, day + dt.timedelta(days=1))
+    assert staged.count() == 0 and staged.columns == interval.STAGING_COLUMNS
+    loaded = interval.backfill(spark, sf_dir, _folder(), [("yellow", "1990-01")], interval.DEFAULT_CLOCK)
+    assert loaded.count() == 0 and "pickup_month" in loaded.columns
+
+
+def test_duplicate_check_passes_when_a_month_was_extracted_twice(spark, sf_dir):
+    landed, payments = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("landed_trips", "payment_lookup"))
+    report, start = _folder(), dt.datetime(2024, 2, 1)
+    interval.stage_interval(spark, landed.unionByName(landed), payments, _folder(), report, start, dt.datetime(2024, 3, 1))
+    found = {r["check_name"]: r["status"] for r in spark.read.parquet(report).collect()}
+    assert found["trip_key_duplicates"] == "pass"
