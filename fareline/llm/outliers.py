@@ -104,7 +104,8 @@ def robust_estimates(vectors: DataFrame, core: float = 0.75, tolerance: float =
     now = stored(middle.mapInPandas(start, shape))
     for _ in range(max_steps):
         far = vectors.join(now.drop("size"), "part").withColumn("d2", _distance())
-        cuts = far.groupBy("part").agg(F.percentile_approx("d2", core).alias("cut"))
+        # Stored, it is known to be small, so the join leaves the vectors where they are.
+        cuts = stored(far.groupBy("part").agg(F.percentile_approx("d2", core).alias("cut")))
         sums = (far.join(cuts, "part").where("d2 <= cut").groupBy("part")
                 .agg(*[F.avg(x).alias(x) for x in FEATURES],
                      *[F.avg(F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"c{i}{j}") for i in range(D) for j in range(i, D)]))
