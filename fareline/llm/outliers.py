@@ -121,17 +121,19 @@ def robust_estimates(vectors: DataFrame, core: float = 0.75, tolerance: float =
 
 
 def quality_rules(docs: DataFrame, min_words: int = 50, max_repeat_pct: int = 50,
-                  cutoff: float = 90.0, min_part: int = 200) -> DataFrame:
+                  cutoff: float = 90.0, min_part: int = 30) -> DataFrame:
     """One row per row of ``docs``: its counts, ``base_failed``, ``distance``
     (squared, robust) and ``kept``.
 
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_pct`` percent of the words in repeated three-word windows.
     The others are kept unless ``distance`` exceeds ``cutoff``.  A language and
-    source with fewer than ``min_part`` such texts is judged with all texts of
-    the language, and a language with fewer with all texts; the distance is
-    null, and the text kept, if even those are fewer.  A null language or
-    source is a value of its own.  Null and empty texts have no words and fail.
+    source with fewer than ``min_part`` such texts, too few for a spread in five
+    dimensions, is judged by the estimate from all texts of the language, and a
+    language with fewer by that from the whole table, however small.  A null
+    language or source is a value of its own.  Null and empty texts have no
+    words and fail; the distance is null where every text of the language and
+    source fails.
     Repeated rows each return a row, an empty table returns none, and other
     columns of ``docs`` are ignored."""
     rows = stored(measured(docs).withColumn("base_failed", F.expr(
@@ -143,16 +145,18 @@ def quality_rules(docs: DataFrame, min_words: int = 50, max_repeat_pct: int = 50
         .withColumn("x4", _share("n_capitals", "word_chars")))
     parts = stored(rows.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("n")))
     by_lang = parts.groupBy("lang").agg(F.sum("n").alias("n_lang"))
-    total = parts.agg(F.sum("n")).first()[0] or 0
-    named = (parts.join(by_lang, parts["lang"].eqNullSafe(by_lang["lang"])).drop(by_lang["lang"])
-             .select("lang", "source", F.when(F.col("n") >= min_part, F.to_json(F.struct("lang", "source")))
-                     .when(F.col("n_lang") >= min_part, F.to_json(F.struct("lang")))
-                     .when(F.lit(total >= min_part), F.lit("all")).alias("part")))
-    rows = rows.join(named.withColumnsRenamed({"lang": "l", "source": "s"}),
-                     F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left").drop("l", "s")
+    own, wider = F.concat(F.lit("source "), F.to_json(F.struct("l", "s"))), F.concat(F.lit("language "), F.to_json(F.struct("l")))
+    named = stored(parts.join(by_lang, parts["lang"].eqNullSafe(by_lang["lang"])).drop(by_lang["lang"])
+                   .withColumnsRenamed({"lang": "l", "source": "s"})
+                   .select("l", "s", F.when(F.col("n") >= min_part, own).when(F.col("n_lang") >= min_part, wider)
+                           .otherwise("all").alias("part")))
+    same = F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))
+    # A text counts in every estimate that covers it and that some text is judged by.
+    covered = stored(named.select("l", "s", F.explode(F.array(own, wider, F.lit("all"))).alias("part"))
+                     .join(named.select("part").distinct(), "part", "left_semi"))
     # Texts that fail the fixed limits are no part of the bulk that is estimated.
-    estimates = robust_estimates(rows.where("part is not null and not base_failed").select("part", *FEATURES))
-    judged = rows.join(estimates, "part", "left").withColumn("distance", _distance())
+    estimates = robust_estimates(rows.where("not base_failed").join(covered, same).select("part", *FEATURES))
+    judged = rows.join(named, same, "left").join(estimates, "part", "left").withColumn("distance", _distance())
     return judged.select("doc_id", *COUNTS[:5], "base_failed",
                          F.expr(f"not base_failed and coalesce(distance <= {cutoff}, true)").alias("kept"),
                          "distance", "n_lines", "n_capitals")

@@ -76,6 +76,18 @@ def test_quality_rules_reject_outliers_only(spark, docs, empty):
     assert outliers.quality_rules(empty).count() == 0
 
 
+def test_small_tables_and_sources_are_tested_for_outliers(spark):
+    def text(i):
+        return "\n".join(sentence(12) for _ in range(8)) if i < 1000 else " ### ".join(RANDOM.choices(WORDS, k=90))
+
+    def kept(ids, lang="en", source="web"):
+        rows = [(i, text(i), "en", "web", "") for i in range(ids)] + [(1000, text(1000), lang, source, "")]
+        return {r["doc_id"] for r in outliers.quality_rules(spark.createDataFrame(rows, SCHEMA)).where("kept").collect()}
+
+    for found, ids in ((kept(60), 60), (kept(220, source="alone"), 220), (kept(220, "fr", "alone"), 220), (kept(20), 20)):
+        assert 1000 not in found and len(found) >= ids - 1
+
+
 def test_perspectives_cover_every_participant(spark):
     turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 3, None, "?"), (2, 0, "system", "x"),
              (None, 0, "ann", "alone"), (None, 0, "ann", "alone")]
