@@ -19,17 +19,32 @@ BREAKS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n[ \t\r]*\n"),
 
 
 def unit_digests(text: str | None, unit: str = "line", min_words: int = 5) -> list[tuple[int, int, bytes]]:
-    """``(start, stop, digest)`` of the units of ``text`` with ``min_words`` words
-    or more, in bytes.  The digest is that of the words in lower case with single
-    blanks, so units that differ in case or white space only are equal."""
+    """``(start, stop, digest)``, in bytes, of the shortest runs of units of ``text``
+    with ``min_words`` words or more: the one that begins with each unit and the
+    one that ends with it.  A unit that is long enough is a run by itself, and a
+    text with fewer words is one run.
+
+    A passage of whole units that occurs twice has the same runs in both places,
+    whatever stands around it, and they cover it.  The digest is that of the words
+    in lower case with single blanks, so runs that differ in case or white space
+    only are equal."""
     raw = text.encode("utf-8", "replace") if text else b""
-    out, start = [], 0
+    units, words, ends, start = [], [], [0], 0
     for stop in [*(m.end() for m in BREAKS[unit].finditer(raw)), len(raw)]:
-        words = raw[start:stop].decode().lower().split()
-        if len(words) >= min_words:
-            out.append((start, stop, xxhash.xxh3_128_digest(" ".join(words))))
+        if found := raw[start:stop].decode().lower().split():
+            units.append((start, stop))
+            words += found
+            ends.append(len(words))
         start = stop
-    return out
+    least = min(min_words, len(words))
+    runs, first = set(), 0
+    for last in range(len(units)):
+        while first <= last and ends[last + 1] - ends[first] >= least:
+            runs.add((first, last))
+            first += 1
+        if first:
+            runs.add((first - 1, last))
+    return [(units[a][0], units[b][1], xxhash.xxh3_128_digest(" ".join(words[ends[a]:ends[b + 1]]))) for a, b in sorted(runs)]
 
 
 def remove_repeated_lines(docs: DataFrame, unit: str = "line", min_words: int = 5,
@@ -37,11 +52,13 @@ def remove_repeated_lines(docs: DataFrame, unit: str = "line", min_words: int =
     """``docs`` with ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``removed``
     (byte spans in the original text).
 
-    A unit stays where it comes first: in the document with the smallest id, at
-    its first place there; everywhere else it is removed with its line end.
-    Units under ``min_words`` words always stay.  Only digests and places are
-    shuffled, and the first place is partly aggregated, so a line in every
-    document is one row per task.
+    A unit is removed, with its line end, if it belongs to a run of whole units
+    with ``min_words`` words or more that also stands earlier: in a document with
+    a smaller id, or further up in the same one.  So the first occurrence of every
+    unit stays, and so does a shorter phrase that recurs between other neighbours;
+    a text under ``min_words`` words is compared as a whole.  Only digests and
+    places are shuffled, and the first place is partly aggregated, so a line in
+    every document is one row per task.
 
     Null and empty texts have no units.  A null id comes before all others.
     Repeated rows stand at the same place and get the same result.  An empty

@@ -193,6 +193,14 @@ def test_repeated_lines_stay_once(docs, empty):
     assert repeated_lines.remove_repeated_lines(empty).count() == 0
 
 
+def test_repeats_of_short_sentences_are_removed(spark):
+    short = " ".join(f"{WORDS[i]} {WORDS[i + 1]}." for i in range(0, 60, 2))
+    rows = [(0, short), (1, short), (2, f"New here. {short} Quite other end."), (3, "Ha ha."), (4, "Ha ha."), (5, f"Ha ha. {sentence(9)}")]
+    cut = {r["doc_id"]: bytes(r["kept"]).decode() for r in repeated_lines.remove_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string"), unit="sentence").collect()}
+    assert cut == {0: short, 1: "", 2: "New here. Quite other end.", 3: "Ha ha.", 4: "", 5: rows[5][1]}
+
+
 def test_simhash_groups_equal_brute_force(spark, docs, empty):
     marks = [RANDOM.getrandbits(64) for _ in range(60)]
     marks += [m ^ sum(1 << b for b in RANDOM.sample(range(64), k)) for m in marks for k in (2, 3, 4)]
