@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from fareline.llm.tables import stored
 
-# Samples are computed in rows of LANES; wider rows make code that is too long
-# for the JVM to compile.
-SAMPLES, LANES = 32, 4
+# With 128 samples the standard error of a likeness is at most 0.045.  They are
+# computed in rows of LANES; wider rows make code that is too long for the JVM
+# to compile.
+SAMPLES, LANES = 128, 4
 WORD_BREAK = "[ \\t\\n\\x0B\\f\\r]+"
 EMPTY = 0x7FFFFFFFFFFFFFFF
 

@@ -130,7 +130,7 @@ def test_fingerprint_likeness_estimates_jaccard(spark, docs, empty):
         assert r["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
         a, b = Counter(text.split()), Counter(edited.split())
         off.append(r["near_edited"] - sum((a & b).values()) / sum((a | b).values()))
-    assert abs(np.mean(off)) < 0.04
+    assert abs(np.mean(off)) < 0.04 and np.sqrt(np.mean(np.square(off))) < 0.06
     odd = {r["doc_id"]: r for r in weighted_sampling.compare_with_edits(docs).collect()}
     assert odd[4]["fingerprint"] == odd[5]["fingerprint"] and odd[4]["near_next"] == 1.0 and odd[0]["fingerprint"] == odd[1]["fingerprint"]
     assert weighted_sampling.compare_with_edits(empty).count() == 0
