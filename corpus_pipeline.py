@@ -8,35 +8,39 @@ All stages but the last return the columns of ``documents``.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm import outliers, packing, repeated_strings, simhash, weak_labels
-from fareline.llm.tables import stored
+from fareline.llm.tables import row_key, stored
 
 
-def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is among ``verdicts``, null ids included."""
-    ids = verdicts.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_id"]), "left_semi")
+def _passing(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows of ``docs`` that ``judge`` keeps.  Each gets an id of its own for
+    that, since ids may be missing or repeated."""
+    own = docs.withColumn("_key", F.xxhash64("doc_id", "text", F.to_json(F.struct("lang", "source"))))
+    kept = judge(own.withColumn("doc_id", F.col("_key"))).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    return own.join(kept, F.col("_key") == F.col("_kept"), "left_semi").drop("_key")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts that break the fixed limits or are outliers of their language and source."""
-    return _only(docs, outliers.quality_rules(docs).where("kept"))
+    return _passing(docs, outliers.quality_rules)
 
 
 def apply_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts that the weakly trained classifier rejects."""
-    return _only(docs, weak_labels.classify_quality(docs).where("kept"))
+    return _passing(docs, weak_labels.classify_quality)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    first = _only(docs, groups.where("doc_id <=> component_id"))
-    return first.dropDuplicates(["doc_id"])
+    """Keep one document of each near-duplicate group, the one with the smallest id."""
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    first = simhash.near_duplicates(docs).groupBy("component").agg(F.min(place).alias("first")).select(F.col("first.row_key").alias("_first"))
+    own = docs.withColumn("_key", row_key("doc_id", "text"))
+    return own.join(first, F.col("_key") == F.col("_first"), "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -36,7 +36,7 @@ def quality_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_groups_job(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
-    found = simhash.near_duplicates(_documents(spark, folder))
+    found = simhash.near_duplicates(_documents(spark, folder)).select("doc_id", "fingerprint", "component_id")
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

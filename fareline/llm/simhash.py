@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.components import connected_components
-from fareline.llm.tables import for_python, stored
+from fareline.llm.tables import for_python, row_key, stored
 
 BITS = 64
 # Rows of one comparison task; larger groups are cut into tiles of this side.
@@ -55,14 +55,14 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, fingerprint)`` per row of ``docs``, the fingerprint as a signed long."""
+    """``(id, row_key, fingerprint)`` per row of ``docs``, the fingerprint as a signed long."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             marks = np.array([fingerprint(t, shingle) for t in batch["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"id": batch["id"], "fingerprint": marks.view(np.int64)})
+            yield pd.DataFrame({"id": batch["id"], "row_key": batch["row_key"], "fingerprint": marks.view(np.int64)})
 
-    rows = for_python(docs, F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(run, "id long, fingerprint long")
+    rows = for_python(docs, F.col(id_col).cast("long").alias("id"), row_key(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
+    return rows.mapInPandas(run, "id long, row_key string, fingerprint long")
 
 
 def bit_planes(marks: np.ndarray) -> np.ndarray:
@@ -184,10 +184,12 @@ def linked_fingerprints(marks: DataFrame, radius: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id_col, fingerprint, component_id)`` per row of ``docs``.
+    """``(id_col, fingerprint, component_id, component, row_key)`` per row of ``docs``.
 
     ``component_id`` is the smallest id reachable over links, the row's own
-    included.  Null and blank texts have fingerprint 0 and are linked like any
+    included.  Where ids are missing or repeated it can name several components;
+    ``component``, the smallest fingerprint, names one, and ``row_key`` one text
+    under one id.  Null and blank texts have fingerprint 0 and are linked like any
     other; a null id takes part in links but never names a component, unless
     all ids of the component are null.  Repeated rows each return a row.  An
     empty table gives an empty result; other columns are ignored."""
@@ -199,6 +201,6 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3,
     named = stored(marks.join(groups, marks["fingerprint"] == groups["node"], "left")
                    .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
     firsts = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = named.join(firsts, "component").select("fingerprint", "component_id")
+    named = named.join(firsts, "component").select("fingerprint", "component_id", "component")
     return (rows.join(named, "fingerprint")
-            .select(F.col("id").alias(id_col), "fingerprint", "component_id"))
+            .select(F.col("id").alias(id_col), "fingerprint", "component_id", "component", "row_key"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareline.session import ship_library, storage_root
 
@@ -18,6 +19,11 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """128-bit key of an id and a text: tells texts apart whose ids are missing or repeated."""
+    return F.md5(F.concat(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.lit(" "), F.coalesce(F.col(text_col), F.lit(""))))
+
+
 def for_python(df: DataFrame, *columns) -> DataFrame:
     """Select ``columns`` for a Python step: batches are bounded in bytes, so
     very long texts do not meet in one batch, and workers can import this package."""

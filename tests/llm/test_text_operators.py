@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from fareline.llm import (byte_bpe, components, outliers, packing, perspectives, repeated_lines, repeated_strings, simhash,
                           token_counts, weak_labels, weighted_sampling)
 
@@ -213,6 +214,16 @@ def test_simhash_groups_equal_brute_force(spark, docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_stages_tell_texts_apart_without_unique_ids(spark):
+    one, two, three, four = ("\n".join(sentence(12) for _ in range(8)) for _ in range(4))
+    rows = [(None, one), (None, two), (7, three), (7, four), (7, four), (8, three), (None, four), (7, "Too short.")]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter((r["doc_id"], r["text"]) for r in left) == Counter({(None, one), (None, two), (7, three), (7, four), (7, "Too short.")})
+    passed = corpus_pipeline.apply_quality_rules(spark, docs, "").collect()
+    assert Counter((r["doc_id"], r["text"]) for r in passed) == Counter(rows[:-1])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).selectExpr("id * 7 % 1009 as a", "(id + 1) * 7 % 1009 as b")
     rows = components.connected_components(links).collect()
