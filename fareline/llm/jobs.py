@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import (byte_bpe, outliers, packing, perspectives, repeated_lines, repeated_strings, simhash, token_counts, weak_labels,
-                          weighted_sampling)
+from fareline.llm import (backoff_model, byte_bpe, outliers, packing, perspectives, repeated_lines, repeated_strings, simhash, spelling, text_tries,
+                          token_counts, weak_labels, weighted_sampling)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +78,18 @@ def byte_bpe_job(spark: SparkSession, folder: str) -> DataFrame:
     coded = byte_bpe.encode_decode(_documents(spark, folder), _tokenizer("byte_bpe_50k.tiktoken"))
     return coded.select(F.col("doc_id").cast("long").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def text_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a backoff model of the corpus, and under single words."""
+    return backoff_model.score_corpus(_documents(spark, folder))
+
+
+def filter_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes at each place of each order, per language."""
+    return text_tries.audit_orders(text_tries.failures(_documents(spark, folder)), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def spelling_variants_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Usual form of every word of the documents, which get known misspellings first."""
+    return spelling.group_variants(spelling.word_counts(_documents(spark, folder), every=97))
