@@ -23,11 +23,11 @@ from fareline.functions.codes import snake_case
 from fareline.operators.aggregates import share_where
 from fareline.operators.nested import nest_children, row_id, split_child_tables, unnest
 from fareline.session import table_path
-from fareline.sinks.tables import append_rows, read_table, replace_table
+from fareline.sinks.tables import append_rows, input_state, is_built_from, read_table, replace_table
 from fareline.sources.api import (
     extract_records, infer_records, latest_pages, page_records, read_offset_paged,
 )
-from fareline.sources.files import read_source
+from fareline.sources.files import read_source, table_file
 
 DEFAULT_CLOCK = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -49,7 +49,7 @@ def normalize_records(raw: DataFrame, key_order: list[str] | None, load_id: str)
 
 def load_records(spark: SparkSession, records: DataFrame, dataset: str, table: str, clock: dt.datetime,
                  keys: tuple[str, str] = ("page_number", "position"),
-                 types: dict[str, str] | None = None) -> tuple[DataFrame, str]:
+                 types: dict[str, str] | None = None, state: str = "") -> tuple[DataFrame, str]:
     """Land raw JSON ``records`` (ordered by ``keys``), infer their schema,
     normalize, replace ``dataset/table`` and append this load to
     ``dataset/_loads``.  Columns in ``types`` get that type, and are NULL when no
@@ -63,7 +63,7 @@ def load_records(spark: SparkSession, records: DataFrame, dataset: str, table: s
     if types:
         typed = [(F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()]
         rows = rows.select(*typed, *[c for c in rows.columns if c not in types])
-    replace_table(rows, f"{dataset}/{table}")
+    replace_table(rows, f"{dataset}/{table}", state=state)
     stored = read_table(spark, f"{dataset}/{table}")
     audit = stored.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(load_id).alias("load_id"), F.lit(table).alias("table_name"), "row_count",
@@ -73,11 +73,11 @@ def load_records(spark: SparkSession, records: DataFrame, dataset: str, table: s
 
 
 def ingest_api(spark: SparkSession, fetches: DataFrame, endpoint: str, dataset: str, table: str,
-               clock: dt.datetime, types: dict[str, str] | None = None) -> tuple[DataFrame, str]:
+               clock: dt.datetime, types: dict[str, str] | None = None, state: str = "") -> tuple[DataFrame, str]:
     """Replace ``dataset/table`` with the records of the latest good page
     fetches of ``endpoint`` and record the load."""
     records = page_records(latest_pages(fetches, endpoint))
-    return load_records(spark, records, dataset, table, clock, types=types)
+    return load_records(spark, records, dataset, table, clock, types=types, state=state)
 
 
 def ingest_offset_api(spark: SparkSession, url: str, dataset: str, table: str, clock: dt.datetime,
@@ -103,10 +103,19 @@ def api_trips(spark: SparkSession, sf_dir: str, clock: dt.datetime | None = None
     load id is the time of the load unless ``clock`` gives another."""
     clock = clock or dt.datetime.now(dt.timezone.utc)
     dataset = table_path(spark, sf_dir, "api_dataset")
-    stored, load_id = ingest_api(spark, read_source(spark, sf_dir, "api_pages"), "trips", dataset, "trips", clock, API_TRIP_TYPES)
+    state = input_state(spark, [table_file(sf_dir, "api_pages")])
+    stored, load_id = ingest_api(spark, read_source(spark, sf_dir, "api_pages"), "trips", dataset, "trips", clock, API_TRIP_TYPES, state)
     return stored, load_id, dataset
 
 
+def stored_api_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The API trips of the last load; loads them first only if pages were fetched since."""
+    path = f"{table_path(spark, sf_dir, 'api_dataset')}/trips"
+    if is_built_from(spark, path, input_state(spark, [table_file(sf_dir, "api_pages")])):
+        return read_table(spark, path)
+    return api_trips(spark, sf_dir)[0]
+
+
 def api_trips_ingest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the page-numbered trip API into the trips table (replaced per run), with row and load ids."""
     return api_trips(spark, sf_dir)[0]
@@ -121,32 +130,32 @@ def load_audit_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def api_date_span_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Earliest pickup and latest drop-off of the API trips."""
-    trips = api_trips_ingest_job(spark, sf_dir)
+    trips = stored_api_trips(spark, sf_dir)
     return trips.agg(F.min("trip_pickup_date_time").alias("start_date"),
                      F.max("trip_dropoff_date_time").alias("end_date"))
 
 
 def api_credit_share_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Percentage of API trips paid by card ('Credit' exactly); NULL without trips."""
-    trips = api_trips_ingest_job(spark, sf_dir)
+    trips = stored_api_trips(spark, sf_dir)
     return share_where(trips, F.coalesce(F.col("payment_type") == "Credit", F.lit(False)), "credit_card_pct")
 
 
 def api_total_tips_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sum of the API trips' tips."""
-    return api_trips_ingest_job(spark, sf_dir).agg(money_sum("tip_amt").alias("total_tips"))
+    return stored_api_trips(spark, sf_dir).agg(money_sum("tip_amt").alias("total_tips"))
 
 
 def api_trips_by_payment_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """API trips per payment type text (case kept), most first."""
-    trips = api_trips_ingest_job(spark, sf_dir)
+    trips = stored_api_trips(spark, sf_dir)
     return (trips.groupBy("payment_type").agg(F.count(F.lit(1)).alias("trip_count"))
             .orderBy(F.desc("trip_count"), F.asc_nulls_last("payment_type")))
 
 
 def api_avg_fare_by_passengers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trips and mean fare (two places) per passenger count of the API trips."""
-    trips = api_trips_ingest_job(spark, sf_dir)
+    trips = stored_api_trips(spark, sf_dir)
     return (trips.groupBy("passenger_count")
             .agg(F.count(F.lit(1)).alias("trips"), F.round(money_mean("fare_amt"), 2).alias("avg_fare"))
             .orderBy(F.asc_nulls_last("passenger_count")))

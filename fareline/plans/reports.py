@@ -21,7 +21,7 @@ from fareline.operators.aggregates import (
 )
 from fareline.operators.joins import join_lookup
 from fareline.operators.windows import moving_average, period_growth
-from fareline.plans.warehouse import MONTHLY_ZONE_REVENUE_SQL, build_mart
+from fareline.plans.warehouse import MONTHLY_ZONE_REVENUE_SQL, stored_mart
 from fareline.sources.files import external_table, read_source
 
 
@@ -418,7 +418,7 @@ def trips_in_period(mart: DataFrame, service_type: str, start: dt.date, end: dt.
 def trips_in_period_job(spark: SparkSession, sf_dir: str, service_type: str = "Green",
                         start: str = "2024-10-01", end: str = "2024-11-01") -> DataFrame:
     """Trips of one service over a range of months, from the mart."""
-    return trips_in_period(build_mart(spark, sf_dir), service_type,
+    return trips_in_period(stored_mart(spark, sf_dir), service_type,
                            dt.date.fromisoformat(start), dt.date.fromisoformat(end))
 
 
@@ -438,7 +438,7 @@ def top_revenue_zone(mart: DataFrame, service_type: str, year: int) -> DataFrame
 def top_revenue_zone_job(spark: SparkSession, sf_dir: str, service_type: str = "Green",
                          year: int = 2024) -> DataFrame:
     """Pickup zone with the highest yearly revenue of a service, from the mart."""
-    return top_revenue_zone(build_mart(spark, sf_dir), service_type, year)
+    return top_revenue_zone(stored_mart(spark, sf_dir), service_type, year)
 
 
 TOP_REVENUE_ZONE_SQL = f"""

@@ -24,8 +24,10 @@ from fareline.operators.dedup import keep_first
 from fareline.operators.joins import lookup_with_default
 from fareline.operators.quality import check_report, enforce
 from fareline.session import table_path
-from fareline.sinks.tables import max_value, newer_than_target, read_table, replace_keys, replace_table
-from fareline.sources.files import read_source
+from fareline.sinks.tables import (
+    input_state, is_built_from, max_value, newer_than_target, read_table, replace_keys, replace_table,
+)
+from fareline.sources.files import read_source, table_file
 
 MONEY_COLUMNS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
                  "ehail_fee", "improvement_surcharge", "total_amount"]
@@ -222,14 +224,27 @@ def build_fact(spark: SparkSession, sf_dir: str, full_refresh: bool = False) ->
     return read_table(spark, path).select(*FACT_COLUMNS)
 
 
+WAREHOUSE_SOURCES = ["yellow_trips", "green_trips", "payment_type_lookup", "taxi_zones"]
+
+
 def build_mart(spark: SparkSession, sf_dir: str, full_refresh: bool = False) -> DataFrame:
     """Rebuild the stored monthly revenue mart from the stored fact."""
     path = table_path(spark, sf_dir, "monthly_zone_revenue")
+    state = input_state(spark, [table_file(sf_dir, t) for t in WAREHOUSE_SOURCES])
     mart = monthly_zone_revenue(build_fact(spark, sf_dir, full_refresh))
-    replace_table(mart, path)
+    replace_table(mart, path, state=state)
     return read_table(spark, path).select(*mart.columns)
 
 
+def stored_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored monthly revenue mart, built first only if a source table has
+    changed since (or there is none)."""
+    path = table_path(spark, sf_dir, "monthly_zone_revenue")
+    if is_built_from(spark, path, input_state(spark, [table_file(sf_dir, t) for t in WAREHOUSE_SOURCES])):
+        return read_table(spark, path)
+    return build_mart(spark, sf_dir)
+
+
 def refresh_warehouse(spark: SparkSession, fact: DataFrame, fact_path: str, mart_path: str) -> DataFrame:
     """Replace the stored fact by ``fact`` and rebuild the mart from it.  Returns
     the trips stored before and after per service and month, which shows what

@@ -80,7 +80,7 @@ def source_tag(source_dir: str) -> str:
 
 # Layout version of the stored tables, sinks, checkpoints and models; a
 # change of layout gets a new folder instead of reading older state.
-STORAGE_VERSION = "1"
+STORAGE_VERSION = "2"
 
 # Optional session setting that gives a run its own set of stored tables
 # below the shared folder (tests and timing runs use a fresh one).

@@ -7,11 +7,18 @@ folder (which also cuts the lineage, so a lost executor never recomputes the
 whole merge), and then swapped in with a dynamic partition overwrite.
 Partitions that end up with no rows are overwritten with an empty file set.
 Other partitions' files are never rewritten.
+
+A full refresh writes a new build beside the old one, in a folder of its own
+below the table's.  Readers take the newest complete build, so results that
+were planned on an older one can still be read.  ``old_builds`` lists what a
+clean-up may delete once nobody reads it any more.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import time
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -23,6 +30,7 @@ from fareline.functions.timefns import ts_lit
 from fareline.session import storage_root
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+BUILD = "build-"
 
 
 def filesystem(spark: SparkSession, path: str):
@@ -36,8 +44,48 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _builds(spark: SparkSession, path: str) -> list[str]:
+    """Names of the table's complete builds, oldest first."""
+    fs, p = filesystem(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [x.getPath().getName() for x in fs.listStatus(p)]
+    return sorted(n for n in names if n.startswith(BUILD) and path_exists(spark, f"{path}/{n}/_SUCCESS"))
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The folder that holds the table's rows: its newest build, or its own
+    folder if it was never refreshed as a whole."""
+    builds = _builds(spark, path)
+    return f"{path}/{builds[-1]}" if builds else path
+
+
+def old_builds(spark: SparkSession, path: str) -> list[str]:
+    """Folders of replaced builds.  Results planned before the last refresh may still read them."""
+    return [f"{path}/{name}" for name in _builds(spark, path)[:-1]]
+
+
+def input_state(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A short mark of the files below ``paths``: their names, sizes and times of change."""
+    found = []
+    for path in paths:
+        fs, p = filesystem(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:12]
+
+
+def is_built_from(spark: SparkSession, path: str, state: str) -> bool:
+    """Whether the table's newest build was made from inputs in this ``input_state``."""
+    builds = _builds(spark, path)
+    return bool(builds) and builds[-1].split("-")[2] == state
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """A stored table exists once a write has committed to its folder."""
+    path = current_folder(spark, path)
     fs, p = filesystem(spark, path)
     if not fs.exists(p):
         return False
@@ -50,15 +98,23 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     reader = spark.read.option("mergeSchema", "true")
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(current_folder(spark, path))
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Discard the table's contents and write ``df`` (full refresh)."""
+def overwrite_folder(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Discard the files of ``folder`` and write ``df`` there."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(folder)
+
+
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), state: str = "") -> None:
+    """Make ``df`` the table's contents (full refresh).  ``state`` is the
+    ``input_state`` it was made from, so that a later run can tell whether to
+    build again."""
+    name = f"{BUILD}{time.time_ns():020d}-{state}-{uuid.uuid4().hex[:8]}"
+    overwrite_folder(df, f"{path}/{name}", partition_by)
 
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -66,13 +122,13 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(current_folder(df.sparkSession, path))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions that ``df`` has rows for."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
+       .partitionBy(*partition_by).parquet(current_folder(df.sparkSession, path)))
 
 
 def staging_folder(spark: SparkSession) -> str:
@@ -87,7 +143,7 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 def stage(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to ``folder`` and read it back: a durable lineage cut."""
-    replace_table(df, folder, partition_by)
+    overwrite_folder(df, folder, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
 
 
@@ -129,6 +185,7 @@ def _swap_in(spark: SparkSession, path: str, staged: DataFrame, partition_by: Se
     """Overwrite the affected partitions with ``staged``; affected
     partitions that ``staged`` has no rows for are emptied."""
     overwrite_partitions(staged, path, partition_by)
+    path = current_folder(spark, path)
     present = {tuple(r) for r in staged.select(*partition_by).distinct().collect()}
     data_schema = StructType([f for f in staged.schema.fields if f.name not in partition_by])
     for value in affected:
@@ -269,7 +326,7 @@ def create_table_as(df: DataFrame, name: str, partition_by: Sequence[str] = ())
 def export_tables(tables: dict[str, DataFrame], root: str) -> None:
     """Write every named table as Parquet under ``root/<name>``."""
     for name, df in tables.items():
-        replace_table(df, f"{root.rstrip('/')}/{name}")
+        overwrite_folder(df, f"{root.rstrip('/')}/{name}")
 
 
 def newer_than_target(spark: SparkSession, path: str, df: DataFrame, ts: str) -> DataFrame:

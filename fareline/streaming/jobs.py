@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 from fareline.functions.casts import money_sum, money_total
 from fareline.operators.windows import sessionize
 from fareline.session import table_path
-from fareline.sinks.tables import merge_by_key, read_table, replace_table, table_exists
+from fareline.sinks.tables import merge_by_key, overwrite_folder, read_table, table_exists
 from fareline.streaming.messages import (
     bad_messages, green_events, message_stream, read_messages, rides_events,
 )
@@ -124,7 +124,7 @@ def stream_running_counts_job(spark: SparkSession, sf_dir: str, trigger: str | N
     counts = running_counts(green_events(message_stream(spark, topic_glob(sf_dir))))
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch, sink)
+        overwrite_folder(batch, sink)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(replace)
     run(_start(writer, ckpt, trigger, "green_running_counts"), trigger)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fareline.plans import interval, layouts, warehouse
 from fareline.sinks.tables import (
-    merge_by_key, overwrite_listed_partitions, read_table, replace_interval, replace_keys, replace_table,
+    is_built_from, merge_by_key, old_builds, overwrite_listed_partitions, read_table, replace_interval, replace_keys, replace_table,
 )
 
 T = dt.datetime
@@ -188,3 +188,45 @@ def test_duplicate_check_passes_when_a_month_was_extracted_twice(spark, sf_dir):
     interval.stage_interval(spark, landed.unionByName(landed), payments, _folder(), report, start, dt.datetime(2024, 3, 1))
     found = {r["check_name"]: r["status"] for r in spark.read.parquet(report).collect()}
     assert found["trip_key_duplicates"] == "pass"
+
+
+def test_results_of_an_earlier_run_can_still_be_read(spark, sf_dir):
+    from fareline.plans.documents import api_total_tips_job, api_trips_ingest_job
+    from fareline.plans.reports import trips_in_period_job
+    from fareline.plans.warehouse import monthly_zone_revenue_job
+
+    mart, trips = monthly_zone_revenue_job(spark, sf_dir), api_trips_ingest_job(spark, sf_dir)
+    months, tips = trips_in_period_job(spark, sf_dir), api_total_tips_job(spark, sf_dir)
+    again = monthly_zone_revenue_job(spark, sf_dir), api_trips_ingest_job(spark, sf_dir)
+    assert mart.count() == again[0].count() > 0
+    assert trips.count() == again[1].count() > 0
+    assert months.first()[0] > 0 and tips.first()[0] > 0
+
+
+def test_a_refresh_keeps_the_old_build_and_says_what_it_was_made_from(spark, tmp_path):
+    path = str(tmp_path / "t")
+    replace_table(spark.range(3), path, state="one")
+    before = read_table(spark, path)
+    replace_table(spark.range(5), path, state="two")
+    assert (before.count(), read_table(spark, path).count()) == (3, 5)
+    assert is_built_from(spark, path, "two") and not is_built_from(spark, path, "one")
+    assert len(old_builds(spark, path)) == 1
+
+
+def test_reports_see_a_changed_feed_and_only_read_an_unchanged_one(spark, sf_dir, tmp_path):
+    from fareline.plans.layouts import partition_row_counts_job
+    from fareline.plans.warehouse import stored_mart
+
+    for name in ("yellow_trips", "green_trips", "taxi_zones", "payment_type_lookup"):
+        spark.read.parquet(f"{sf_dir}/{name}.parquet").limit(2000).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    folder = str(tmp_path)
+
+    def files(df):
+        return sorted(df.inputFiles())
+
+    assert partition_row_counts_job(spark, folder).agg(F.sum("row_count")).first()[0] == 2000
+    first = files(stored_mart(spark, folder))
+    assert files(stored_mart(spark, folder)) == first
+    spark.read.parquet(f"{sf_dir}/yellow_trips.parquet").limit(500).write.mode("append").parquet(f"{tmp_path}/yellow_trips.parquet")
+    assert partition_row_counts_job(spark, folder).agg(F.sum("row_count")).first()[0] == 2500
+    assert files(stored_mart(spark, folder)) != first
