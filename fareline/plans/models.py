@@ -10,13 +10,15 @@ the shared storage folder and loaded by the jobs that score with them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.casts import money_mean
 from fareline.ml import classification as clf
-from fareline.ml import clustering, recommend, regression
+from fareline.ml import clustering, demand, recommend, regression
 from fareline.ml.features import (
     CATEGORICAL, FEATURE_COLUMNS, NUMERIC, payment_rows, tip_features, with_row_split, zone_profiles,
 )
@@ -214,6 +216,13 @@ def zone_pair_recommender_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return recommend.recommend(zone_pair_split(spark, sf_dir))
 
 
+def zone_demand_forecast_job(spark: SparkSession, sf_dir: str, first_day: str = "2024-12-04") -> DataFrame:
+    """Forecast and actual daily pickups of every zone for the four weeks from ``first_day`` on."""
+    yellow = read_source(spark, sf_dir, "yellow_trips").select("PULocationID", F.col("tpep_pickup_datetime").alias("pickup"))
+    green = read_source(spark, sf_dir, "green_trips").select("PULocationID", F.col("lpep_pickup_datetime").alias("pickup"))
+    return demand.forecast_demand(yellow.unionByName(green), dt.date.fromisoformat(first_day))
+
+
 # ------------------------------------------------------- oracle SQL (DuckDB)
 
 TIP_FEATURES_SQL = """

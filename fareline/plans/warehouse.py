@@ -25,7 +25,8 @@ from fareline.operators.joins import lookup_with_default
 from fareline.operators.quality import check_report, enforce
 from fareline.session import table_path
 from fareline.sinks.tables import (
-    input_state, is_built_from, max_value, newer_than_target, read_table, replace_keys, replace_table,
+    input_state, is_built_from, max_value, merge_by_key, newer_than_target, overwrite_listed_partitions, read_table, remove_own_folder,
+    replace_keys, replace_table, stage, staging_folder,
 )
 from fareline.sources.files import read_source, table_file
 
@@ -263,6 +264,40 @@ def refresh_warehouse(spark: SparkSession, fact: DataFrame, fact_path: str, mart
         "service_type", "pickup_month", F.coalesce("trips_before", F.lit(0)).alias("trips_before"), "trips_after")
 
 
+def merge_changed(spark: SparkSession, fact_path: str, batch: DataFrame) -> list[dt.date | None]:
+    """Merge ``batch`` into the stored fact by ``trip_id`` and return the pickup
+    months in which that added or changed a trip.  Trips that are stored as they
+    are, are left alone, so a repeated merge changes no month."""
+    batch = batch.select(*FACT_COLUMNS)
+    folder = staging_folder(spark)
+    try:
+        mark = F.xxhash64(F.to_json(F.struct(*FACT_COLUMNS), {"ignoreNullFields": "false"}))
+        stored = read_table(spark, fact_path).select(F.col("trip_id").alias("_id"), mark.alias("_mark"))
+        new = batch.withColumn("mark", mark).join(stored, (F.col("trip_id") == F.col("_id")) & (F.col("mark") == F.col("_mark")), "left_anti")
+        changed = stage(_by_time(new.drop("mark")), folder)
+        months = [r[0] for r in changed.select("pickup_month").distinct().collect()]
+        if months:
+            merge_by_key(spark, fact_path, changed, ["trip_id"], ["pickup_month"], key_determines_partition=True)
+        return months
+    finally:
+        remove_own_folder(spark, folder)
+
+
+def refresh_mart(spark: SparkSession, fact_path: str, mart_path: str, months: Sequence[dt.date | None] | None = None) -> None:
+    """Sum the ``months`` of the stored fact again and replace them in the mart,
+    which is stored by month; other months' files stay.  Without ``months`` the whole mart is built."""
+    fact = read_table(spark, fact_path)
+    if months is None:
+        replace_table(monthly_zone_revenue(fact).repartitionByRange("revenue_month", "pickup_zone"), mart_path, ["revenue_month"])
+    elif months:
+        listed = [m for m in months if m is not None]
+        touched = F.col("pickup_month").isin(listed) if listed else F.lit(False)
+        if None in months:
+            touched = touched | F.col("pickup_month").isNull()
+        mart = monthly_zone_revenue(fact.where(touched)).repartitionByRange("revenue_month", "pickup_zone")
+        overwrite_listed_partitions(spark, mart_path, mart, ["revenue_month"], [(m,) for m in months])
+
+
 # ------------------------------------------------------------ query jobs
 
 def stage_green_trips_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ checkpoint below the shared storage folder, and writes to a sink table:
   pass-through rows, closed windows, closed sessions and quarantined
   messages;
 * upsert sinks (``foreachBatch`` with a keyed partition rewrite, so a
-  retried micro-batch leaves the same rows) for windows revised in place.
+  retried micro-batch leaves the same rows) for windows revised in place;
+  windows that take rides of any age are added up from stored sums.
 
 By default a job processes everything available and stops
 (``availableNow``); pass ``trigger="10 seconds"`` to keep it running with a
@@ -20,17 +21,21 @@ checkpoint.  Event time is an instant
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StructField, StructType, TimestampType
 
 from fareline.functions.casts import money_sum, money_total
+from fareline.functions.timefns import ts_lit
 from fareline.operators.windows import sessionize
 from fareline.session import table_path
-from fareline.sinks.tables import merge_by_key, overwrite_folder, read_table, table_exists
+from fareline.sinks.tables import merge_by_key, overwrite_folder, read_table, replace_table, table_exists
+from fareline.sources.files import read_source
+from fareline.streaming.batches import batch_folder, fold_batches, read_batches, write_batch
 from fareline.streaming.messages import (
     bad_messages, green_events, message_stream, read_messages, rides_events,
 )
@@ -143,22 +148,96 @@ def zone_revenue_windows(rides: DataFrame, size: str = "1 hour", watermark: str
             .select(F.col("w.start").alias("window_start"), "PULocationID", "num_trips", "total_revenue"))
 
 
+WINDOW_KEY = ["window_start", "PULocationID"]
+# Sums of one micro-batch; the amounts stay exact until they are added up.
+REVENUE_PARTS = StructType([StructField("window_start", TimestampType()), StructField("PULocationID", IntegerType()),
+                            StructField("window_date", DateType()), StructField("num_trips", LongType()),
+                            StructField("revenue", DecimalType(38, 3))])
+# After so many micro-batches their sums are added up into one.
+FOLD_EVERY = 100
+
+
+def revenue_parts(rides: DataFrame, size: str = "1 hour") -> DataFrame:
+    """Trips and exact revenue per window and location among ``rides``."""
+    events = rides.where(F.col("pickup_datetime").isNotNull())
+    return (events.groupBy(F.window("pickup_datetime", size).alias("w"), "PULocationID")
+            .agg(F.count(F.lit(1)).alias("num_trips"), money_total("total_amount").cast("decimal(38,3)").alias("revenue"))
+            .select(F.col("w.start").alias("window_start"), "PULocationID", F.to_date("w.start").alias("window_date"), "num_trips", "revenue"))
+
+
+def upsert_sums(parts: str, sink: str, size: str = "1 hour", finish: Callable[[DataFrame], DataFrame] = lambda windows: windows) -> Callable:
+    """``foreachBatch`` function that keeps all windows of ``sink`` right, however
+    late their rides come, and holds no state for them.
+
+    A micro-batch of rides stores its own sums under its batch id in ``parts``;
+    the windows that it touches are then added up over all batches and
+    upserted.  A repeated micro-batch overwrites its sums, so it adds nothing.
+    ``finish`` adds columns to the windows."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_batch(revenue_parts(batch, size), parts, "stream", batch_id)
+        touched = spark.read.schema(REVENUE_PARTS).parquet(batch_folder(parts, "stream", batch_id))
+        days = [r[0] for r in touched.select("window_date").distinct().collect()]
+        if not days:
+            return
+        keys = touched.select(*[F.col(k).alias(f"_{k}") for k in WINDOW_KEY])
+        same = F.col("window_start").eqNullSafe(F.col("_window_start")) & F.col("PULocationID").eqNullSafe(F.col("_PULocationID"))
+        windows = (read_batches(spark, parts, REVENUE_PARTS).where(F.col("window_date").isin(days)).join(keys, same, "left_semi")
+                   .groupBy(*WINDOW_KEY, "window_date")
+                   .agg(F.sum("num_trips").alias("num_trips"), F.sum("revenue").cast("double").alias("total_revenue")))
+        merge_by_key(spark, sink, finish(windows), WINDOW_KEY, ["window_date"], key_determines_partition=True)
+        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+            fold_batches(spark, parts, "stream", REVENUE_PARTS, [*WINDOW_KEY, "window_date"],
+                         {"num_trips": F.sum("num_trips"), "revenue": F.sum("revenue").cast("decimal(38,3)")})
+    return write
+
+
 def stream_zone_revenue_windows_job(spark: SparkSession, sf_dir: str, trigger: str | None = None,
                                     policy: str = "correct") -> DataFrame:
     """Hourly trips and revenue per pickup location, upserted by key.
-    ``policy='correct'``: late rides always revise their window (state is
-    kept for every window); ``policy='drop'``: a 5-second watermark drops
-    rides behind it and releases old windows' state."""
+    ``policy='correct'``: late rides always revise their window, from stored
+    sums and without streaming state; ``policy='drop'``: a 5-second watermark
+    drops rides behind it and releases old windows' state."""
     if policy not in ("correct", "drop"):
         raise ValueError(f"unknown lateness policy {policy!r}")
     name = "rides_zone_revenue" if policy == "correct" else "rides_zone_revenue_drop"
     sink, ckpt = _paths(spark, sf_dir, name)
-    windows = zone_revenue_windows(rides_events(message_stream(spark, topic_glob(sf_dir))),
-                                   watermark=None if policy == "correct" else WATERMARK)
-    windows = windows.withColumn("window_date", F.to_date("window_start"))
-    run(upsert_to_table(windows, sink, ckpt, name, ["window_start", "PULocationID"], ["window_date"], trigger),
-        trigger)
-    return _read_sink(spark, sink, ["window_start", "PULocationID", "num_trips", "total_revenue"], windows)
+    rides = rides_events(message_stream(spark, topic_glob(sf_dir)))
+    windows = zone_revenue_windows(rides, watermark=WATERMARK).withColumn("window_date", F.to_date("window_start"))
+    if policy == "correct":
+        run(_start(rides.writeStream.foreachBatch(upsert_sums(f"{sink}_sums", sink)), ckpt, trigger, name), trigger)
+    else:
+        run(upsert_to_table(windows, sink, ckpt, name, WINDOW_KEY, ["window_date"], trigger), trigger)
+    return _read_sink(spark, sink, [*WINDOW_KEY, "num_trips", "total_revenue"], windows)
+
+
+def usual_trips(trips: DataFrame, end: dt.datetime, ts: str = "tpep_pickup_datetime", weeks: int = 13) -> DataFrame:
+    """Mean trips per location, weekday and hour of the day over the ``weeks`` before ``end``."""
+    past = trips.where((F.col(ts) >= ts_lit(end - dt.timedelta(weeks=weeks))) & (F.col(ts) < ts_lit(end)) & F.col("PULocationID").isNotNull())
+    return (past.groupBy(F.col("PULocationID").alias("_location"), F.weekday(ts).alias("_weekday"), F.hour(ts).alias("_hour"))
+            .agg((F.count(F.lit(1)) / weeks).alias("usual_trips")))
+
+
+def with_surge(windows: DataFrame, usual: DataFrame) -> DataFrame:
+    """Hourly ``windows`` with a location, their ``usual_trips`` and how many times as many there are."""
+    same = ((F.col("PULocationID") == F.col("_location")) & (F.weekday("window_start") == F.col("_weekday"))
+            & (F.hour("window_start") == F.col("_hour")))
+    found = windows.where(F.col("PULocationID").isNotNull()).join(usual, same, "left").drop("_location", "_weekday", "_hour")
+    return found.withColumn("usual_trips", F.coalesce("usual_trips", F.lit(0.0))).withColumn(
+        "surge_factor", F.when(F.col("usual_trips") > 0, F.col("num_trips") / F.col("usual_trips")))
+
+
+def stream_surge_factors_job(spark: SparkSession, sf_dir: str, history_end: str = "2024-10-01", trigger: str | None = None) -> DataFrame:
+    """Hourly rides per location as they stream in, against the usual trips at that weekday and hour."""
+    name = f"rides_surge_{history_end}"
+    sink, ckpt = _paths(spark, sf_dir, name)
+    history = table_path(spark, sf_dir, f"usual_trips_{history_end}")
+    replace_table(usual_trips(read_source(spark, sf_dir, "yellow_trips"), dt.datetime.fromisoformat(history_end)), history)
+    usual = read_table(spark, history)
+    rides = rides_events(message_stream(spark, topic_glob(sf_dir)))
+    write = upsert_sums(f"{sink}_sums", sink, finish=lambda windows: with_surge(windows, usual))
+    run(_start(rides.writeStream.foreachBatch(write), ckpt, trigger, name), trigger)
+    return _read_sink(spark, sink, [*WINDOW_KEY, "num_trips", "usual_trips", "surge_factor"], with_surge(zone_revenue_windows(rides), usual))
 
 
 def zone_counts(green: DataFrame, size: str = "5 minutes", watermark: str = WATERMARK) -> DataFrame:
@@ -329,10 +408,6 @@ def busiest_window_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def publish_trips_job(spark: SparkSession, sf_dir: str, month: str = "2024-10") -> DataFrame:
     """Publish a month of green trips as unkeyed JSON messages to the
     green-trips message folder, then read them back parsed."""
-    import datetime as dt
-
-    from fareline.functions.timefns import ts_lit
-    from fareline.sources.files import read_source
     from fareline.streaming.messages import GREEN_SCHEMA, green_payloads, publish_to_folder
 
     start = dt.datetime.fromisoformat(month + "-01")
@@ -385,6 +460,15 @@ _REVENUE_WINDOWS = """
 
 STREAM_ZONE_REVENUE_WINDOWS_SQL = _WELL_FORMED + _REVENUE_WINDOWS + "SELECT * FROM w"
 
+STREAM_SURGE_FACTORS_SQL = _WELL_FORMED + _REVENUE_WINDOWS + """
+, u AS (SELECT PULocationID AS loc, isodow(tpep_pickup_datetime) AS d, hour(tpep_pickup_datetime) AS h, count(*) / 13.0 AS usual
+        FROM yellow_trips WHERE tpep_pickup_datetime >= TIMESTAMP '2024-10-01' - INTERVAL 91 DAY
+          AND tpep_pickup_datetime < TIMESTAMP '2024-10-01' GROUP BY 1, 2, 3)
+SELECT window_start, PULocationID, num_trips, CAST(coalesce(usual, 0) AS DOUBLE) AS usual_trips, CAST(num_trips / usual AS DOUBLE) AS surge_factor
+FROM w LEFT JOIN u ON PULocationID = loc AND isodow(window_start) = d AND hour(window_start) = h
+WHERE PULocationID IS NOT NULL
+"""
+
 WINDOW_TOTALS_SQL = _WELL_FORMED + _REVENUE_WINDOWS + """
 SELECT window_start, count(DISTINCT PULocationID) AS locations, CAST(sum(num_trips) AS BIGINT) AS trips,
        CAST(round(sum(CAST(total_revenue AS DECIMAL(18,3))), 2) AS DOUBLE) AS revenue

@@ -17,8 +17,9 @@ from pyspark.sql.types import (
     DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
-from fareline.functions.timefns import format_text, millis_to_instant, parse_text_utc
+from fareline.functions.timefns import format_text, millis_to_instant, parse_text_utc, ts_lit
 from fareline.session import apply_job_conf
+from fareline.sinks.tables import filesystem
 
 RIDES = "rides"
 GREEN = "green-trips"
@@ -105,23 +106,40 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
+def first_start(spark: SparkSession, checkpoint: str, start_from) -> dt.datetime | None:
+    """The instant from which the stream with this ``checkpoint`` reads, None for
+    the earliest message.  It is settled at the first start and kept in a file
+    beside the checkpoint, so 'latest' means the same after a restart."""
+    fs, p = filesystem(spark, f"{checkpoint.rstrip('/')}_start")
+    if not fs.exists(p):
+        if start_from == "latest":
+            start_from = dt.datetime.now(dt.timezone.utc)
+        text = "earliest" if start_from in (None, "earliest") else start_from.isoformat()
+        out = fs.create(p, False)
+        out.write(bytearray(text.encode()))
+        out.close()
+    stored = spark.read.text(p.toString()).first()[0]
+    return None if stored == "earliest" else dt.datetime.fromisoformat(stored)
+
+
 def message_stream(spark: SparkSession, path_glob: str, max_files_per_trigger: int | None = None,
-                   start_from=None) -> DataFrame:
+                   start_from=None, checkpoint: str | None = None) -> DataFrame:
     """The landed topic files as an unbounded stream (new files matching
-    ``path_glob`` are picked up as they land).  ``start_from`` applies to
-    the first start only (a restart resumes from its checkpoint): None or
-    'earliest' reads every file, 'latest' only files that land from now on,
-    and an instant skips files landed before it."""
-    if start_from == "latest":
-        start_from = dt.datetime.now(dt.timezone.utc)
+    ``path_glob`` are picked up as they land).  ``start_from`` is None or
+    'earliest' for every message, or an instant or 'latest' (now) for those
+    that arrive at or after it.  With the stream's ``checkpoint`` it counts for
+    the first start only, which 'latest' needs."""
     apply_job_conf(spark)
+    if checkpoint is not None:
+        start_from = first_start(spark, checkpoint, start_from)
+    elif start_from == "latest":
+        raise ValueError("a stream from the latest message needs its checkpoint")
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(path_glob)
     if start_from not in (None, "earliest"):
-        stream = stream.where(F.col("_metadata.file_modification_time") >= F.lit(start_from))
-        stream = stream.select(*MESSAGE_SCHEMA.fieldNames())
+        stream = stream.where(F.col("arrival_time") >= ts_lit(start_from))
     return stream
 
 

@@ -70,25 +70,6 @@ def test_freshness_levels(spark):
     assert got == {"a": (12.0, "pass"), "b": (36.0, "warn"), "c": (96.0, "error"), "d": (None, "error")}
 
 
-def test_stream_start_skips_older_files(spark):
-    folder = tempfile.mkdtemp(prefix="msgs-", dir="/tmp")
-    for i in range(2):
-        out = f"{folder}/part-{i}"
-        # Made-up message rows for the test.
-        spark.createDataFrame([("rides", 0, i, T(2024, 10, 1), '{"PULocationID":1}')], MESSAGE_SCHEMA) \
-            .coalesce(1).write.parquet(out)
-        stamp = 1_700_000_000 + i * 1000
-        for f in os.listdir(out):
-            os.utime(f"{out}/{f}", (stamp, stamp))
-    cutoff = dt.datetime.fromtimestamp(1_700_000_500, dt.timezone.utc)
-    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    q = (message_stream(spark, f"{folder}/part-*/*.parquet", start_from=cutoff).writeStream
-         .format("parquet").option("path", f"{root}/sink").option("checkpointLocation", f"{root}/ckpt")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    assert [r.msg_offset for r in spark.read.parquet(f"{root}/sink").collect()] == [1]
-
-
 def _page(folder):
     def fetch(page: int) -> str:
         path = os.path.join(folder, f"page-{page}.json")

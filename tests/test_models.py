@@ -4,6 +4,7 @@ laws, k-means laws, and the approximate aggregates' error bounds."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -211,3 +212,32 @@ def test_every_pickup_zone_gets_five_recommendations(spark, sf_dir):
     per_zone = {r["PULocationID"]: r["count"] for r in models.zone_pair_recommender_job(spark, sf_dir).groupBy("PULocationID").count().collect()}
     assert set(per_zone) == {r[0] for r in split.select("PULocationID").distinct().collect()}
     assert set(per_zone.values()) == {5}
+
+
+def test_demand_forecast_learns_from_earlier_trips_only(spark, sf_dir):
+    from fareline.ml.demand import HORIZON, forecast_demand
+
+    first = dt.date(2024, 12, 4)
+    trips = spark.read.parquet(f"{sf_dir}/yellow_trips.parquet").select("PULocationID", F.col("tpep_pickup_datetime").alias("pickup"))
+    rows = forecast_demand(trips, first).collect()
+    zones = trips.where((F.col("pickup") < F.lit(first)) & F.col("PULocationID").isNotNull()).select("PULocationID").distinct().count()
+    assert len(rows) == len({(r.PULocationID, r.forecast_date) for r in rows}) == HORIZON * zones
+    within = trips.where((F.to_date("pickup") >= F.lit(first)) & (F.to_date("pickup") <= F.lit(dt.date(2024, 12, 31))))
+    known = within.join(trips.where(F.col("pickup") < F.lit(first)).select("PULocationID").distinct(), "PULocationID").count()
+    assert sum(r.actual_trips for r in rows) == known
+    error = [sum((getattr(r, c) - r.actual_trips) ** 2 for r in rows) for c in ("forecast_trips", "baseline_trips")]
+    assert error[0] <= error[1]
+    without = forecast_demand(trips.where(F.col("pickup") < F.lit(first)), first)
+    assert {(r.PULocationID, r.forecast_date): r.forecast_trips for r in without.collect()} == {
+        (r.PULocationID, r.forecast_date): r.forecast_trips for r in rows}
+
+
+def test_demand_forecast_of_few_trips(spark):
+    from fareline.ml.demand import forecast_demand
+
+    # Made-up trips: one zone with a trip long ago, one without any before the first day.
+    trips = spark.createDataFrame([(7, dt.datetime(2020, 1, 1)), (8, dt.datetime(2024, 1, 3)), (None, dt.datetime(2023, 1, 1)), (7, None)],
+                                  "PULocationID long, pickup timestamp_ntz")
+    rows = forecast_demand(trips, dt.date(2024, 1, 2)).collect()
+    assert len(rows) == 28 and {(r.PULocationID, r.baseline_trips, r.forecast_trips) for r in rows} == {(7, 0, 0.0)}
+    assert forecast_demand(trips.limit(0), dt.date(2024, 1, 2)).count() == 0

@@ -118,3 +118,26 @@ def test_pages_after_an_empty_one_count(spark):
 
     pages = spark.createDataFrame([(1, '[{"a":1}]'), (2, "[]"), (3, '[{"a":2},{"a":3}]')], "page_number long, body string")
     assert sorted((r["page_number"], r["position"]) for r in page_records(pages).collect()) == [(1, 0), (3, 0), (3, 1)]
+
+
+def test_peak_overlap_equals_looking_at_every_instant(spark):
+    import datetime as dt
+    import random
+
+    from fareline.operators.windows import peak_overlap
+
+    # Made-up intervals: some over midnight, some for days, some empty or backwards, some without a key or an end.
+    rng, first = random.Random(3), dt.datetime(2024, 1, 1)
+    rows = []
+    for _ in range(300):
+        a = first + dt.timedelta(minutes=30 * rng.randrange(48 * 4))
+        rows.append((rng.choice([1, 2, None]), a, rng.choice([None, a, a - dt.timedelta(hours=1), *[a + dt.timedelta(minutes=30 * rng.randrange(1, 150)) for _ in range(6)]])))
+    found = {(r.k, r.day): (r.peak, r.peak_at) for r in
+             peak_overlap(spark.createDataFrame(rows, "k int, a timestamp_ntz, b timestamp_ntz"), "k", "a", "b").collect()}
+    good = [(k, a, b) for k, a, b in rows if b is not None and b > a]
+    wanted = {}
+    for k, day in {(k, a.date()) for k, a, _ in good}:
+        midnight = dt.datetime.combine(day, dt.time())
+        counts = [(sum(x == k and a <= t < b for x, a, b in good), t) for t in (midnight + dt.timedelta(minutes=30 * i) for i in range(48))]
+        wanted[k, day] = max(counts, key=lambda c: (c[0], -c[1].timestamp()))
+    assert found == wanted

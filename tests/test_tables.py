@@ -230,3 +230,24 @@ def test_reports_see_a_changed_feed_and_only_read_an_unchanged_one(spark, sf_dir
     spark.read.parquet(f"{sf_dir}/yellow_trips.parquet").limit(500).write.mode("append").parquet(f"{tmp_path}/yellow_trips.parquet")
     assert partition_row_counts_job(spark, folder).agg(F.sum("row_count")).first()[0] == 2500
     assert files(stored_mart(spark, folder)) != first
+
+
+def test_only_months_with_changed_trips_are_summed_again(spark, sf_dir):
+    from fareline.plans import warehouse
+
+    root = tempfile.mkdtemp(prefix="mart-", dir="/tmp")
+    fact_path, mart_path = f"{root}/fact", f"{root}/mart"
+    fact = warehouse._fact_from_source(spark, sf_dir).cache()
+    late = F.coalesce(F.to_date("pickup_datetime") == F.lit(dt.date(2024, 6, 15)), F.lit(False))
+    replace_table(warehouse._by_time(fact.where(~late)), fact_path, ["pickup_month"])
+    warehouse.refresh_mart(spark, fact_path, mart_path)
+    before = set(read_table(spark, mart_path).inputFiles())
+    # Most rows of the batch are stored already and touch nothing.
+    assert warehouse.merge_changed(spark, fact_path, fact) == [dt.date(2024, 6, 1)]
+    warehouse.refresh_mart(spark, fact_path, mart_path, [dt.date(2024, 6, 1)])
+    after = set(read_table(spark, mart_path).inputFiles())
+    assert before != after and all("revenue_month=2024-06-01" in f for f in before ^ after)
+    mart = warehouse.monthly_zone_revenue(fact)
+    stored = read_table(spark, mart_path).select(*mart.columns)
+    assert stored.exceptAll(mart).count() == mart.exceptAll(stored).count() == 0
+    assert warehouse.merge_changed(spark, fact_path, fact) == []
