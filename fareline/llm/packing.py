@@ -13,31 +13,48 @@ from pyspark.sql import functions as F
 
 from fareline.llm.tables import for_python, stored
 
-# Ids of words seen so far, per worker process and tokenizer file.
-_WORDS: dict[str, dict[bytes, bytes]] = {}
+# Ids of words seen lately and before that, per worker process and tokenizer file.
+_WORDS: dict[str, list[dict[bytes, bytes]]] = {}
 _MODELS: dict[str, object] = {}
 CACHED_WORDS = 1 << 18
+MARK = "|"  # a token of its own wherever it stands between blanks
 
 
-def token_bytes(texts: list[str | None], model_path: str) -> list[bytes]:
-    """Token ids of each text as little-endian unsigned 32-bit numbers.
-
-    The tokenizer drops white space and never joins across it, so a text's ids
-    are those of its words in turn; each worker encodes a word once."""
+def encoded_words(words: list[bytes], model_path: str) -> Iterator[tuple[bytes, bytes]]:
+    """Every word with its token ids.  Hundreds are encoded as one text, in which
+    a mark between blanks tells them apart; words that hold the mark are encoded alone."""
     if model_path not in _MODELS:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         _MODELS[model_path] = Tokenizer.from_file(model_path)
-    known = _WORDS.setdefault(model_path, {})
+    model = _MODELS[model_path]
+    mark = model.encode(MARK, add_special_tokens=False).ids[0]
+    plain = [w for w in words if MARK.encode() not in w]
+    groups = [plain[at:at + 500] for at in range(0, len(plain), 500)] + [[w] for w in words if MARK.encode() in w]
+    texts = [f" {MARK} ".join(w.decode() for w in group) for group in groups]
+    for group, found in zip(groups, model.encode_batch_fast(texts, add_special_tokens=False)):
+        ids = np.array(found.ids, dtype="<u4")
+        raw, cuts = ids.tobytes(), np.flatnonzero(ids == mark) if len(group) > 1 else np.empty(0, np.int64)
+        starts, ends = [0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), len(raw)]
+        yield from ((w, raw[a:b]) for w, a, b in zip(group, starts, ends, strict=True))
+
+
+def token_bytes(texts: list[str | None], model_path: str) -> list[bytes]:
+    """Token ids of each text as little-endian unsigned 32-bit numbers.
+
+    The tokenizer drops white space and never joins across it, so a text's ids
+    are those of its words in turn.  Each worker remembers the words of late; when
+    they get too many, those that are used again are kept and the others go."""
     split = [t.encode("utf-8", "replace").split() if t else [] for t in texts]
-    new = list({w for words in split for w in words}.difference(known))
-    if len(known) + len(new) > CACHED_WORDS:
-        known.clear()
-        new = list({w for words in split for w in words})
-    for at in range(0, len(new), 10_000):
-        part = new[at:at + 10_000]
-        encoded = _MODELS[model_path].encode_batch([w.decode() for w in part], add_special_tokens=False)
-        known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(part, encoded))
+    used = set().union(*split)
+    memory = _WORDS.setdefault(model_path, [{}, {}])
+    if len(memory[0]) + len(used.difference(memory[0])) > CACHED_WORDS // 2:
+        memory[:] = {}, memory[0]
+    known, older = memory
+    new = used.difference(known)
+    again = new.intersection(older)
+    known.update((w, older[w]) for w in again)
+    known.update(encoded_words(list(new - again), model_path))
     return [b"".join(map(known.__getitem__, words)) for words in split]
 
 

@@ -237,3 +237,16 @@ def test_token_counts_equal_the_model(docs, empty):
         text = (PASSAGE if r["doc_id"] is None else TEXTS[r["doc_id"]]) or ""
         assert (r["n_bytes"], r["n_tokens"]) == (len(text.encode()), len(spm.encode(text))), r["doc_id"]
     assert token_counts.count_tokens(empty, model("piece_bpe_32k.model")).count() == 0
+
+
+def test_token_ids_of_texts_survive_a_full_memory(monkeypatch):
+    from tokenizers import Tokenizer
+    path = model("word_bpe_49k.json")
+    plain = Tokenizer.from_file(path)
+    monkeypatch.setattr(packing, "CACHED_WORDS", 300)
+    monkeypatch.setattr(packing, "_WORDS", {})
+    odd = ["a|b | || c", "|", "it's we'll 'tis 12ab ́x é |́", "  x y ​", "ÀÉ ŒUVRE ı İ ß"]
+    for texts in (TEXTS, odd, TEXTS[::-1], odd):
+        wanted = [np.array(plain.encode(t or "", add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
+        assert packing.token_bytes(texts, path) == wanted
+        assert len(packing._WORDS[path]) == 2
