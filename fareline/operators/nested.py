@@ -1,11 +1,5 @@
 """Nested data: documents with arrays of structs, and their relational
-form (a parent table plus one child table per list, linked by row ids).
-
-Nesting caps the size of a document: a key with more than ``max_items``
-rows is spread over several parts by a hash of the row, so a key holding a
-large share of the data never becomes one giant array in one task.  Each
-part is a separate document (``part`` 0, 1, ...), sorted on its own.
-"""
+form (a parent table plus one child table per list, linked by row ids)."""
 
 from __future__ import annotations
 
@@ -17,36 +11,23 @@ from pyspark.sql.types import ArrayType, StructType
 
 from fareline.functions.codes import snake_case
 
-MAX_ITEMS = 100_000
-
 
 def nest_children(df: DataFrame, keys: Sequence[str], fields: Sequence[str], order: Sequence[str],
-                  name: str = "items", count_name: str = "item_count", max_items: int = MAX_ITEMS) -> DataFrame:
+                  name: str = "items", count_name: str = "item_count", parts: int = 64) -> DataFrame:
     """One document per key holding its rows as an array of structs sorted
     by ``order`` (ascending, NULLs last, ties by the remaining fields).
 
-    Rows are counted per key first (a partial aggregate); a key with more
-    than ``max_items`` rows is spread over ``ceil(n / max_items)`` parts by
-    a hash of the row, so every collected array stays bounded and a hot key
-    is gathered by several tasks.  Smaller keys form one document, part 0."""
+    The rows of a key are first gathered in up to ``parts`` arrays by a hash, so a
+    busy key is collected by many tasks; only joining and sorting those is left to
+    the one that writes the document, which has to hold it whole anyway."""
     sort_cols = [*order, *[f for f in fields if f not in order]]
-    rows = df.select(*keys, *fields)
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    counts = counts.where(F.col("__n") > max_items).select(
-        *[F.col(k).alias(f"__k_{k}") for k in keys], F.ceil(F.col("__n") / max_items).alias("__parts"))
-    match = None
-    for k in keys:
-        cond = F.col(k).eqNullSafe(F.col(f"__k_{k}"))
-        match = cond if match is None else match & cond
-    tagged = rows.join(counts, match, "left")
-    part = F.when(F.col("__parts").isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*[F.col(f) for f in fields]), F.col("__parts")))
-    tagged = tagged.withColumn("part", part.cast("int")).select(*keys, "part", *fields)
     # NULL sort values sort last: each key is (is-null flag, value).
     item = F.struct(*[x for c in sort_cols for x in (F.col(c).isNull().alias(f"__null_{c}"), F.col(c).alias(c))])
-    docs = tagged.groupBy(*keys, "part").agg(F.array_sort(F.collect_list(item)).alias("__items"))
+    part = F.pmod(F.xxhash64(*fields), F.lit(parts))
+    gathered = df.select(*keys, *fields).groupBy(*keys, part.alias("__part")).agg(F.collect_list(item).alias("__items"))
+    docs = gathered.groupBy(*keys).agg(F.array_sort(F.flatten(F.collect_list("__items"))).alias("__items"))
     items = F.transform("__items", lambda x: F.struct(*[x[f].alias(f) for f in fields]))
-    return docs.select(*keys, "part", F.size("__items").alias(count_name), items.alias(name))
+    return docs.select(*keys, F.size("__items").alias(count_name), items.alias(name))
 
 
 def unnest(df: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:

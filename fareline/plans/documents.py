@@ -196,7 +196,7 @@ def split_child_tables_job(spark: SparkSession, sf_dir: str, clock: dt.datetime
     """Parent ``zone_days`` and child ``zone_days__trips`` tables written
     under the documents dataset; returns the child table."""
     docs = stored_zone_days(spark, sf_dir)
-    docs = docs.withColumn("_row_id", row_id("PULocationID", "pickup_date", "part"))
+    docs = docs.withColumn("_row_id", row_id("PULocationID", "pickup_date"))
     tables = split_child_tables(docs, "zone_days")
     dataset = table_path(spark, sf_dir, "documents_dataset")
     load_id = load_id_of(clock)

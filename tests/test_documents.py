@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from fareline.operators.nested import nest_children, split_child_tables, unnest
@@ -44,27 +45,23 @@ def test_latest_good_fetch_wins(spark):
     assert recs == ['{"A":1}', '{"A":2}', '{"A":4}', '{"A":5}']
 
 
-def test_nest_unnest_round_trip_and_parts(spark):
-    rows = [(1, i % 3, float(i)) for i in range(10)] + [(2, None, None), (2, None, None)]
-    df = spark.createDataFrame(rows, "k int, a int, b double")
-    docs = nest_children(df, ["k"], ["a", "b"], ["a", "b"], max_items=4)
-    parts = docs.where("k = 1").collect()
-    assert sum(r.item_count for r in parts) == 10 and {r.part for r in parts} <= {0, 1, 2}
-    for r in parts:
-        keys = [(x.a is None, x.a, x.b is None, x.b) for x in r.items]
-        assert keys == sorted(keys)
-    assert docs.where("k = 2").first().part == 0
-    flat = unnest(docs, "items", ["k"])
-    assert sorted(map(tuple, flat.collect()), key=str) == sorted(rows, key=str)
-    whole = nest_children(df, ["k"], ["a", "b"], ["a", "b"]).where("k = 1").first()
-    assert [(x.a, x.b) for x in whole.items][:4] == [(0, 0.0), (0, 3.0), (0, 6.0), (0, 9.0)]
+@pytest.mark.parametrize("parts", [1, 3, 64])
+def test_nesting_gives_one_sorted_document_per_key(spark, parts):
+    rows = [(1, i % 3, float(i)) for i in range(100)] + [(1, None, 2.0), (2, None, None), (2, None, None), (None, 5, 1.0)]
+    df = spark.createDataFrame(rows, "k int, a int, b double").repartition(5)
+    docs = nest_children(df, ["k"], ["a", "b"], ["a", "b"], parts=parts)
+    found = {r.k: [tuple(x) for x in r["items"]] for r in docs.collect()}
+    assert docs.count() == len(found) == 3
+    for k, items in found.items():
+        assert items == sorted(((a, b) for key, a, b in rows if key == k), key=lambda x: (x[0] is None, x[0] or 0, x[1] is None, x[1] or 0))
+    assert sorted(map(tuple, unnest(docs, "items", ["k"]).collect()), key=str) == sorted(rows, key=str)
 
 
 def test_child_tables_rebuild_documents(spark, sf_dir):
     docs = documents.stored_zone_days(spark, sf_dir)
     from fareline.operators.nested import row_id
 
-    keyed = docs.withColumn("_row_id", row_id("PULocationID", "pickup_date", "part"))
+    keyed = docs.withColumn("_row_id", row_id("PULocationID", "pickup_date"))
     tables = split_child_tables(keyed, "zone_days")
     assert set(tables) == {"zone_days", "zone_days__trips"}
     child = tables["zone_days__trips"]
