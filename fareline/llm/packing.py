@@ -11,10 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.tables import for_python, stored
+from fareline.llm.tables import for_python, stored, worker_memory
 
-# Ids of words seen lately and before that, per worker process and tokenizer file.
-_WORDS: dict[str, list[dict[bytes, bytes]]] = {}
 _MODELS: dict[str, object] = {}
 CACHED_WORDS = 1 << 18
 MARK = "|"  # a token of its own wherever it stands between blanks
@@ -47,7 +45,7 @@ def token_bytes(texts: list[str | None], model_path: str) -> list[bytes]:
     they get too many, those that are used again are kept and the others go."""
     split = [t.encode("utf-8", "replace").split() if t else [] for t in texts]
     used = set().union(*split)
-    memory = _WORDS.setdefault(model_path, [{}, {}])
+    memory = worker_memory("packing").setdefault(model_path, [{}, {}])  # lately and before that
     if len(memory[0]) + len(used.difference(memory[0])) > CACHED_WORDS // 2:
         memory[:] = {}, memory[0]
     known, older = memory

@@ -32,3 +32,15 @@ def for_python(df: DataFrame, *columns) -> DataFrame:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
     ship_library(spark)
     return df.select(*columns)
+
+
+_MEMORY: dict[str, dict] = {}
+
+
+def worker_memory(operator: str) -> dict:
+    """What the worker process remembers for ``operator``.  Workers outlive a step,
+    so the memory of any other operator is dropped first."""
+    if operator not in _MEMORY:
+        _MEMORY.clear()
+        _MEMORY[operator] = {}
+    return _MEMORY[operator]

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.tables import for_python
+from fareline.llm.tables import for_python, worker_memory
 
 SYMBOLS = "#*$%&|<>"
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
@@ -26,7 +26,6 @@ ENDS = (".", "!", "?", ":", ";", '"', ")")
 LABELLERS = 7
 BUCKETS = 1 << 15
 CACHED_WORDS = 1 << 18
-_BUCKETS_OF: dict[str, tuple[int, int]] = {}
 SHAPES = str.maketrans({**{c: "A" for c in map(chr, range(65, 91))}, **{c: "a" for c in map(chr, range(97, 123))},
                         **{c: "0" for c in "0123456789"}})
 
@@ -85,14 +84,15 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, tolerance: flo
 def buckets(text: str | None) -> np.ndarray:
     """Hashed features of a text: each word, its shape (``Of%%%`` is ``Aa%``),
     and a mark for each word that repeats the one before."""
-    if len(_BUCKETS_OF) > CACHED_WORDS:
-        _BUCKETS_OF.clear()
+    known = worker_memory("classifier")
+    if len(known) > CACHED_WORDS:
+        known.clear()
     words, out, before = text.split() if text else [], [], None
     for w in words:
-        pair = _BUCKETS_OF.get(w)
+        pair = known.get(w)
         if pair is None:
             shape = "".join(k for k, _ in groupby(w.translate(SHAPES)) if k < "\x80")
-            pair = _BUCKETS_OF[w] = (crc32(w.lower().encode()) % BUCKETS, crc32(b"\0" + shape.encode()) % BUCKETS)
+            pair = known[w] = (crc32(w.lower().encode()) % BUCKETS, crc32(b"\0" + shape.encode()) % BUCKETS)
         out += pair
         if w == before:
             out.append(0)
@@ -100,13 +100,11 @@ def buckets(text: str | None) -> np.ndarray:
     return np.array(out, dtype=np.int64)
 
 
-def train_scorer(texts: list[str], good: np.ndarray, steps: int = 300, rate: float = 1.0) -> np.ndarray:
-    """Weights of a logistic scorer, the last one its constant: feature shares
-    of the texts against posterior labels, by full-batch adaptive steps."""
-    found = [buckets(t) for t in texts]
-    row = np.repeat(np.arange(len(found)), [len(x) for x in found])
-    keys, column = np.unique(np.concatenate([*found, np.empty(0, np.int64)]) + row * BUCKETS, return_counts=True)
-    row, bucket = np.divmod(keys, BUCKETS)
+def train_scorer(found: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray, steps: int = 300, rate: float = 1.0) -> np.ndarray:
+    """Weights of a logistic scorer, the last one its constant: the features of each
+    text and their counts against posterior labels, by full-batch adaptive steps."""
+    row = np.repeat(np.arange(len(found)), [len(x) for x, _ in found])
+    bucket, column = (np.concatenate([*x, np.empty(0, np.int64)]).astype(np.int64) for x in (zip(*found) if found else ((), ())))
     value = column / np.maximum(1, np.bincount(row, column, len(found)))[row]
     weights, past = np.zeros(BUCKETS + 1), np.full(BUCKETS + 1, 1e-8)
     for _ in range(steps):
@@ -142,10 +140,19 @@ def classify_quality(docs: DataFrame, sample_rows: int = 5_000, threshold: float
     posterior = {r["votes"]: float(g) for r, g in zip(counted, good)}
 
     share = min(1.0, sample_rows / max(1, sum(r["n"] for r in counted)))
+
+    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.unique(buckets(t), return_counts=True) for t in batch["text"]]
+            yield pd.DataFrame({"mark": batch["mark"], "votes": [pattern_of(t) for t in batch["text"]],
+                                "buckets": [x for x, _ in found], "counts": [n for _, n in found]})
+
+    # The driver gets at most BUCKETS numbers per text, however long the text is.
     chosen = (docs.select("text", F.xxhash64("text").alias("mark")).where("text is not null")
-              .where(F.pmod("mark", F.lit(1 << 20)) < int(share * (1 << 20)) + 1).dropDuplicates(["mark"]).orderBy("mark").collect())
-    texts = [r["text"] for r in chosen]
-    weights = train_scorer(texts, np.array([posterior[pattern_of(t)] for t in texts]))
+              .where(F.pmod("mark", F.lit(1 << 20)) < int(share * (1 << 20)) + 1))
+    chosen = (for_python(chosen, "mark", "text").mapInPandas(features, "mark long, votes string, buckets array<int>, counts array<int>")
+              .dropDuplicates(["mark"]).orderBy("mark").toPandas())
+    weights = train_scorer(list(zip(chosen["buckets"], chosen["counts"])), np.array([posterior[v] for v in chosen["votes"]]))
     shared = spark.sparkContext.broadcast((weights, posterior))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -11,9 +11,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from fareline.llm import (byte_bpe, components, outliers, packing, perspectives, repeated_lines, repeated_strings, simhash,
-                          token_counts, weak_labels, weighted_sampling)
+                          tables, token_counts, weak_labels, weighted_sampling)
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string"
 RANDOM = random.Random(5)
@@ -244,9 +246,18 @@ def test_token_ids_of_texts_survive_a_full_memory(monkeypatch):
     path = model("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
     monkeypatch.setattr(packing, "CACHED_WORDS", 300)
-    monkeypatch.setattr(packing, "_WORDS", {})
+    tables.worker_memory("another operator")
     odd = ["a|b | || c", "|", "it's we'll 'tis 12ab ́x é |́", "  x y ​", "ÀÉ ŒUVRE ı İ ß"]
     for texts in (TEXTS, odd, TEXTS[::-1], odd):
         wanted = [np.array(plain.encode(t or "", add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
         assert packing.token_bytes(texts, path) == wanted
-        assert len(packing._WORDS[path]) == 2
+        assert sum(map(len, tables.worker_memory("packing")[path])) < 2 * len(set(" ".join(t or "" for t in TEXTS + odd).split()))
+
+
+def test_pipeline_stages_keep_the_users_columns(spark, docs):
+    table = docs.withColumn("n_chars", F.length("text").cast("long")).withColumn("_key", F.lit("own")).withColumn("removed", F.lit(7))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, table, "")
+        assert found.schema.names == table.schema.names, name
+        assert {(r["kept"], r["_key"], r["removed"]) for r in found.collect()} <= {("mine", "own", 7), (None, "own", 7)}, name
+        assert stage(spark, table.limit(0), "").count() == 0, name
