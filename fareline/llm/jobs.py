@@ -58,8 +58,8 @@ def repeated_strings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Byte spans removed from every document because their sentence occurs earlier."""
-    cut = repeated_lines.remove_repeated_lines(_documents(spark, folder).select("doc_id", "text"), unit="sentence")
+    """Byte spans removed from every document because their lines, or passages of whole sentences, occur earlier."""
+    cut = repeated_lines.remove_repeated_lines(_documents(spark, folder).select("doc_id", "text"), {"line": 20, "sentence": 30})
     return cut.select("doc_id", "n_bytes", "n_removed", "removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 

@@ -19,8 +19,9 @@ shares a string.
 
 *Hot strings.*  Minimizers that a sample finds in many documents (a licence
 line with different text around it) would gather most documents in one group.
-Their windows are routed one by one, by their own digest.  The sample only
-decides on the route; either one is exact.
+Their windows are routed one by one, by their own digest, after each task has
+settled its own repeats.  The sample only decides on the route; either one is
+exact.
 """
 
 from __future__ import annotations
@@ -43,8 +44,8 @@ FLUSH = 3 << 20        # bytes of text packed at once
 GROUP_BYTES = 8 << 20  # text bytes per group of blocks
 BASE = 0x9E3779B97F4A7C15 | 1
 _POWERS: list[np.ndarray] = []
-BLOCK = np.dtype([("seed", "<u4"), ("doc", "<i8"), ("mark", "<u2"), ("start", "<i8"), ("windows", "<u2")])
-WINDOW = np.dtype([("digest", "<u8", 2), ("doc", "<i8"), ("mark", "<u2"), ("start", "<i8")])
+BLOCK = np.dtype([("seed", "<u4"), ("doc", "<i8"), ("mark", "<i8"), ("start", "<i8"), ("windows", "<u2")])
+WINDOW = np.dtype([("digest", "<u8", 2), ("doc", "<i8"), ("mark", "<i8"), ("start", "<i8")])
 
 
 def _powers() -> list[np.ndarray]:
@@ -133,21 +134,26 @@ def later_windows(blocks: np.ndarray, texts: list[bytes], length: int) -> tuple[
 
 
 def _spans(doc: np.ndarray, mark: np.ndarray, start: np.ndarray, windows: np.ndarray, length: int) -> pd.DataFrame:
-    return pd.DataFrame({"doc": doc.astype(np.int64), "mark": mark.astype(np.int32), "start": start.astype(np.int64),
+    return pd.DataFrame({"doc": doc.astype(np.int64), "mark": mark.astype(np.int64), "start": start.astype(np.int64),
                          "stop": start.astype(np.int64) + windows + length - 1})
 
 
+def first_and_later(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``WINDOW`` rows at the first place of their digest, and the others."""
+    rows = windows[np.lexsort((windows["start"], windows["doc"], windows["digest"][:, 1], windows["digest"][:, 0]))]
+    new = np.r_[True, (rows["digest"][1:] != rows["digest"][:-1]).any(axis=1)]
+    first = rows[np.flatnonzero(new)][np.cumsum(new) - 1]
+    late = (rows["doc"] != first["doc"]) | (rows["start"] != first["start"])
+    return rows[~late], rows[late]
+
+
 def _match(kind_blobs: list[tuple[int, bytes]], length: int) -> Iterator[pd.DataFrame]:
     """Removed spans of one group."""
     unpack = zstandard.ZstdDecompressor().decompress
     digests = [np.frombuffer(unpack(b), dtype=WINDOW) for kind, b in kind_blobs if kind]
     if digests:
-        rows = np.concatenate(digests)
-        rows = rows[np.lexsort((rows["start"], rows["doc"], rows["digest"][:, 1], rows["digest"][:, 0]))]
-        new = np.r_[True, (rows["digest"][1:] != rows["digest"][:-1]).any(axis=1)]
-        first = rows[np.flatnonzero(new)][np.cumsum(new) - 1]
-        late = rows[(rows["doc"] != first["doc"]) | (rows["start"] != first["start"])]
-        yield _spans(late["doc"], late["mark"], late["start"], 1, length)
+        _, late = first_and_later(np.concatenate(digests))
+        yield _merged(late["doc"], late["mark"], late["start"], length)
     firsts: dict[bytes, int] = {}
     heads, texts = [], []
     for kind, blob in kind_blobs:
@@ -246,7 +252,8 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
                 d = hashlib.blake2b(texts[i][k:k + length], digest_size=16).digest()
                 windows.append((np.frombuffer(d, "<u8"), doc, mark, start + k))
         if windows:
-            windows = np.array(windows, dtype=WINDOW)
+            windows, later = first_and_later(np.array(windows, dtype=WINDOW))
+            spans.append(_merged(later["doc"], later["mark"], later["start"], length))
             to = (windows["digest"][:, 0] % np.uint64(groups)).astype(np.int64)
             for g in np.unique(to).tolist():
                 out.append((g, 1, compress(windows[to == g].tobytes())))
@@ -258,10 +265,9 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
             part = kept[by[a:b]]
             raw = len(part).to_bytes(4, "little") + heads[part].tobytes() + b"".join([texts[i] for i in part.tolist()])
             out.append((int(to[by[a]]), 0, compress(raw)))
-        packed = pd.DataFrame(out, columns=["group", "kind", "blob"])
-        for s in spans:
-            packed = pd.concat([packed, s.assign(group=np.arange(len(s)) % groups, kind=2)], ignore_index=True)
-        yield packed
+        # Numbers in every row: a missing one would turn keys into floats, which are too short for them.
+        packed = pd.DataFrame(out, columns=["group", "kind", "blob"]).assign(doc=0, mark=0, start=0, stop=0)
+        yield pd.concat([packed, *[s.assign(group=np.arange(len(s)) % groups, kind=2, blob=None) for s in spans]], ignore_index=True)
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         heads, texts, held = [], [], 0
@@ -287,8 +293,8 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         done = group.loc[~blobs, ["doc", "mark", "start", "stop"]]
         return pd.concat([done, *found], ignore_index=True).astype("int64")
 
-    routed = rows.mapInPandas(route, "group int, kind int, blob binary, doc long, mark int, start long, stop long")
-    return routed.groupBy("group").applyInPandas(match, "doc long, mark int, start long, stop long")
+    routed = rows.mapInPandas(route, "group int, kind int, blob binary, doc long, mark long, start long, stop long")
+    return routed.groupBy("group").applyInPandas(match, "doc long, mark long, start long, stop long")
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -16,7 +16,7 @@ def _doc(id_col: str) -> Column:
 
 def _mark(text_col: str) -> Column:
     """Tells apart different texts under one id."""
-    return F.coalesce(F.xxhash64(text_col).bitwiseAND(0xFFFF).cast("int"), F.lit(0))
+    return F.xxhash64(text_col)
 
 
 def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

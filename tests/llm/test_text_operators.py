@@ -187,21 +187,34 @@ def test_packing_is_whole_gapless_and_tight(docs, empty):
     assert packing.pack(empty, model("word_bpe_49k.json")).count() == 0
 
 
-def test_repeated_lines_stay_once(docs, empty):
+def test_repeated_lines_equal_brute_force(spark, docs, empty):
+    """All runs of whole lines or sentences are compared, not only the shortest."""
+    pool = [sentence(n) for n in (2, 3, 4, 6, 9, 12, 25)]
+    for unit, least, ends in (("line", 8, "\n"), ("sentence", 20, "\n ")):
+        texts = [[s + RANDOM.choice(ends) for s in RANDOM.choices(pool, k=RANDOM.randint(0, 9))] for _ in range(150)]
+        runs = [(tuple(t.split() for t in text[a:b]), i, a, b) for i, text in enumerate(texts)
+                for a in range(len(text)) for b in range(a + 1, len(text) + 1)
+                if len("".join(text[a:b]).split()) >= min(least, len("".join(text).split()))]
+        firsts: dict[str, tuple[int, int]] = {}
+        gone = {(i, k) for run, i, a, b in runs if firsts.setdefault(str(run), (i, a)) != (i, a) for k in range(a, b)}
+        table = spark.createDataFrame([(i, "".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(5)
+        for r in repeated_lines.remove_repeated_lines(table, {unit: least}).collect():
+            assert bytes(r["kept"]).decode() == "".join(s for k, s in enumerate(texts[r["doc_id"]]) if (r["doc_id"], k) not in gone)
     cut = {r["doc_id"]: r for r in repeated_lines.remove_repeated_lines(docs).collect()}
-    assert bytes(cut[4]["kept"]) == BASE.encode() and cut[5]["kept"] == b"" and 0 < len(cut[6]["kept"]) < 200
+    assert bytes(cut[4]["kept"]) == BASE.encode() and cut[5]["kept"] == b"" and 0 < len(cut[6]["kept"]) < len(BASE.encode())
     for r in cut.values():
         raw = (r["text"] or "").encode()
         assert r["n_removed"] == sum(s["stop"] - s["start"] for s in r["removed"]) == len(raw) - len(r["kept"])
     assert repeated_lines.remove_repeated_lines(empty).count() == 0
 
 
-def test_repeats_of_short_sentences_are_removed(spark):
-    short = " ".join(f"{WORDS[i]} {WORDS[i + 1]}." for i in range(0, 60, 2))
-    rows = [(0, short), (1, short), (2, f"New here. {short} Quite other end."), (3, "Ha ha."), (4, "Ha ha."), (5, f"Ha ha. {sentence(9)}")]
-    cut = {r["doc_id"]: bytes(r["kept"]).decode() for r in repeated_lines.remove_repeated_lines(
-        spark.createDataFrame(rows, "doc_id long, text string"), unit="sentence").collect()}
-    assert cut == {0: short, 1: "", 2: "New here. Quite other end.", 3: "Ha ha.", 4: "", 5: rows[5][1]}
+def test_texts_without_ids_get_their_own_cuts(spark):
+    """Every second text repeats itself; the others repeat nothing and stay whole."""
+    rows = [(None, " ".join([f"{i} {sentence(25)}"] * (1 + i % 2))) for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for cut in (repeated_strings.remove_repeated_strings(table), repeated_lines.remove_repeated_lines(table, {"sentence": 20})):
+        whole = {r["text"] for r in cut.where("n_removed = 0").collect()}
+        assert {t for i, (_, t) in enumerate(rows) if i % 2 == 0} <= whole
 
 
 def test_simhash_groups_equal_brute_force(spark, docs, empty):
