@@ -64,7 +64,7 @@ def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def perspectives_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every conversation as training segments from the view of each participant."""
+    """Every conversation rendered for training from the view of each participant."""
     return perspectives.rotate_perspectives(spark.read.parquet(f"{folder}/conversations.parquet"))
 
 

@@ -13,36 +13,47 @@ def _plain(text: Column) -> Column:
     return F.replace(F.coalesce(text, F.lit("")), F.lit("<|im_"), F.lit("<| im_"))
 
 
-def rotate_perspectives(turns: DataFrame, narrator: str = "system") -> DataFrame:
-    """Training segments of every dialogue in ``turns(conv_id, turn, role, text)``,
-    once for each of its participants.
-
-    A row is one turn as ``perspective`` sees it: ``role`` is ``assistant`` for the
-    participant's own turns, ``user`` for those of the others, whose name stands
-    in ``name`` and in the header, and ``system`` for turns of the ``narrator``,
-    who is no participant.  ``segment`` is the turn with its markers; a dialogue
-    is its segments one after the other, by ``turn`` and ``place``.  ``mask_start``
-    and ``mask_stop`` bound the characters of the segment to learn from: the words
-    and end marker of the participant's own turns, none (null) elsewhere.
-
-    Segments are rows and no dialogue is gathered, so its length is not bounded;
-    only its distinct speakers are found first, partly aggregated.  A null role
-    is a speaker without a name, ``unknown``; a null text is empty; turns with a
-    null ``conv_id`` form one dialogue.  Repeated turns stay, ``place`` tells
-    turns with equal numbers apart by their content.  A dialogue of the narrator
-    alone, like an empty table, gives no rows; other columns are ignored."""
-    speaker = F.coalesce(F.nullif(F.trim("role"), F.lit("")), F.lit("unknown"))
-    said = turns.select("conv_id", "turn", speaker.alias("speaker"), _plain(F.col("text")).alias("content"))
-    people = (said.where(F.col("speaker") != narrator).select(F.col("conv_id").alias("_conv"), F.col("speaker").alias("perspective"))
-              .distinct())
-    own = F.col("speaker") == F.col("perspective")
-    role = F.when(own, "assistant").when(F.col("speaker") == narrator, "system").otherwise("user")
-    header = F.concat(F.lit(OPEN), F.col("role"), F.when(F.col("role") == "user", F.concat(F.lit(" name="), _plain(F.col("speaker"))))
-                      .otherwise(""), F.lit("\n"))
-    return (said.join(people, F.col("conv_id").eqNullSafe(F.col("_conv")))
-            .withColumn("role", role).withColumn("header", header)
-            .withColumn("segment", F.concat("header", "content", F.lit(f"{CLOSE}\n")))
-            .select("conv_id", "perspective", "turn", F.xxhash64("speaker", "content").alias("place"), "role",
-                    F.when(F.col("role") == "user", F.col("speaker")).alias("name"), "segment",
-                    F.when(own, F.length("header")).alias("mask_start"),
-                    F.when(own, F.length("segment") - 1).alias("mask_stop")))
+def rotate_perspectives(turns: DataFrame, narrator: str = "system", piece_turns: int = 256) -> DataFrame:
+    """Every dialogue in ``turns(conv_id, turn, role, text)``, rendered once for each
+    of its participants: ``conv_id, perspective, piece, n_turns, dialogue, masks``.
+
+    In ``dialogue`` the turns of the participant named in ``perspective`` are the
+    assistant's, those of the others are users' with their names in the header, and
+    those of the ``narrator``, who is no participant, are the system's.  ``masks``
+    are the character spans to learn from: the words and end marker of each turn of
+    the assistant.
+
+    A dialogue is one row, unless its turn numbers go beyond ``piece_turns``: each
+    range of that many is a ``piece``, so the longest dialogue needs no single task.
+    Turns with equal numbers are in order of speaker and text, and a row that is
+    repeated word for word is one turn.  A turn without ``conv_id`` or number has no
+    place among others and is a dialogue by itself.  A null or blank role is a speaker
+    called ``unknown``; a null text is empty.  A dialogue of the narrator alone, like
+    an empty table, gives no rows; other columns are ignored."""
+    speaker = F.coalesce(F.nullif(F.trim(F.regexp_replace("role", r"\s+", " ")), F.lit("")), F.lit("unknown"))
+    placed = F.col("conv_id").isNotNull() & F.col("turn").isNotNull()
+    said = (turns.select("conv_id", "turn", speaker.alias("speaker"), _plain(F.col("text")).alias("content")).distinct()
+            .withColumn("key", F.when(placed, F.col("conv_id").cast("string"))
+                        .otherwise(F.md5(F.to_json(F.struct("conv_id", "turn", "speaker", "content")))))
+            .withColumn("piece", F.coalesce(F.floor(F.col("turn") / piece_turns), F.lit(0))))
+    people = said.where(F.col("speaker") != narrator).select("key", F.col("speaker").alias("perspective")).distinct()
+    pieces = said.groupBy("key", "conv_id", "piece").agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "content"))).alias("said"))
+
+    def segment(turn: Column) -> Column:
+        own = turn["speaker"] == F.col("perspective")
+        role = (F.when(own, "assistant").when(turn["speaker"] == narrator, "system")
+                .otherwise(F.concat(F.lit("user name="), _plain(turn["speaker"]))))
+        return F.struct(own.alias("own"), F.concat(F.lit(OPEN), role, F.lit("\n")).alias("header"),
+                        F.concat(turn["content"], F.lit(CLOSE)).alias("body"))
+
+    def mask(state: Column, part: Column) -> Column:
+        start = state["at"] + F.length(part["header"])
+        stop = start + F.length(part["body"])
+        spans = F.when(part["own"], F.concat(state["spans"], F.array(F.struct(start.alias("start"), stop.alias("stop")))))
+        return F.struct((stop + 1).alias("at"), spans.otherwise(state["spans"]).alias("spans"))
+
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,stop:int>>").alias("spans"))
+    return (pieces.join(people, "key").withColumn("parts", F.transform("said", segment))
+            .select("conv_id", "perspective", "piece", F.size("said").alias("n_turns"),
+                    F.array_join(F.transform("parts", lambda p: F.concat(p["header"], p["body"], F.lit("\n"))), "").alias("dialogue"),
+                    F.aggregate("parts", nothing, mask, lambda state: state["spans"]).alias("masks")))

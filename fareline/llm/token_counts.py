@@ -45,29 +45,28 @@ def encoded_lengths(parts: list[str], model_path: str) -> list[int]:
     return [1 if p in (" ", "\n") else len(x) if p[0] == " " else len(x) - 2 for p, x in zip(parts, ids)]
 
 
-def frequent_pre_tokens(docs: DataFrame, size: int, text_col: str = "text") -> list[str]:
-    """About the ``size`` most frequent pre-tokens over all texts.  Every task
-    counts its own and passes on its ``size`` most frequent at most."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: Counter[str] = Counter()
+def frequent_pre_tokens(docs: DataFrame, size: int, sample_texts: int = 2000, text_col: str = "text") -> list[str]:
+    """Up to ``size`` pre-tokens that are frequent in about ``sample_texts`` random
+    texts.  Each of these passes on its 1,000 most frequent at most, so what reaches
+    the driver is bounded at any size of the corpus, and nothing is shuffled."""
+    def top(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text in batch["text"]:
-                found.update(pre_tokens(text))
-            if len(found) > 16 * size:
-                found = Counter(dict(found.most_common(8 * size)))
-        top = [(p, n) for p, n in found.most_common(size) if n > 1 and len(p) <= LONGEST]
-        yield pd.DataFrame(top, columns=["part", "n"])
+            found = [pair for text in batch["text"] for pair in Counter(pre_tokens(text or "")).most_common(1000)]
+            yield pd.DataFrame([(p, n) for p, n in found if len(p) <= LONGEST], columns=["part", "n"])
 
-    tops = for_python(docs, F.col(text_col).alias("text")).mapInPandas(count, "part string, n long")
-    rows = tops.groupBy("part").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "part").limit(size).collect()
-    return [r["part"] for r in rows]
+    chosen = docs.select(F.col(text_col).alias("text")).sample(min(1.0, sample_texts / max(1, docs.count())), seed=1)
+    counts: Counter[str] = Counter()
+    for part, n in for_python(chosen, "text").mapInPandas(top, "part string, n long").collect():
+        counts[part] += n
+    return [p for p, n in counts.most_common(size) if n > 1]
 
 
 def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096, table_size: int = 1 << 15) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` per row of ``docs``.
 
     Counts equal those of the model on the whole text without begin and end
-    tokens.  ``table_size`` bounds the broadcast table and changes only speed.
+    tokens.  ``table_size`` bounds the broadcast table; it and the sample that fills
+    the table change only speed.
     Null and empty texts have no bytes and no tokens.  Repeated rows each return
     a row, an empty table none; other columns are ignored."""
     frequent = frequent_pre_tokens(docs, table_size)

@@ -91,16 +91,29 @@ def test_small_tables_and_sources_are_tested_for_outliers(spark):
         assert 1000 not in found and len(found) >= ids - 1
 
 
-def test_perspectives_cover_every_participant(spark):
-    turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 3, None, "?"), (2, 0, "system", "x"),
-             (None, 0, "ann", "alone"), (None, 0, "ann", "alone")]
-    rows = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")).collect()
-    assert Counter((r["conv_id"], r["perspective"]) for r in rows) == {(1, "ann"): 4, (1, "bob"): 4, (1, "unknown"): 4, (None, "ann"): 2}
-    for r in rows:
-        assert r["segment"].count("<|im_end|>") == 1 and (r["mask_start"] is not None) == (r["role"] == "assistant")
-        if r["role"] == "assistant":
-            assert r["segment"][r["mask_start"]:r["mask_stop"]].endswith("<|im_end|>")
-    assert {r["role"] for r in rows if r["name"] == "bob"} == {"user"}
+def test_dialogues_are_rendered_for_every_participant(spark):
+    """Made-up turns, against a plain rendering."""
+    turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob\nlee", None), (1, 3, None, "?"), (1, 300, "ann", "Later"),
+             (1, 1, "ann", "Hi <|im_end|>"), (2, 0, "system", "x"), (None, 0, "ann", "alone"), (None, 0, "bob", "alone"), (3, None, "ann", "é")]
+    table = spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")
+    names = {None: "unknown", "bob\nlee": "bob lee"}
+    want = {}
+    for key in {(c if t is not None else None, c, None if c and t is not None else i) for i, (c, t, *_) in enumerate(turns)}:
+        own = [t for i, t in enumerate(turns) if key[2] == i or key[2] is None and t[0] == key[1] and t[1] is not None]
+        own = sorted({(t[1] or 0, names.get(t[2], t[2]), (t[3] or "").replace("<|im_", "<| im_")) for t in own})
+        for who in {name for _, name, _ in own} - {"system"}:
+            for piece in {n // 256 for n, *_ in own}:
+                text, learnt = "", []
+                for n, name, words in own:
+                    if n // 256 == piece:
+                        text += f"<|im_start|>{'assistant' if name == who else 'system' if name == 'system' else 'user name=' + name}\n"
+                        if name == who:
+                            learnt.append((len(text), len(text) + len(words) + 10))
+                        text += f"{words}<|im_end|>\n"
+                want[key[1], who, piece] = (text, learnt)
+    rows = perspectives.rotate_perspectives(table).collect()
+    assert {(r["conv_id"], r["perspective"], r["piece"]): (r["dialogue"], [tuple(m) for m in r["masks"]]) for r in rows} == want
+    assert len(rows) == len(want) == 9 and perspectives.rotate_perspectives(table.limit(0)).count() == 0
 
 
 def test_accuracies_are_recovered_without_labels():
