@@ -245,14 +245,18 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         spans.append(_spans(heads["doc"][late], heads["mark"][late], heads["start"][late], heads["windows"][late], length))
         kept = np.sort(np.array([*firsts.values(), *repeats], dtype=np.int64))
         common = np.isin(heads["seed"][kept], hot.value)
-        windows = []
-        for i in kept[common].tolist():
-            doc, mark, start = heads["doc"][i], heads["mark"][i], heads["start"][i]
-            for k in range(heads["windows"][i]):
-                d = hashlib.blake2b(texts[i][k:k + length], digest_size=16).digest()
-                windows.append((np.frombuffer(d, "<u8"), doc, mark, start + k))
-        if windows:
-            windows, later = first_and_later(np.array(windows, dtype=WINDOW))
+        ahead = heads[kept[common]]
+        if len(ahead):
+            # Flat arrays: an object per window would take ten times the memory.
+            counts, digests = ahead["windows"].astype(np.int64), bytearray()
+            for text, n in zip([texts[i] for i in kept[common].tolist()], counts.tolist()):
+                for k in range(n):
+                    digests += hashlib.blake2b(text[k:k + length], digest_size=16).digest()
+            windows = np.zeros(counts.sum(), dtype=WINDOW)
+            windows["digest"] = np.frombuffer(digests, dtype="<u8").reshape(-1, 2)
+            windows["doc"], windows["mark"] = np.repeat(ahead["doc"], counts), np.repeat(ahead["mark"], counts)
+            windows["start"] = np.repeat(ahead["start"] - np.cumsum(counts) + counts, counts) + np.arange(len(windows))
+            windows, later = first_and_later(windows)
             spans.append(_merged(later["doc"], later["mark"], later["start"], length))
             to = (windows["digest"][:, 0] % np.uint64(groups)).astype(np.int64)
             for g in np.unique(to).tolist():
