@@ -63,6 +63,22 @@ def test_byte_bpe_equals_the_reference_encoder_and_round_trips(docs, empty):
     assert byte_bpe.encode_decode(empty, path).count() == 0
 
 
+def test_very_long_words_are_encoded_in_little_time():
+    import tiktoken
+    ranks = byte_bpe.read_ranks(model("byte_bpe_50k.tiktoken"))
+    encoder = tiktoken.Encoding("own", pat_str=r"\S+|\s+", mergeable_ranks=ranks, special_tokens={})
+    # Made-up words; the first would take hours if time grew with the square of its length.
+    for word in ["".join(RANDOM.choices("aehinorst", k=300_000)), "q" * 5001, "日本é" * 300, *WORDS]:
+        assert byte_bpe.word_ids(word.encode(), ranks) == encoder.encode_ordinary(word)
+
+
+def test_words_survive_a_full_memory_of_ids():
+    ranks = byte_bpe.read_ranks(model("byte_bpe_50k.tiktoken"))
+    memory = [{}, {}]
+    for text in TEXTS:
+        assert byte_bpe.token_ids(text, ranks, memory, 20) == byte_bpe.token_ids(text, ranks, [{}, {}], 1 << 18)
+
+
 def test_text_counts():
     assert outliers.text_counts(None) == outliers.text_counts("") == (0,) * 7
     n_words, chars, symbols, dup_lines, repeated, *_ = outliers.text_counts("a b c\nx #é\na b c\n\n\na b c")
