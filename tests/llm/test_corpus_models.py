@@ -112,6 +112,17 @@ def test_rare_words_and_shards_keep_the_scores_proper(docs, rows, monkeypatch):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+@pytest.mark.parametrize("frequent", [1, 300])
+def test_scores_do_not_depend_on_which_words_are_frequent(docs, rows, monkeypatch, frequent):
+    monkeypatch.setattr(backoff_model, "FREQUENT", frequent)
+    monkeypatch.setattr(backoff_model, "BLOCK", 2000)
+    monkeypatch.setattr(backoff_model, "SHARD", 1000)
+    found = [(r["doc_id"], r["n_tokens"], r["n_known"], r["train_tokens"], r["base_score"], r["score"]) for r in backoff_model.score_corpus(docs).collect()]
+    for a, b in zip(by_text(found), by_text(backoff_scores(rows)), strict=True):
+        assert a[:4] == b[:4]
+        assert a[4:] == pytest.approx(b[4:], rel=1e-9)
+
+
 def test_backoff_model_of_an_empty_table(empty):
     assert backoff_model.score_corpus(empty).collect() == []
 
