@@ -168,6 +168,25 @@ def test_fingerprint_likeness_estimates_jaccard(spark, docs, empty):
     assert weighted_sampling.compare_with_edits(empty).count() == 0
 
 
+def test_fingerprints_do_not_copy_every_word_for_every_sample(spark):
+    text = " ".join(f"w{i}" for i in range(5000))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        signed = weighted_sampling.paired_signatures(spark.createDataFrame([(1, text, text)], "id long, a string, b string"), ["id"])
+        (row,) = signed.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(row["sig_a"]) == weighted_sampling.SAMPLES and row["sig_a"] == row["sig_b"]
+    nodes, rows = [signed._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        nodes.extend(node.children().apply(k) for k in range(node.children().size()))
+        if node.nodeName() == "Generate":
+            rows.append(node.metrics().apply("numOutputRows").value())
+    assert rows and 5000 <= max(rows) <= 3 * 5000
+
+
 def test_repeated_strings_equal_brute_force(docs, empty):
     seen, want = {}, {}
     order = [(None, PASSAGE), *enumerate(TEXTS)]
