@@ -9,7 +9,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
+import zstandard
 
 from pyspark.sql import functions as F
 
@@ -218,6 +220,20 @@ def test_frequent_minimizers_take_the_other_route(spark):
         assert r["n_removed"] == len(gone)
 
 
+def test_only_texts_with_an_equal_window_are_sorted(monkeypatch):
+    """Texts around one common minimizer that have no other string in common are not compared further."""
+    seed = b"the same twenty-four byte"[:repeated_strings.SEED]
+    texts = [f"{i:038d}".encode() + seed + f"{i:038d}".encode() for i in range(50)] + [b"a" * 38 + seed + b"b" * 39, b"c" + b"a" * 37 + seed + b"b" * 39]
+    heads = np.zeros(len(texts), dtype=repeated_strings.BLOCK)
+    heads["doc"], heads["windows"] = np.arange(len(texts)), [len(t) - 99 for t in texts]
+    blob = zstandard.ZstdCompressor().compress(len(texts).to_bytes(4, "little") + heads.tobytes() + b"".join(texts))
+    compared, match = [], repeated_strings.later_windows
+    monkeypatch.setattr(repeated_strings, "later_windows", lambda blocks, found, length: compared.extend(found) or match(blocks, found, length))
+    spans = pd.concat(repeated_strings._match([(0, blob)], 100))
+    assert compared == texts[-2:]
+    assert spans.to_numpy().tolist() == [[51, 0, 1, 101]]
+
+
 def test_packing_is_whole_gapless_and_tight(docs, empty):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(model("word_bpe_49k.json"))
