@@ -14,6 +14,7 @@ from fareline.plans import interval, layouts, warehouse
 from fareline.sinks.tables import (
     is_built_from, merge_by_key, old_builds, overwrite_listed_partitions, read_table, replace_interval, replace_keys, replace_table,
 )
+from fareline.sources.files import read_source
 
 T = dt.datetime
 SCHEMA = "ts timestamp_ntz, k int, v double"
@@ -251,3 +252,13 @@ def test_only_months_with_changed_trips_are_summed_again(spark, sf_dir):
     stored = read_table(spark, mart_path).select(*mart.columns)
     assert stored.exceptAll(mart).count() == mart.exceptAll(stored).count() == 0
     assert warehouse.merge_changed(spark, fact_path, fact) == []
+
+
+def test_scan_tasks_stay_small_on_large_tables(spark, tmp_path):
+    spark.range(6_000_000).select(F.rand(1).alias("x")).coalesce(1).write.parquet(f"{tmp_path}/numbers.parquet")
+    few = "spark.sql.files.minPartitionNum"
+    spark.conf.set(few, "1")
+    try:
+        assert read_source(spark, str(tmp_path), "numbers").rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset(few)
