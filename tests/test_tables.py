@@ -262,3 +262,14 @@ def test_scan_tasks_stay_small_on_large_tables(spark, tmp_path):
         assert read_source(spark, str(tmp_path), "numbers").rdd.getNumPartitions() > 1
     finally:
         spark.conf.unset(few)
+
+
+def test_append_with_open_partitions_keeps_every_row(spark, tmp_path):
+    from fareline.sinks.tables import OPEN_WRITERS, append_rows
+
+    rows = spark.range(0, 300, 1, 2).selectExpr("id", "id % 5 AS part")
+    for limit in (2, 8):
+        append_rows(rows, f"{tmp_path}/t{limit}", ["part"], open_partitions=limit)
+        found = spark.read.parquet(f"{tmp_path}/t{limit}")
+        assert sorted(map(tuple, found.select("id", "part").collect())) == [(i, i % 5) for i in range(300)]
+    assert spark.conf.get(OPEN_WRITERS, "0") == "0"
